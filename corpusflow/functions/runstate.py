@@ -1,0 +1,100 @@
+"""Folding partial run updates into a compact per-run state (used inside tasks).
+
+The state keeps, per field, the value with the highest ``seq`` seen so far,
+so arrival order, late rows and replays do not matter.  Code is kept only as
+its length.  Audit iterations and judge verdicts are kept per ``seq`` to
+decide the outcome: 'passed' if any judge update passed, else 'exhausted' if a
+judge update's latest earlier audit was at the round limit, else 'pending'.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+
+OUTPUT_DDL = ("run_id string, last_seq bigint, iteration int, code_length int, audit_issue_count bigint, "
+              "verdict_issue_count bigint, test_passed boolean, is_success boolean, outcome string, rounds int")
+STATE_DDL = "doc string, max_ts_ms bigint"
+OUTPUT_COLUMNS = [c.strip().split(" ")[0] for c in OUTPUT_DDL.split(",")]
+
+_VALUE_FIELDS = ["iteration", "code_length", "audit_issue_count", "verdict_issue_count", "test_passed",
+                 "is_success"]
+
+
+def empty_state() -> dict:
+    return {"last_seq": None, "fields": {}, "audits": {}, "judges": {}}
+
+
+def _present(value) -> bool:
+    return value is not None and not (isinstance(value, float) and pd.isna(value))
+
+
+def fold(state: dict, rows: pd.DataFrame) -> dict:
+    """Merge update rows (columns of the update table, structs as dicts) into the state."""
+    fields = state["fields"]
+    for row in rows.itertuples(index=False):
+        seq = int(row.seq)
+        if state["last_seq"] is None or seq > state["last_seq"]:
+            state["last_seq"] = seq
+        audit = row.audit if _present(row.audit) else None
+        verdict = row.verdict if _present(row.verdict) else None
+        values = {
+            "iteration": row.iteration if _present(row.iteration) else None,
+            "code_length": len(row.code_content) if _present(row.code_content) else None,
+            "audit_issue_count": audit.get("issue_count") if audit is not None else None,
+            "verdict_issue_count": verdict.get("issue_count") if verdict is not None else None,
+            "test_passed": verdict.get("test_passed") if verdict is not None else None,
+            "is_success": row.is_success if _present(row.is_success) else None,
+        }
+        setters = {"iteration": values["iteration"] is not None,
+                   "code_length": values["code_length"] is not None,
+                   "audit_issue_count": audit is not None, "verdict_issue_count": verdict is not None,
+                   "test_passed": verdict is not None, "is_success": values["is_success"] is not None}
+        for name in _VALUE_FIELDS:
+            if setters[name]:
+                held = fields.get(name)
+                if held is None or seq > held[0]:
+                    value = values[name]
+                    fields[name] = [seq, None if value is None else _plain(value)]
+        if row.step == "audit" and values["iteration"] is not None:
+            state["audits"][str(seq)] = int(values["iteration"])
+        if row.step == "judge":
+            state["judges"][str(seq)] = bool(values["test_passed"]) if values["test_passed"] is not None else False
+    return state
+
+
+def _plain(value):
+    if hasattr(value, "item"):
+        return value.item()
+    return value
+
+
+def outcome(state: dict, max_rounds: int) -> str:
+    judges = {int(k): v for k, v in state["judges"].items()}
+    if any(judges.values()):
+        return "passed"
+    audits = sorted((int(k), v) for k, v in state["audits"].items())
+    for seq in judges:
+        before = [it for s, it in audits if s < seq]
+        if before and before[-1] >= max_rounds:
+            return "exhausted"
+    return "pending"
+
+
+def result_row(run_id: str, state: dict, max_rounds: int) -> dict:
+    fields = state["fields"]
+    row = {"run_id": run_id, "last_seq": state["last_seq"]}
+    for name in _VALUE_FIELDS:
+        row[name] = fields[name][1] if name in fields else None
+    row["outcome"] = outcome(state, max_rounds)
+    row["rounds"] = max(state["audits"].values()) if state["audits"] else None
+    return row
+
+
+def dumps(state: dict) -> str:
+    return json.dumps(state, separators=(",", ":"))
+
+
+def loads(doc: str) -> dict:
+    return json.loads(doc)

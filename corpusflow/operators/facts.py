@@ -36,6 +36,36 @@ def parse_sources(sources: DataFrame, text_col: str = "content") -> DataFrame:
     return sources.mapInArrow(run, out_schema)
 
 
+def reparse_flagged(parsed: DataFrame, text_col: str, flag_col: str) -> DataFrame:
+    """Re-parse ``text_col`` only where ``flag_col`` is true; other rows keep their facts.
+
+    The fact columns of ``parsed`` (as added by ``parse_sources``) are replaced
+    in place, so the output has the input's schema.
+    """
+    ship_task_modules()
+    facts_batch = pyfacts.facts_batch
+    names = parsed.columns
+    text_at, flag_at = names.index(text_col), names.index(flag_col)
+    fact_at = [names.index(n) for n, _ in pyfacts.FACT_FIELDS]
+    out_arrow = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in parsed.schema.fields])
+
+    def run(batches):
+        import pyarrow.compute as pc
+        for batch in batches:
+            flags = pc.fill_null(batch.column(flag_at), False)
+            if not pc.any(flags).as_py():
+                yield pa.RecordBatch.from_arrays(list(batch.columns), schema=out_arrow)
+                continue
+            texts = pc.if_else(flags, batch.column(text_at), pa.nulls(len(batch), pa.string()))
+            fresh = facts_batch(texts)
+            columns = list(batch.columns)
+            for at, new in zip(fact_at, fresh):
+                columns[at] = pc.if_else(flags, new, batch.column(at))
+            yield pa.RecordBatch.from_arrays(columns, schema=out_arrow)
+
+    return parsed.mapInArrow(run, parsed.schema)
+
+
 def _arrow_type(dt):
     from pyspark.sql.pandas.types import to_arrow_type
     return to_arrow_type(dt)
