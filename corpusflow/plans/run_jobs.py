@@ -122,3 +122,57 @@ def round_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_success_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounds.repair_success_by_model(outcomes_of(spark, data_dir), read_table(spark, data_dir, "responses"))
+
+
+def repair_round(spark: SparkSession, data_dir: str, max_rounds: int = rounds.MAX_ROUNDS) -> DataFrame:
+    """One model-driven round over every run still open before its latest recorded round.
+
+    For each such run and round r: the audit of the round before, the prompt,
+    the accepted model code of round r, its test result and verdict, the
+    route after it, and whether its code is published.  Passing, non-vacuous
+    rounds with accepted code are written as a new corpus version.
+    """
+    from pyspark.sql import functions as F
+
+    from corpusflow.plans.version_jobs import publish
+    from corpusflow.session import checkpoint, work_dir
+
+    runs = read_table(spark, data_dir, "repair_runs")
+    sources = sources_of(spark, data_dir)
+    results = results_of(spark, data_dir)
+    facts = rounds.round_facts(runs, current_of(spark, data_dir), results)
+    judged = rounds.judge_report(facts, max_rounds)
+    responded = read_table(spark, data_dir, "responses").select("run_id", "iteration")
+    recorded = results.select("run_id", "iteration").unionByName(responded)
+    latest = recorded.filter(F.col("iteration") >= 1).groupBy("run_id").agg(F.max("iteration").alias("round"))
+    closed = (judged.join(latest, "run_id")
+              .filter((F.col("iteration") < F.col("round"))
+                      & (F.col("test_passed") | (F.col("iteration") >= max_rounds)))
+              .select("run_id").distinct())
+    open_rounds = latest.join(closed, "run_id", "left_anti")
+    before = open_rounds.select("run_id", (F.col("round") - 1).alias("iteration"),
+                                F.lit("pending").alias("outcome"))
+    earlier_digests = (testlogs.failure_digest(results).join(open_rounds, "run_id")
+                       .filter(F.col("iteration") < F.col("round")).drop("round"))
+    prompts = rounds.build_prompts(runs, before, sources, lint.issue_digest(current_of(spark, data_dir)),
+                                   earlier_digests).select("run_id", "iteration", "prompt_chars")
+    accepted = rounds.accept_candidates(runs, sources, read_table(spark, data_dir, "responses"))
+    summary = (prompts
+               .join(accepted.select("run_id", "iteration", "accepted", "code"), ["run_id", "iteration"], "left")
+               .join(judged.select("run_id", "iteration", "test_passed", "vacuous", "is_success"),
+                     ["run_id", "iteration"], "left")
+               .withColumn("accepted", F.coalesce("accepted", F.lit(False)))
+               .withColumn("test_passed", F.coalesce("test_passed", F.lit(False)))
+               .withColumn("vacuous", F.coalesce("vacuous", F.lit(False)))
+               .withColumn("is_success", F.col("test_passed") | (F.col("iteration") >= max_rounds))
+               .withColumn("outcome", F.when(F.col("test_passed"), F.lit("passed"))
+                           .when(F.col("iteration") >= max_rounds, F.lit("exhausted")).otherwise(F.lit("pending")))
+               .withColumn("published", F.col("accepted") & F.col("test_passed") & ~F.col("vacuous")))
+    summary = checkpoint(summary)
+    changes = (summary.filter("published").join(runs.select("run_id", "repo", "path"), "run_id")
+               .select(F.xxhash64("run_id", "iteration").alias("change_id"), "repo", "path",
+                       F.lit("write").alias("kind"), F.col("code").alias("content"),
+                       F.current_timestamp().alias("changed_at"), F.lit("repair").alias("batch")))
+    publish(spark, sources, changes, new_output_dir(spark, "repaired"), os.path.join(work_dir(spark), "history"))
+    return summary.select("run_id", "iteration", "prompt_chars", "accepted", F.length("code").alias("code_length"),
+                          "test_passed", "vacuous", "is_success", "outcome", "published")
