@@ -17,8 +17,24 @@ from pyspark.sql import types as T
 from corpusflow.functions import pyfacts, ship_task_modules
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a Python stage at least two tasks per core.
+
+    A scan of a few large files can yield fewer partitions than cores (a
+    single Parquet row group is one split).  Only then are the rows spread
+    by key; a cluster-sized input already has many splits and is left as is.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    keys = [c for c in ("repo", "path") if c in df.columns]
+    n = 2 * parallelism
+    return df.repartition(n, *keys) if keys else df.repartition(n)
+
+
 def parse_sources(sources: DataFrame, text_col: str = "content") -> DataFrame:
     """Add the parse facts of ``text_col`` to every row (one parse per row)."""
+    sources = spread_for_python(sources)
     ship_task_modules()
     facts_batch = pyfacts.facts_batch
     fact_schema = T._parse_datatype_string(pyfacts.FACT_DDL)
@@ -42,6 +58,7 @@ def reparse_flagged(parsed: DataFrame, text_col: str, flag_col: str) -> DataFram
     The fact columns of ``parsed`` (as added by ``parse_sources``) are replaced
     in place, so the output has the input's schema.
     """
+    parsed = spread_for_python(parsed)
     ship_task_modules()
     facts_batch = pyfacts.facts_batch
     names = parsed.columns
