@@ -157,3 +157,25 @@ def syntax_errors(files: DataFrame, parsed: DataFrame) -> DataFrame:
                       F.substring("content", 1, 200).alias("preview"),
                       F.lit(False).alias("unreadable")))
     return broken.unionByName(unreadable)
+
+
+def code_metrics(parsed: DataFrame) -> DataFrame:
+    """Per file: total, code and comment lines, structure counts and the longest line.
+
+    Lines come from splitting on LF; a comment line starts with '#' after
+    stripping.  Files that do not parse keep their line metrics with zero
+    structure counts.
+    """
+    from corpusflow.functions.text import lines_of, py_strip
+
+    stripped = F.transform(lines_of(F.col("content")), lambda x: py_strip(x))
+    structure = F.col("parses")
+    return parsed.select(
+        "repo", "path",
+        F.size(lines_of(F.col("content"))).cast("bigint").alias("total_lines"),
+        F.size(F.filter(stripped, lambda x: (x != "") & ~x.startswith("#"))).cast("bigint").alias("code_lines"),
+        F.size(F.filter(stripped, lambda x: x.startswith("#"))).cast("bigint").alias("comment_lines"),
+        F.when(structure, F.size("functions")).otherwise(0).cast("bigint").alias("function_count"),
+        F.when(structure, F.size("classes")).otherwise(0).cast("bigint").alias("class_count"),
+        F.when(structure, F.size("imports")).otherwise(0).cast("bigint").alias("import_count"),
+        F.array_max(F.transform(lines_of(F.col("content")), lambda x: F.length(x))).alias("max_line_length"))

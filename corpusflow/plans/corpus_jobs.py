@@ -52,3 +52,11 @@ def syntax_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return lint.repo_issue_summary(parsed_of(spark, data_dir))
+
+
+def code_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.code_metrics(parsed_of(spark, data_dir))
+
+
+def lint_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lint.lint_corpus(parsed_of(spark, data_dir))

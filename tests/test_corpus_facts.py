@@ -149,3 +149,30 @@ def test_repo_issue_summary_matches_python(spark, folder, request):
     for repo, agg in want.items():
         assert {k: got[repo][k] for k in agg} == agg, repo
         assert got[repo]["issues"] == sum(agg[t] for t in ["fatal", "error", "warning", "refactor", "convention"])
+
+
+def test_code_metrics_structure_case(odd_cases):
+    parsed = facts.parsed_python(corpus.ingest_corpus(odd_cases))
+    got = {r["path"]: r for r in rows(facts.code_metrics(parsed))}
+    lines = STRUCTURE.split("\n")
+    s = got["pkg/structure.py"]
+    assert (s["total_lines"], s["function_count"], s["class_count"], s["import_count"]) == (len(lines), 7, 2, 4)
+    assert s["code_lines"] == sum(1 for x in lines if x.strip() and not x.strip().startswith("#"))
+    assert s["comment_lines"] == 0 and s["max_line_length"] == max(len(x) for x in lines)
+    broken = got["pkg/broken.py"]
+    assert (broken["total_lines"], broken["function_count"]) == (3, 0)
+
+
+def test_scan_keeps_every_file(spark, tmp_path):
+    from corpusflow.sources.scan import scan_files
+
+    (tmp_path / "pkg" / "_private").mkdir(parents=True)
+    (tmp_path / "pkg" / "__init__.py").write_bytes(b"")
+    (tmp_path / "pkg" / "_private" / "x.py").write_bytes(b"x = 1\n")
+    (tmp_path / ".hidden.py").write_bytes(b"y = 2")
+    (tmp_path / "notes.txt").write_bytes(b"text")
+    got = {r["path"]: r for r in rows(scan_files(spark, str(tmp_path), repo="demo"))}
+    assert set(got) == {"pkg/__init__.py", "pkg/_private/x.py", ".hidden.py", "notes.txt"}
+    assert got["pkg/__init__.py"]["size_bytes"] == 0 and got["notes.txt"]["extension"] == ".txt"
+    only_py = {r["path"] for r in rows(scan_files(spark, str(tmp_path), repo="demo", glob="*.py"))}
+    assert "notes.txt" not in only_py and len(only_py) == 3
