@@ -277,3 +277,34 @@ def repo_issue_summary(parsed: DataFrame) -> DataFrame:
         F.sum("line_count").cast("bigint").alias("total_lines"),
         *[F.sum(name).cast("bigint").alias(name) for name in ISSUE_TYPES])
     return summary.withColumn("issues", sum((F.col(n) for n in ISSUE_TYPES[1:]), F.col(ISSUE_TYPES[0])))
+
+
+_CURRENT_REPORTS_SQL = """
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY repo, path
+                                                   ORDER BY linted_at DESC, raw_output DESC NULLS LAST) AS rn
+                       FROM lint_reports) WHERE rn = 1)"""
+
+# Reference SQL (DuckDB): source files needing a new lint run and why.
+STALE_LINT_WORKLIST_SQL = "WITH" + _CURRENT_REPORTS_SQL + """,
+src AS (SELECT repo, path, modified_time FROM source_files
+        WHERE bytes IS NOT NULL AND extension = '.py'
+          AND NOT (starts_with(filename, 'test_') OR filename = 'tests.py')),
+w AS (SELECT src.repo, src.path,
+             CASE WHEN cur.repo IS NULL THEN 'never' WHEN cur.error IS NOT NULL THEN 'failed'
+                  WHEN src.modified_time > cur.linted_at THEN 'stale' END AS reason
+      FROM src LEFT JOIN cur ON cur.repo = src.repo AND cur.path = src.path)
+SELECT repo, path, reason FROM w WHERE reason IS NOT NULL
+"""
+
+# Reference SQL (DuckDB): repositories ranked by the mean score of their files' current reports.
+REPO_LINT_SCORES_SQL = "WITH" + _CURRENT_REPORTS_SQL + r""",
+f AS (SELECT repo, error IS NULL AS success,
+             TRY_CAST(regexp_extract(coalesce(raw_output, ''), 'rated at ([\d\.-]+)/10', 1) AS DOUBLE) AS v
+      FROM cur),
+g AS (SELECT repo, count(*) AS files, count(v) AS scored,
+             avg(CASE WHEN v IS NOT NULL THEN CASE WHEN success THEN v ELSE 0.0 END END) AS mean_score,
+             count(*) FILTER (WHERE NOT success) AS failed
+      FROM f GROUP BY repo)
+SELECT repo, files, scored, mean_score, failed, dense_rank() OVER (ORDER BY mean_score DESC NULLS LAST) AS rank
+FROM g
+"""

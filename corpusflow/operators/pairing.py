@@ -53,3 +53,28 @@ def test_coverage_by_repo(paired: DataFrame) -> DataFrame:
         F.count_if(F.col("pairing") == "fallback").alias("fallback"),
         F.count_if(F.col("pairing").isNull()).alias("untested"))
         .withColumn("untested_share", F.col("untested") / F.col("sources")))
+
+
+_PAIRED_SQL = """
+WITH src AS (SELECT repo, path, filename, regexp_extract(path, '^(.*/)', 1) AS dir FROM source_files
+             WHERE bytes IS NOT NULL AND extension = '.py'
+               AND NOT (starts_with(filename, 'test_') OR filename = 'tests.py')),
+keys AS (SELECT DISTINCT repo, path FROM source_files),
+p AS (SELECT s.repo, s.path,
+             CASE WHEN o.path IS NOT NULL THEN 'own' WHEN f.path IS NOT NULL THEN 'fallback' END AS pairing
+      FROM src s
+      LEFT JOIN keys o ON o.repo = s.repo AND o.path = s.dir || 'test_' || s.filename
+      LEFT JOIN keys f ON f.repo = s.repo AND f.path = s.dir || 'tests.py')"""
+
+# Reference SQL (DuckDB): readable sources with neither their own test nor a folder tests.py.
+UNTESTED_SOURCES_SQL = _PAIRED_SQL + """
+SELECT repo, path FROM p WHERE pairing IS NULL
+"""
+
+# Reference SQL (DuckDB): per repository, how sources are paired with tests.
+TEST_COVERAGE_BY_REPO_SQL = _PAIRED_SQL + """
+SELECT repo, count(*) AS sources, count(*) FILTER (WHERE pairing = 'own') AS own,
+       count(*) FILTER (WHERE pairing = 'fallback') AS fallback, count(*) FILTER (WHERE pairing IS NULL) AS untested,
+       count(*) FILTER (WHERE pairing IS NULL) / count(*) AS untested_share
+FROM p GROUP BY repo
+"""

@@ -124,3 +124,56 @@ def slow_test_runs(test_logs: DataFrame, runs: DataFrame, quantile: float = 0.99
     limits = logs.groupBy("repo").agg(F.percentile_approx("execution_time", quantile, 10000).alias("_limit"))
     return (logs.join(limits, "repo").filter(F.col("execution_time") > F.col("_limit"))
             .select("run_id", "iteration", "repo", "execution_time"))
+
+
+_LATEST_LOGS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM test_logs),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, iteration
+                                                 ORDER BY executed_at DESC, raw_output DESC NULLS LAST) AS rn
+                     FROM d) WHERE rn = 1)"""
+
+# Reference SQL (DuckDB): per-round test stats mined from the raw runner output.
+TEST_RESULTS_SQL = _LATEST_LOGS_SQL + r""",
+m AS (SELECT run_id, iteration, error IS NULL AS success, coalesce(raw_output, '') AS raw FROM l),
+c AS (SELECT *,
+        coalesce(TRY_CAST(regexp_extract_all(raw, '(?i)(\d+)\s+passed', 1)[-1] AS BIGINT), 0) AS m_passed,
+        coalesce(TRY_CAST(regexp_extract_all(raw, '(?i)(\d+)\s+failed', 1)[-1] AS BIGINT), 0) AS m_failed,
+        coalesce(TRY_CAST(regexp_extract_all(raw, '(?i)(\d+)\s+skipped', 1)[-1] AS BIGINT), 0) AS m_skipped,
+        coalesce(TRY_CAST(regexp_extract_all(raw, '(?i)(\d+)\s+error', 1)[-1] AS BIGINT), 0) AS m_errors,
+        regexp_extract(raw, '=+\s*([\d\s\w,]+)\s+in\s+[\d\.]+s', 1) AS summary
+      FROM m),
+z AS (SELECT *, list_zip(regexp_extract_all(summary, '(\d+)\s+(\w+)', 1),
+                         regexp_extract_all(summary, '(\d+)\s+(\w+)', 2)) AS pairs,
+             m_passed + m_failed + m_skipped + m_errors = 0 AS fallback
+      FROM c),
+f AS (SELECT run_id, iteration, success,
+        CASE WHEN fallback THEN coalesce(TRY_CAST(list_filter(pairs, lambda x: x[2] = 'passed')[-1][1] AS BIGINT), 0)
+             ELSE m_passed END AS passed,
+        CASE WHEN fallback THEN coalesce(TRY_CAST(list_filter(pairs, lambda x: x[2] = 'failed')[-1][1] AS BIGINT), 0)
+             ELSE m_failed END AS failed,
+        CASE WHEN fallback THEN coalesce(TRY_CAST(list_filter(pairs, lambda x: x[2] = 'skipped')[-1][1] AS BIGINT), 0)
+             ELSE m_skipped END AS skipped,
+        CASE WHEN fallback THEN coalesce(TRY_CAST(list_filter(pairs, lambda x: x[2] = 'errors')[-1][1] AS BIGINT), 0)
+             ELSE m_errors END AS errors
+      FROM z)
+SELECT run_id, iteration, success, success AND failed + errors = 0 AS all_tests_passed,
+       passed + failed + skipped + errors = 0 AS vacuous, passed + failed + skipped + errors AS total,
+       passed, failed, skipped, errors,
+       CASE WHEN passed + failed + skipped + errors > 0 THEN passed * 100.0 / (passed + failed + skipped + errors)
+            ELSE 0.0 END AS success_rate
+FROM f
+"""
+
+# Reference SQL (DuckDB): one row per short-summary failure line of each round's log.
+FAILED_TESTS_SQL = _LATEST_LOGS_SQL + r""",
+m AS (SELECT run_id, iteration,
+             regexp_extract_all(coalesce(raw_output, ''), 'FAILED\s+([\w\/\.]+)::([\w_]+)\s*-\s*(.+)', 1) AS f,
+             regexp_extract_all(coalesce(raw_output, ''), 'FAILED\s+([\w\/\.]+)::([\w_]+)\s*-\s*(.+)', 2) AS t,
+             regexp_extract_all(coalesce(raw_output, ''), 'FAILED\s+([\w\/\.]+)::([\w_]+)\s*-\s*(.+)', 3) AS r
+      FROM l),
+u AS (SELECT run_id, iteration, unnest(range(len(f))) AS i, f, t, r FROM m)
+SELECT run_id, iteration, CAST(i AS INTEGER) AS ord, f[i + 1] AS test_file, t[i + 1] AS test_name,
+       regexp_extract(r[i + 1], '(\w+Error|\w+Exception)', 1) AS error_type,
+       regexp_replace(r[i + 1], '^\s+|\s+$', '', 'g') AS error_message
+FROM u
+"""

@@ -64,3 +64,31 @@ def final_run_state(updates: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
     outcome = (F.when(F.col("_passed"), F.lit("passed")).when(F.col("_exhausted"), F.lit("exhausted"))
                .otherwise(F.lit("pending")))
     return per_run.withColumn("outcome", outcome).drop("_passed", "_exhausted")
+
+
+# Reference SQL (DuckDB): runs whose latest judged issue count exceeds their first audited count.
+FIX_REGRESSIONS_SQL = """
+WITH u AS (SELECT DISTINCT ON (run_id, seq) * FROM run_updates ORDER BY run_id, seq),
+per AS (SELECT run_id,
+               arg_min(audit.issue_count, seq) FILTER (WHERE audit IS NOT NULL) AS first_issues,
+               arg_max(verdict.issue_count, seq) FILTER (WHERE verdict IS NOT NULL) AS last_issues
+        FROM u GROUP BY run_id)
+SELECT run_id, first_issues, last_issues, last_issues - first_issues AS increase
+FROM per WHERE first_issues IS NOT NULL AND last_issues IS NOT NULL AND last_issues > first_issues
+"""
+
+# Reference SQL (DuckDB): the state of every run after each update, last write per field winning.
+RUN_STATE_SQL = """
+WITH u AS (SELECT DISTINCT ON (run_id, seq) * FROM run_updates ORDER BY run_id, seq),
+s AS (SELECT run_id, seq, step,
+             last_value(iteration IGNORE NULLS) OVER w AS iteration,
+             last_value(code_content IGNORE NULLS) OVER w AS code_content,
+             last_value(audit IGNORE NULLS) OVER w AS audit,
+             last_value(verdict IGNORE NULLS) OVER w AS verdict,
+             last_value(is_success IGNORE NULLS) OVER w AS is_success
+      FROM u
+      WINDOW w AS (PARTITION BY run_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT run_id, seq, step, iteration, length(code_content) AS code_length, audit.issue_count AS audit_issue_count,
+       verdict.issue_count AS verdict_issue_count, verdict.test_passed AS test_passed, is_success
+FROM s
+"""
