@@ -22,9 +22,12 @@ def spread_for_python(df: DataFrame) -> DataFrame:
 
     A scan of a few large files can yield fewer partitions than cores (a
     single Parquet row group is one split).  Only then are the rows spread
-    by key; a cluster-sized input already has many splits and is left as is.
+    by key; a cluster-sized input already has many splits and is left as is,
+    and an input behind a shuffle is never inspected (that would run it).
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
+        return df  # already behind a shuffle: partitions follow the shuffle settings
     if df.rdd.getNumPartitions() >= parallelism:
         return df
     keys = [c for c in ("repo", "path") if c in df.columns]
