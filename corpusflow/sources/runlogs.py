@@ -24,7 +24,8 @@ REQUIRED_DETAILS = ["input_prompt", "output_response"]
 def parse_log_files(log_files: DataFrame) -> DataFrame:
     """Per file: its state ('empty', 'corrupt', 'ok') and parsed entries (null unless ok)."""
     text = py_strip(F.col("content"))
-    entries = F.when(text.startswith("["), F.from_json(F.col("content"), LOG_ENTRY))
+    whole_array = text.startswith("[") & text.endswith("]")
+    entries = F.when(whole_array, F.from_json(F.col("content"), LOG_ENTRY))
     state = (F.when(text == "", F.lit("empty"))
              .when(entries.isNull(), F.lit("corrupt"))
              .otherwise(F.lit("ok")))

@@ -37,6 +37,11 @@ def sf_mid(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf_big(data_root) -> str:
+    return os.path.join(data_root, "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")

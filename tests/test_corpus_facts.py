@@ -130,7 +130,7 @@ def test_functions_match_python_ast(spark, folder, request):
     assert got == want
 
 
-@pytest.mark.parametrize("folder", ["sf_small", "sf_mid", "odd_dir"])
+@pytest.mark.parametrize("folder", ["sf_small", "sf_mid", "sf_big", "odd_dir"])
 def test_repo_issue_summary_matches_python(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
     parsed = facts.parsed_python(corpus.ingest_corpus(read_table(spark, data_dir, "source_files")))

@@ -11,7 +11,7 @@ from conftest import rows
 from corpusflow.operators import lint, testlogs
 from corpusflow.tables import read_table
 
-FOLDERS = ["sf_mid", "odd_dir"]
+FOLDERS = ["sf_mid", "sf_big", "odd_dir"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

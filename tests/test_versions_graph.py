@@ -36,7 +36,7 @@ def test_line_diff_is_a_longest_common_subsequence():
         assert len(removed) == len("\n".join(a).split("\n")) - common
 
 
-@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+@pytest.mark.parametrize("folder", ["sf_mid", "sf_big", "odd_dir"])
 def test_publish_matches_python(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
     base = ingest_corpus(read_table(spark, data_dir, "source_files"))
