@@ -7,9 +7,10 @@ checkpoints in the shared work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusflow.operators.ranking import row_number_within
 from corpusflow.session import checkpoint
 
 ENTRY_FILES = ["__init__.py", "__main__.py", "conftest.py"]
@@ -79,7 +80,7 @@ def module_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
                .select("repo", "path", "_n", "_dangling", F.col("rank").alias("_old"),
                        ((1.0 - damping) / F.col("_n")
                         + damping * (F.coalesce("_in", F.lit(0.0)) + F.col("_dm") / F.col("_n"))).alias("rank")))
-        if it % check_every == 0:
+        if it == 1 or it % check_every == 0:
             new = checkpoint(new)
             moved = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
             ranks = new.drop("_old")
@@ -87,8 +88,8 @@ def module_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
                 break
         else:
             ranks = new.drop("_old")
-    w = Window.partitionBy("repo").orderBy(F.round("rank", 12).desc(), F.col("path").asc())
-    return ranks.select("repo", "path", "rank").withColumn("position", F.row_number().over(w))
+    order = [F.round("rank", 12).desc(), F.col("path").asc()]
+    return row_number_within(ranks.select("repo", "path", "rank"), ["repo"], order, "position")
 
 
 def dead_modules(paired: DataFrame, edges: DataFrame) -> DataFrame:

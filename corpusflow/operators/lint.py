@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.functions.text import lines_of
+from corpusflow.operators.ranking import dense_rank_all
 from corpusflow.schemas import LINT_MESSAGE
 
 ISSUE_TYPES = ["fatal", "error", "warning", "refactor", "convention"]
@@ -154,8 +155,7 @@ def repo_lint_scores(current: DataFrame) -> DataFrame:
         F.count_if("score_found").alias("scored"),
         F.avg(F.when(F.col("score_found"), F.col("score"))).alias("mean_score"),
         F.count_if(~F.col("success")).alias("failed"))
-    w = Window.orderBy(F.col("mean_score").desc_nulls_last())
-    return per_repo.withColumn("rank", F.dense_rank().over(w))
+    return dense_rank_all(per_repo, "mean_score", "rank")
 
 
 def stale_lint_worklist(sources: DataFrame, current: DataFrame) -> DataFrame:
