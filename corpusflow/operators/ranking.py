@@ -24,10 +24,14 @@ def row_number_within(df: DataFrame, group: list[str], order: list[Column], name
         Window.partitionBy("_slice", *group).orderBy(*order)))
     counts = local.groupBy("_slice", *group).agg(F.max("_local").alias("_count"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_count").over(before), F.lit(0))).drop("_count")
-    return (local.join(offsets, ["_slice", *group])
+    offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_count").over(before), F.lit(0)))
+               .select(F.col("_slice").alias("_o_slice"), *[F.col(g).alias(f"_o_{g}") for g in group], "_offset"))
+    cond = F.col("_slice") == F.col("_o_slice")
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
+    return (local.join(offsets, cond)
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_slice", "_local", "_offset"))
+            .drop("_slice", "_local", "_offset", "_o_slice", *[f"_o_{g}" for g in group]))
 
 
 def dense_rank_all(df: DataFrame, value: str, name: str = "rank", descending: bool = True) -> DataFrame:
