@@ -10,24 +10,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's str.isspace() defines it.
+# White space as Python's str.isspace() defines it, as a regex class (Java, with (?U)).
 PY_SPACE = r"[\s\x1c-\x1f]"
-_STRIP = rf"(?U)\A{PY_SPACE}+|{PY_SPACE}+\z"
-_LSTRIP = rf"(?U)\A{PY_SPACE}+"
+# The same characters listed, for Spark's character-set trim (none lies above U+3000).
+PY_SPACE_CHARS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def py_strip(col: Column) -> Column:
     """Python's ``str.strip()`` with no arguments."""
-    return F.regexp_replace(col, _STRIP, "")
+    return F.trim(col, F.lit(PY_SPACE_CHARS))
 
 
 def py_lstrip(col: Column) -> Column:
-    return F.regexp_replace(col, _LSTRIP, "")
+    return F.ltrim(col, F.lit(PY_SPACE_CHARS))
+
+
+def py_rstrip(col: Column) -> Column:
+    return F.rtrim(col, F.lit(PY_SPACE_CHARS))
 
 
 def indent_of(col: Column) -> Column:
     """Leading white space of a line (as ``len(line) - len(line.lstrip())``)."""
-    return F.regexp_extract(col, rf"(?U)^({PY_SPACE}*)", 1)
+    return F.substring(col, 1, F.length(col) - F.length(py_lstrip(col)))
 
 
 def decode_text(raw: Column) -> tuple[Column, Column]:
