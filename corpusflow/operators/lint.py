@@ -179,28 +179,30 @@ def issue_density_top_files(sources: DataFrame, current: DataFrame, k: int = 10)
 
 
 def compare_analyses(lint_reports: DataFrame) -> DataFrame:
-    """First against latest report per file with two or more reports."""
-    facts = with_report_facts(lint_reports).select(
-        "repo", "path", "linted_at", "raw_output", "score", "issue_count")
-    first = Window.partitionBy("repo", "path").orderBy(F.col("linted_at").asc(),
-                                                       F.col("raw_output").asc_nulls_first())
-    last = Window.partitionBy("repo", "path").orderBy(F.col("linted_at").desc(),
-                                                      F.col("raw_output").desc_nulls_last())
-    ranked = (facts.withColumn("_first", F.row_number().over(first))
-              .withColumn("_last", F.row_number().over(last))
-              .filter((F.col("_first") == 1) | (F.col("_last") == 1)))
-    agg = ranked.groupBy("repo", "path").agg(
-        F.max(F.when(F.col("_first") == 1, F.col("score"))).alias("score_before"),
-        F.max(F.when(F.col("_last") == 1, F.col("score"))).alias("score_after"),
-        F.max(F.when(F.col("_first") == 1, F.col("issue_count"))).alias("issues_before"),
-        F.max(F.when(F.col("_last") == 1, F.col("issue_count"))).alias("issues_after"),
-        F.max(F.greatest("_first", "_last")).alias("_n"))
-    return (agg.filter(F.col("_n") >= 2)
-            .select("repo", "path", "score_before", "score_after",
-                    (F.col("score_after") - F.col("score_before")).alias("delta"),
-                    (F.col("score_after") > F.col("score_before")).alias("improved"),
-                    "issues_before", "issues_after",
-                    (F.col("issues_before") - F.col("issues_after")).alias("issues_fixed")))
+    """First against latest report per file with two or more reports.
+
+    The first and latest report are picked by a min/max over (linted_at,
+    raw_output) structs, which combine map-side, so a file with a very long
+    report history is not sorted in one task; only those two reports are
+    then parsed.
+    """
+    order = F.struct("linted_at", "raw_output", "error")
+    picked = (lint_reports.groupBy("repo", "path")
+              .agg(F.min(order).alias("_before"), F.max(order).alias("_after"), F.count(F.lit(1)).alias("_n"))
+              .filter(F.col("_n") >= 2))
+
+    def facts_of(df: DataFrame, side: str, suffix: str) -> DataFrame:
+        report = df.withColumn("raw_output", F.col(f"{side}.raw_output")).withColumn("error", F.col(f"{side}.error"))
+        return (with_report_facts(report)
+                .withColumnRenamed("score", f"score_{suffix}").withColumnRenamed("issue_count", f"issues_{suffix}")
+                .select(*df.columns, f"score_{suffix}", f"issues_{suffix}"))
+
+    both = facts_of(facts_of(picked, "_before", "before"), "_after", "after")
+    return both.select("repo", "path", "score_before", "score_after",
+                       (F.col("score_after") - F.col("score_before")).alias("delta"),
+                       (F.col("score_after") > F.col("score_before")).alias("improved"),
+                       "issues_before", "issues_after",
+                       (F.col("issues_before") - F.col("issues_after")).alias("issues_fixed"))
 
 
 # --------------------------------------------------------------------------- corpus lint

@@ -26,6 +26,28 @@ def test_mine_lint_reports(spark, folder, request):
         assert {c: g[c] for c in w} == pytest.approx(w), k
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_compare_analyses(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    reports = brute.load(data_dir, "lint_reports")
+    counts = {}
+    for r in reports:
+        counts[(r["repo"], r["path"])] = counts.get((r["repo"], r["path"]), 0) + 1
+    first, last = brute.first_reports(reports), brute.current_reports(reports)
+    want = {}
+    for k, n in counts.items():
+        if n < 2:
+            continue
+        b, a = brute.report_facts(first[k]), brute.report_facts(last[k])
+        want[k] = {"score_before": b["score"], "score_after": a["score"], "delta": a["score"] - b["score"],
+                   "improved": a["score"] > b["score"], "issues_before": b["issue_count"],
+                   "issues_after": a["issue_count"], "issues_fixed": b["issue_count"] - a["issue_count"]}
+    got = {(r["repo"], r["path"]): r for r in rows(lint.compare_analyses(read_table(spark, data_dir, "lint_reports")))}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        assert {c: got[k][c] for c in w} == pytest.approx(w), k
+
+
 def test_report_shapes(spark):
     t = dt.datetime(2026, 1, 5)
     msg = '{"type": "%s", "line": %s, "symbol": "s", "message": "m"}'
