@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusflow.functions.arrays import exploded
 from corpusflow.functions.text import lines_of
 from corpusflow.operators.ranking import dense_rank_all
 from corpusflow.schemas import LINT_MESSAGE
@@ -98,7 +99,7 @@ def analyses(current: DataFrame) -> DataFrame:
 
 def issues_table(reports: DataFrame) -> DataFrame:
     """One row per message, ord in array order, with severity."""
-    return (reports.select("repo", "path", F.posexplode("issues").alias("ord", "m"))
+    return (exploded(reports, ["repo", "path"], "issues", "m", "ord")
             .select("repo", "path", F.col("ord").cast("int"), "m.type", "m.line", "m.column",
                     "m.message", "m.symbol", "m.message_id", severity_of(F.col("m.type")).alias("severity")))
 
@@ -107,7 +108,7 @@ def group_issues(current: DataFrame) -> DataFrame:
     """Ordered issue lists per file and type, and per file and symbol; no shuffle."""
     def grouped(grouping: str, key):
         groups = F.array_distinct(F.transform("issues", key))
-        return (current.select("repo", "path", "issues", F.explode(groups).alias("group"))
+        return (exploded(current, ["repo", "path", "issues"], groups, "group")
                 .select("repo", "path", F.lit(grouping).alias("grouping"), "group",
                         F.filter("issues", lambda m: key(m) == F.col("group")).alias("_g"))
                 .select("repo", "path", "grouping", "group",
@@ -130,7 +131,7 @@ def issue_digest(current: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_symbols_per_repo(current: DataFrame, k: int = 3) -> DataFrame:
-    symbols = (current.select("repo", F.explode("issues").alias("m"))
+    symbols = (exploded(current, ["repo"], "issues", "m")
                .select("repo", F.when(F.col("m.symbol") == "", F.lit("unknown"))
                        .otherwise(F.col("m.symbol")).alias("symbol"))
                .groupBy("repo", "symbol").agg(F.count(F.lit(1)).alias("n")))
@@ -143,7 +144,7 @@ def weekly_issue_trend(lint_reports: DataFrame, time_zone: str = "UTC") -> DataF
     """Issues per ISO week (Monday, UTC) and type over every lint run."""
     facts = with_report_facts(lint_reports)
     week = F.to_date(F.date_trunc("week", F.to_utc_timestamp("linted_at", time_zone)))
-    return (facts.select("repo", "path", "linted_at", week.alias("week"), F.explode("issues").alias("m"))
+    return (exploded(facts, ["repo", "path", "linted_at", week.alias("week")], "issues", "m")
             .groupBy("week", F.col("m.type").alias("type"))
             .agg(F.count(F.lit(1)).alias("issues"),
                  F.count_distinct("repo", "path", "linted_at").alias("reports")))
@@ -252,7 +253,7 @@ def corpus_issue_array(parsed: DataFrame) -> Column:
 
 def lint_corpus(parsed: DataFrame) -> DataFrame:
     """Issue rows (the schema of mined reports) found by querying the parse facts."""
-    return (parsed.select("repo", "path", F.posexplode(corpus_issue_array(parsed)).alias("ord", "m"))
+    return (exploded(parsed, ["repo", "path"], corpus_issue_array(parsed), "m", "ord")
             .select("repo", "path", F.col("ord").cast("int"), "m.type", "m.line",
                     F.lit(0).alias("column"), "m.message", "m.symbol", "m.message_id",
                     severity_of(F.col("m.type")).alias("severity")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusflow.functions.arrays import exploded
 from corpusflow.functions.text import py_strip
 
 # Output words and the stat they set; a bare 'error' prefix also matches 'errors'.
@@ -82,7 +83,7 @@ def failure_array(raw: Column) -> Column:
 
 
 def failed_tests(results: DataFrame) -> DataFrame:
-    return (results.select("run_id", "iteration", F.posexplode("failures").alias("ord", "f"))
+    return (exploded(results, ["run_id", "iteration"], "failures", "f", "ord")
             .select("run_id", "iteration", F.col("ord").cast("int"), "f.test_file", "f.test_name",
                     "f.error_type", "f.error_message"))
 

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from corpusflow.functions.arrays import exploded
 from corpusflow.functions.text import py_strip
 from corpusflow.schemas import LOG_ENTRY
 
@@ -35,8 +36,7 @@ def parse_log_files(log_files: DataFrame) -> DataFrame:
 
 def entry_rows(parsed: DataFrame) -> DataFrame:
     """One row per entry of every ok file, with position, validity and reason."""
-    rows = (parsed.filter(F.col("state") == "ok")
-            .select("path", F.posexplode("entries").alias("idx", "e")))
+    rows = exploded(parsed.filter(F.col("state") == "ok"), ["path"], "entries", "e", "idx")
     details = F.col("e.details")
     has_keys = F.coalesce(F.forall(F.array(*[F.lit(k) for k in REQUIRED_DETAILS]),
                                    lambda k: F.array_contains(F.map_keys(details), k)), F.lit(False))

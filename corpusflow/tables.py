@@ -5,13 +5,32 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpusflow.schemas import INPUTS
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Give a scan with fewer splits than cores two partitions per core.
+
+    A Parquet row group is the smallest split, so a table written as a few
+    large row groups reads as one or two tasks and every narrow step before
+    the first shuffle (decoding, report parsing, rule expressions) runs on
+    one core.  Only then are the rows hash-spread on all their columns, which
+    is deterministic on retry and skews only on fully repeated rows.  A
+    cluster-sized table has many more splits than cores and is left as it is,
+    so this never adds a shuffle at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(2 * parallelism, *[F.col(c) for c in df.columns])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(INPUTS[name]).parquet(os.path.join(data_dir, f"{name}.parquet"))
+    scan = spark.read.schema(INPUTS[name]).parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spread_small_scan(scan)
 
 
 class Tables:
