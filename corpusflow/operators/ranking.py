@@ -41,3 +41,35 @@ def dense_rank_all(df: DataFrame, value: str, name: str = "rank", descending: bo
     ranked = row_number_within(distinct, ["_all"], order, name).drop("_all")
     return (df.join(ranked, df[value].eqNullSafe(ranked["_value"]))
             .select(*[df[c] for c in df.columns], ranked[name]))
+
+
+def running_last_within(df: DataFrame, group: list[str], order: str, fields: list[str],
+                        partitions: int | None = None) -> DataFrame:
+    """Replace each of ``fields`` by its last non-null value up to and including the row.
+
+    The same result as ``last(f, ignorenulls=True)`` over
+    ``Window.partitionBy(group).orderBy(order)`` from the first row, but a
+    group is never sorted in one task: rows are range-partitioned on
+    (group, order), each slice runs the window locally, and the value a
+    group carries into a slice comes from a small table of one row per
+    slice and group (its last non-null value per field in that slice).
+    ``order`` must be unique within a group.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(g) for g in group], F.col(order)) \
+        .withColumn("_slice", F.spark_partition_id())
+    upto = Window.partitionBy("_slice", *group).orderBy(order).rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)
+    local = ranged.select(*[F.last(c, ignorenulls=True).over(upto).alias(c) if c in fields else F.col(c)
+                            for c in ranged.columns])
+    ends = local.groupBy("_slice", *group).agg(
+        *[F.max_by(f, F.when(F.col(f).isNotNull(), F.col(order))).alias(f) for f in fields])
+    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(F.col("_slice").alias("_c_slice"), *[F.col(g).alias(f"_c_{g}") for g in group],
+                        *[F.last(f, ignorenulls=True).over(before).alias(f"_c_{f}") for f in fields])
+    cond = F.col("_slice") == F.col("_c_slice")
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_c_{g}"))
+    return (local.join(carry, cond)
+            .select(*[F.coalesce(F.col(c), F.col(f"_c_{c}")).alias(c) if c in fields else F.col(c)
+                      for c in df.columns]))

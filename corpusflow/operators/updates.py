@@ -9,9 +9,11 @@ keys is enough.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusflow.operators.ranking import running_last_within
+
 FIELDS = ["iteration", "code_content", "audit", "verdict", "is_success"]
 MAX_ROUNDS = 5
 
@@ -21,11 +23,20 @@ def distinct_updates(updates: DataFrame) -> DataFrame:
 
 
 def run_state(updates: DataFrame) -> DataFrame:
-    w = Window.partitionBy("run_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    state = distinct_updates(updates)
-    for name in FIELDS:
-        state = state.withColumn(name, F.last(name, ignorenulls=True).over(w))
-    return state.select("run_id", "seq", "step", "iteration", F.length("code_content").alias("code_length"),
+    """State after every update.  Fields are cut to what the output shows before
+    any shuffle (code to its length; a struct keeps the nullness of the field),
+    and the running merge is skew-safe, so one very long run is not one task."""
+    reduced = distinct_updates(updates).select(
+        "run_id", "seq", "step", "iteration", F.length("code_content").alias("code_length"),
+        F.when(F.col("audit").isNotNull(), F.struct(F.col("audit.issue_count").alias("issue_count")))
+        .alias("audit"),
+        F.when(F.col("verdict").isNotNull(), F.struct(F.col("verdict.issue_count").alias("issue_count"),
+                                                      F.col("verdict.test_passed").alias("test_passed")))
+        .alias("verdict"),
+        "is_success")
+    state = running_last_within(reduced, ["run_id"], "seq",
+                                ["iteration", "code_length", "audit", "verdict", "is_success"])
+    return state.select("run_id", "seq", "step", "iteration", F.col("code_length").cast("int"),
                         F.col("audit.issue_count").alias("audit_issue_count"),
                         F.col("verdict.issue_count").alias("verdict_issue_count"),
                         F.col("verdict.test_passed").alias("test_passed"), "is_success")
@@ -43,9 +54,8 @@ def fix_regressions(updates: DataFrame) -> DataFrame:
 
 def final_run_state(updates: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Latest state and outcome per run: the batch form of the live feed."""
-    u = distinct_updates(updates)
-    w = Window.partitionBy("run_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    u = u.withColumn("_context", F.last(F.when(F.col("step") == "audit", F.col("iteration")), ignorenulls=True).over(w))
+    u = distinct_updates(updates).withColumn("_context", F.when(F.col("step") == "audit", F.col("iteration")))
+    u = running_last_within(u, ["run_id"], "seq", ["_context"])
     judge = F.col("step") == "judge"
 
     def latest(c):

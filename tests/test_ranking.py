@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import rows
-from corpusflow.operators.ranking import dense_rank_all, row_number_within
+from corpusflow.operators.ranking import dense_rank_all, row_number_within, running_last_within
 
 
 def test_hot_group_positions_match_window(spark):
@@ -24,3 +24,20 @@ def test_dense_rank_all_with_nulls(spark):
     df = spark.createDataFrame([("a", 2.0), ("b", 3.0), ("c", 2.0), ("d", None), ("e", 1.0)], "k string, v double")
     got = {r["k"]: r["rank"] for r in rows(dense_rank_all(df, "v"))}
     assert got == {"b": 1, "a": 2, "c": 2, "e": 3, "d": 4}
+
+
+def test_running_last_spans_slices_of_a_hot_group(spark):
+    # A hot group of 3000 rows over 8 slices, sparse fields, a null group key, and a cold group
+    # whose first rows set nothing.
+    data = [("hot", i, i if i % 7 == 0 else None, None if i % 11 else {"n": i}) for i in range(3000)]
+    data += [("cold", i, None if i < 2 else i, None) for i in range(5)] + [(None, 1, 5, None), (None, 2, None, None)]
+    df = spark.createDataFrame(data, "g string, seq int, a int, s struct<n:int>")
+    got = {(r["g"], r["seq"]): (r["a"], r["s"]) for r in rows(running_last_within(df, ["g"], "seq", ["a", "s"],
+                                                                                   partitions=8))}
+    want, last = {}, {}
+    for g, seq, a, s in sorted(data, key=lambda r: (str(r[0]), r[1])):
+        prev = last.get(g, (None, None))
+        cur = (a if a is not None else prev[0], s if s is not None else prev[1])
+        last[g] = cur
+        want[(g, seq)] = cur
+    assert got == want
