@@ -9,6 +9,7 @@ Order follows ``ast.walk``, which is breadth-first.
 from __future__ import annotations
 
 import ast
+from collections import deque
 
 import pyarrow as pa
 
@@ -83,6 +84,36 @@ def _exported_strings(value) -> list[str]:
     return []
 
 
+# Fields that hold only leaf markers (load/store context, operators): never facts, no children.
+_LEAF_FIELDS = frozenset({"ctx", "op", "ops"})
+_CHILD_FIELDS: dict[type, tuple[str, ...]] = {}
+
+
+def _walk(tree):
+    """The nodes of ``ast.walk`` in the same breadth-first order, minus leaf markers.
+
+    Leaves have no children, so leaving them out keeps the order of every
+    other node; it saves a queue entry per name, attribute and operator.
+    """
+    todo = deque([tree])
+    pop, push, node_type = todo.popleft, todo.append, ast.AST
+    while todo:
+        node = pop()
+        kind = type(node)
+        fields = _CHILD_FIELDS.get(kind)
+        if fields is None:
+            fields = _CHILD_FIELDS[kind] = tuple(f for f in kind._fields if f not in _LEAF_FIELDS)
+        for name in fields:
+            value = getattr(node, name, None)
+            if type(value) is list:
+                for item in value:
+                    if isinstance(item, node_type):
+                        push(item)
+            elif isinstance(value, node_type):
+                push(value)
+        yield node
+
+
 def file_facts(text: str | None) -> dict:
     """Facts of one file; a file that does not parse yields only ``syntax_error``."""
     empty = {"functions": [], "classes": [], "imports": [], "bindings": [],
@@ -98,28 +129,32 @@ def file_facts(text: str | None) -> dict:
 
     functions, classes, imports, bindings = [], [], [], []
     used, exported = set(), []
-    for node in ast.walk(tree):
-        if isinstance(node, (ast.FunctionDef, ast.AsyncFunctionDef)):
+    for node in _walk(tree):
+        kind = type(node)
+        if kind is ast.Name:
+            if type(node.ctx) is ast.Load:
+                used.add(node.id)
+        elif kind is ast.FunctionDef or kind is ast.AsyncFunctionDef:
             functions.append({
                 "ord": len(functions), "name": node.name, "line_number": node.lineno,
                 "parameters": [a.arg for a in node.args.args],
                 "has_docstring": _starts_with_string(node.body),
-                "is_async": isinstance(node, ast.AsyncFunctionDef),
+                "is_async": kind is ast.AsyncFunctionDef,
                 "decorators": [d for d in map(_decorator_name, node.decorator_list) if d is not None],
             })
-        elif isinstance(node, ast.ClassDef):
+        elif kind is ast.ClassDef:
             classes.append({
                 "ord": len(classes), "name": node.name, "line_number": node.lineno,
                 "base_classes": [b for b in map(_base_name, node.bases) if b is not None],
                 "methods": [c.name for c in node.body if isinstance(c, ast.FunctionDef)],
                 "has_docstring": _starts_with_string(node.body),
             })
-        elif isinstance(node, ast.Import):
+        elif kind is ast.Import:
             for alias in node.names:
                 imports.append({"ord": len(imports), "module": alias.name, "line_number": node.lineno,
                                 "names": [], "alias": alias.asname, "is_from_import": False, "level": 0})
                 bindings.append({"name": alias.asname or alias.name.split(".")[0], "line": node.lineno})
-        elif isinstance(node, ast.ImportFrom):
+        elif kind is ast.ImportFrom:
             imports.append({"ord": len(imports), "module": node.module or "", "line_number": node.lineno,
                             "names": [a.name for a in node.names], "alias": None,
                             "is_from_import": True, "level": int(node.level or 0)})
@@ -127,13 +162,10 @@ def file_facts(text: str | None) -> dict:
                 for alias in node.names:
                     if alias.name != "*":
                         bindings.append({"name": alias.asname or alias.name, "line": node.lineno})
-        elif isinstance(node, ast.Name):
-            if isinstance(node.ctx, ast.Load):
-                used.add(node.id)
-        elif isinstance(node, ast.Assign):
+        elif kind is ast.Assign:
             if any(isinstance(t, ast.Name) and t.id == "__all__" for t in node.targets):
                 exported.extend(_exported_strings(node.value))
-        elif isinstance(node, (ast.AugAssign, ast.AnnAssign)):
+        elif kind is ast.AugAssign or kind is ast.AnnAssign:
             if isinstance(node.target, ast.Name) and node.target.id == "__all__" and node.value is not None:
                 exported.extend(_exported_strings(node.value))
     return {"functions": functions, "classes": classes, "imports": imports, "bindings": bindings,
