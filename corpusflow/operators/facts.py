@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpusflow.functions import pyfacts, ship_task_modules
+from corpusflow.functions.arrays import exploded
 
 
 def spread_for_python(df: DataFrame) -> DataFrame:
@@ -140,11 +141,14 @@ def approx_distinct_modules(parsed: DataFrame, rsd: float = 0.02) -> DataFrame:
     ``rsd`` 0.02 keeps the relative error under 5% at two standard deviations.
     Partial aggregation happens before the shuffle, so a hot repo costs one
     sketch per task, not its rows.
+    Each file is one row with (repo, path) unique, so its first module
+    (position 0) counts the file; no exact distinct aggregate is planned
+    beside the sketch.
     """
     mods = imported_modules(parsed)
-    return (mods.select("repo", "path", F.explode("modules").alias("module"))
+    return (exploded(mods, ["repo"], "modules", "module", "pos")
             .groupBy("repo")
-            .agg(F.count_distinct("path").alias("files"),
+            .agg(F.count_if(F.col("pos") == 0).alias("files"),
                  F.approx_count_distinct("module", rsd).alias("modules")))
 
 

@@ -176,3 +176,24 @@ def test_scan_keeps_every_file(spark, tmp_path):
     assert got["pkg/__init__.py"]["size_bytes"] == 0 and got["notes.txt"]["extension"] == ".txt"
     only_py = {r["path"] for r in rows(scan_files(spark, str(tmp_path), repo="demo", glob="*.py"))}
     assert "notes.txt" not in only_py and len(only_py) == 3
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_approx_distinct_modules_against_exact_counts(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    want = {}
+    for r in brute.sources(data_dir):
+        tree = brute.parse(r["content"]) if r["extension"] == ".py" else None
+        if tree is None:
+            continue
+        names = [n.name for n in ast.walk(tree) if isinstance(n, ast.Import) for n in n.names]
+        names += [n.module for n in ast.walk(tree) if isinstance(n, ast.ImportFrom) and n.module]
+        if names:
+            files, mods = want.get(r["repo"], (0, set()))
+            want[r["repo"]] = (files + 1, mods | set(names))
+    sources = corpus.ingest_corpus(read_table(spark, data_dir, "source_files"))
+    got = {r["repo"]: r for r in rows(facts.approx_distinct_modules(facts.parsed_python(sources)))}
+    assert set(got) == set(want)
+    for repo, (files, mods) in want.items():
+        assert got[repo]["files"] == files
+        assert abs(got[repo]["modules"] - len(mods)) <= 0.05 * len(mods), repo
