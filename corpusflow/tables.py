@@ -10,21 +10,31 @@ from pyspark.sql import functions as F
 from corpusflow.schemas import INPUTS
 
 
+# Stored bytes per partition below which spreading a scan is not worth a shuffle.
+SPREAD_CHUNK_BYTES = 128 * 1024
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Give a scan with fewer splits than cores two partitions per core.
+    """Spread a scan that has fewer splits than its size calls for.
 
     A Parquet row group is the smallest split, so a table written as a few
     large row groups reads as one or two tasks and every narrow step before
     the first shuffle (decoding, report parsing, rule expressions) runs on
-    one core.  Only then are the rows hash-spread on all their columns, which
-    is deterministic on retry and skews only on fully repeated rows.  A
-    cluster-sized table has many more splits than cores and is left as it is,
+    one core.  Such a scan is hash-spread on all its columns (deterministic
+    on retry; skews only on fully repeated rows) into one partition per
+    ``SPREAD_CHUNK_BYTES`` of stored data, at most two per core.  Tiny tables
+    stay as they are, and a cluster-sized table has more splits than cores,
     so this never adds a shuffle at scale.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    have = df.rdd.getNumPartitions()
+    if have >= parallelism:
+        return df
+    stored = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    want = min(2 * parallelism, -(-stored // SPREAD_CHUNK_BYTES))
+    if want <= have:
         return df
-    return df.repartition(2 * parallelism, *[F.col(c) for c in df.columns])
+    return df.repartition(want, *[F.col(c) for c in df.columns])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
