@@ -161,3 +161,27 @@ def test_exact_duplicates(spark):
     df = spark.createDataFrame(data, "repo string, path string, content string, extension string")
     got = rows(dedup.duplicate_sources(df))
     assert [(r["copies"], r["repos"], r["paths"]) for r in got] == [(2, 2, ["r1/a.py", "r2/b.py"])]
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_near_duplicates_on_the_corpus_against_all_pairs(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    sets = {}
+    for r in brute.sources(data_dir):
+        if r["extension"] == ".py":
+            lines = {x.strip() for x in r["content"].split("\n")} - {""}
+            if len(lines) >= 5:
+                sets[(r["repo"], r["path"])] = lines
+    target = set()
+    for a, b in itertools.combinations(sorted(sets), 2):
+        inter = len(sets[a] & sets[b])
+        if inter / (len(sets[a]) + len(sets[b]) - inter) >= 0.8:
+            target.add((a, b))
+    sources = ingest_corpus(read_table(spark, data_dir, "source_files"))
+    got = {((r["repo_a"], r["path_a"]), (r["repo_b"], r["path_b"])): r["jaccard"]
+           for r in rows(dedup.near_duplicate_sources(sources))}
+    assert len(target & set(got)) >= 0.9 * len(target)
+    for (a, b), j in got.items():
+        inter = len(sets[a] & sets[b])
+        exact = inter / (len(sets[a]) + len(sets[b]) - inter)
+        assert a < b and exact >= 0.7 and j == pytest.approx(exact), (a, b)
