@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions.arrays import exploded
 from corpusflow.functions.text import py_strip
 from corpusflow.schemas import LOG_ENTRY
+from corpusflow.session import checkpoint
 
 # Actions the run log accepts, spelled exactly so.
 ACTIONS = ["CODE_ANALYSIS", "CODE_GEN", "DEBUG", "FIX"]
@@ -99,8 +100,10 @@ def ingest_run_logs(spark: SparkSession, log_files: DataFrame, event_table: str,
 
     Valid events are appended to ``event_table`` partitioned by date, leaving
     out ids already there, so a replay adds nothing.  Returns one row per id.
+    The parsed files are checkpointed once, so the JSON is parsed a single
+    time for the three writes and the returned table.
     """
-    parsed = parse_log_files(log_files)
+    parsed = checkpoint(parse_log_files(log_files))
     events = events_by_id(entry_rows(parsed))
     parsed.filter(F.col("state") == "corrupt").select("path", "modified_time") \
         .write.parquet(os.path.join(out_dir, "quarantine"))
