@@ -59,7 +59,13 @@ def import_closure(edges: DataFrame) -> DataFrame:
 
 def module_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                 check_every: int = 5, max_iter: int = 1000) -> DataFrame:
-    """PageRank per repository; dangling files spread their rank over the repository."""
+    """PageRank per repository; dangling files spread their rank over the repository.
+
+    Repositories are independent graphs, so each stops on its own: at every
+    check, repositories whose ranks all moved by at most ``tol`` are set
+    aside (checkpointed) and later iterations join only the ranks and edges
+    of the repositories still moving.
+    """
     nodes = nodes.select("repo", "path").distinct()
     counts = nodes.groupBy("repo").agg(F.count(F.lit(1)).alias("_n"))
     outdeg = edges.groupBy("repo", F.col("from_path").alias("path")).agg(F.count(F.lit(1)).alias("_out"))
@@ -68,8 +74,8 @@ def module_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     weights = checkpoint(edges.join(outdeg.withColumnRenamed("path", "from_path"), ["repo", "from_path"])
                          .select("repo", F.col("from_path").alias("path"), "to_path",
                                  (1.0 / F.col("_out")).alias("_w")))
-    ranks = base.select("repo", "path", "_n", "_dangling", (1.0 / F.col("_n")).alias("rank"))
-    ranks = checkpoint(ranks)
+    ranks = checkpoint(base.select("repo", "path", "_n", "_dangling", (1.0 / F.col("_n")).alias("rank")))
+    settled = []
     for it in range(1, max_iter + 1):
         contrib = (ranks.select("repo", "path", "rank").join(weights, ["repo", "path"])
                    .groupBy("repo", F.col("to_path").alias("path"))
@@ -81,15 +87,22 @@ def module_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
                        ((1.0 - damping) / F.col("_n")
                         + damping * (F.coalesce("_in", F.lit(0.0)) + F.col("_dm") / F.col("_n"))).alias("rank")))
         if it == 1 or it % check_every == 0:
-            new = checkpoint(new)
-            moved = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-            ranks = new.drop("_old")
-            if moved is None or moved <= tol:
+            moved = new.groupBy("repo").agg(F.max(F.abs(F.col("rank") - F.col("_old"))).alias("_moved"))
+            new = checkpoint(new.join(moved, "repo"))
+            settled.append(new.filter(F.col("_moved") <= tol).select("repo", "path", "rank"))
+            ranks = new.filter(F.col("_moved") > tol).drop("_old", "_moved")
+            if ranks.isEmpty():
                 break
+            weights = checkpoint(weights.join(ranks.select("repo").distinct(), "repo", "left_semi"))
         else:
             ranks = new.drop("_old")
+    else:
+        settled.append(ranks.select("repo", "path", "rank"))
+    final = settled[0]
+    for part in settled[1:]:
+        final = final.unionByName(part)
     order = [F.round("rank", 12).desc(), F.col("path").asc()]
-    return row_number_within(ranks.select("repo", "path", "rank"), ["repo"], order, "position")
+    return row_number_within(final, ["repo"], order, "position")
 
 
 def dead_modules(paired: DataFrame, edges: DataFrame) -> DataFrame:

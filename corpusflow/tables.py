@@ -22,16 +22,19 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     the first shuffle (decoding, report parsing, rule expressions) runs on
     one core.  Such a scan is hash-spread on all its columns (deterministic
     on retry; skews only on fully repeated rows) into one partition per
-    ``SPREAD_CHUNK_BYTES`` of stored data, at most two per core.  Tiny tables
-    stay as they are, and a cluster-sized table has more splits than cores,
-    so this never adds a shuffle at scale.
+    ``SPREAD_CHUNK_BYTES`` of stored data, rounded up to whole waves of
+    tasks and at most two per core.  Tiny tables stay as they are, and a
+    cluster-sized table has more splits than cores, so this never adds a
+    shuffle at scale.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     have = df.rdd.getNumPartitions()
     if have >= parallelism:
         return df
     stored = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    want = min(2 * parallelism, -(-stored // SPREAD_CHUNK_BYTES))
+    want = -(-stored // SPREAD_CHUNK_BYTES)
+    if want > 1:
+        want = min(2, -(-want // parallelism)) * parallelism  # whole waves of tasks
     if want <= have:
         return df
     return df.repartition(want, *[F.col(c) for c in df.columns])

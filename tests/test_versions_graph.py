@@ -185,3 +185,38 @@ def test_near_duplicates_on_the_corpus_against_all_pairs(spark, folder, request)
         inter = len(sets[a] & sets[b])
         exact = inter / (len(sets[a]) + len(sets[b]) - inter)
         assert a < b and exact >= 0.7 and j == pytest.approx(exact), (a, b)
+
+
+def _numpy_pagerank(names, pairs):
+    index = {x: i for i, x in enumerate(names)}
+    out = {}
+    for a, b in pairs:
+        out.setdefault(a, set()).add(b)
+    n = len(names)
+    m = np.zeros((n, n))
+    for a, b in pairs:
+        m[index[b], index[a]] = 1.0 / len(out[a])
+    r = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        dangling = sum(r[index[x]] for x in names if x not in out)
+        r = 0.15 / n + 0.85 * (m @ r + dangling / n)
+    return {x: r[index[x]] for x in names}
+
+
+def test_module_rank_repositories_converge_on_their_own(spark):
+    # "fast": no edges at all (converges in one step); "slow": a long chain feeding a cycle.
+    fast = [("fast", f"f{i}.py") for i in range(4)]
+    slow_names = [f"s{i:02d}.py" for i in range(30)]
+    slow_pairs = [(slow_names[i], slow_names[i + 1]) for i in range(29)] + [(slow_names[29], slow_names[20])]
+    nodes = spark.createDataFrame(fast + [("slow", x) for x in slow_names], "repo string, path string")
+    edges = spark.createDataFrame([("slow", a, b) for a, b in slow_pairs],
+                                  "repo string, from_path string, to_path string")
+    got = {(r["repo"], r["path"]): (r["rank"], r["position"]) for r in rows(graph.module_rank(nodes, edges))}
+    want = {("slow", x): v for x, v in _numpy_pagerank(slow_names, slow_pairs).items()}
+    want.update({k: 0.25 for k in fast})
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k][0] == pytest.approx(v, abs=1e-9), k
+    for repo in ("fast", "slow"):
+        order = sorted((k for k in want if k[0] == repo), key=lambda k: (-round(want[k], 12), k[1]))
+        assert [got[k][1] for k in order] == list(range(1, len(order) + 1))
