@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import ast
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows
