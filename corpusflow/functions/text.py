@@ -62,6 +62,11 @@ def lines_of(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def row_digest(df) -> Column:
+    """SHA-256 of a whole row: distinct rows by this digest, without shuffling their text."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
 def sha256_hex(col: Column) -> Column:
     return F.sha2(col, 256)
 

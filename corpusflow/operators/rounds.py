@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusflow.functions.text import PY_SPACE, py_strip
+from corpusflow.functions.text import PY_SPACE, py_strip, row_digest
 
 MAX_ROUNDS = 5
 MIN_CODE_CHARS = 10
@@ -44,9 +44,11 @@ def extract_code_blocks(responses: DataFrame) -> DataFrame:
 
 
 def response_format_stats(responses: DataFrame) -> DataFrame:
-    rows = (responses.dropDuplicates()
-            .withColumn("_fence", F.when(F.col("response").isNotNull(), fence_kind(F.col("response"))))
-            .withColumn("_code", extract_code(F.col("response"))))
+    # Distinct calls by a digest of the whole row, so response texts are not shuffled.
+    rows = (responses.withColumn("_fence", F.when(F.col("response").isNotNull(), fence_kind(F.col("response"))))
+            .withColumn("_code", extract_code(F.col("response")))
+            .select("model", "error", "_fence", "_code", row_digest(responses).alias("_row"))
+            .dropDuplicates(["_row"]))
     return rows.groupBy("model").agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if(F.col("error").isNotNull()).alias("failed"),
@@ -59,11 +61,11 @@ def response_format_stats(responses: DataFrame) -> DataFrame:
 
 def accept_candidates(runs: DataFrame, sources: DataFrame, responses: DataFrame) -> DataFrame:
     """Per responded round: the latest successful call's code if long enough, else the current code."""
-    distinct = responses.dropDuplicates()
-    rounds = distinct.select("run_id", "iteration").distinct()
+    # Exact repeats change neither the rounds nor the latest call, so no whole-row dedup.
+    rounds = responses.select("run_id", "iteration").distinct()
     w = Window.partitionBy("run_id", "iteration").orderBy(F.col("requested_at").desc(),
                                                           F.col("response").desc_nulls_last())
-    cand = (distinct.filter(F.col("error").isNull()).withColumn("_rn", F.row_number().over(w))
+    cand = (responses.filter(F.col("error").isNull()).withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1)
             .select("run_id", "iteration", extract_code(F.col("response")).alias("_cand"),
                     F.lit(True).alias("_has")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.functions.arrays import exploded
-from corpusflow.functions.text import py_strip
+from corpusflow.functions.text import py_strip, row_digest
 
 # Output words and the stat they set; a bare 'error' prefix also matches 'errors'.
 STAT_WORDS = [("passed", "passed"), ("failed", "failed"), ("skipped", "skipped"), ("error", "errors")]
@@ -23,10 +23,15 @@ ERROR_TYPE = r"(?U)(\w+Error|\w+Exception)"
 
 
 def latest_logs(test_logs: DataFrame) -> DataFrame:
-    """Exact repeats dropped; one log per round, latest executed_at, ties greater raw_output."""
+    """One log per round: latest executed_at, ties greater raw_output.
+
+    Exact repeats cannot change which row wins, so they need no separate
+    dedup (a shuffle of every raw output); the pick itself is reduced
+    map-side as a window group limit.
+    """
     w = Window.partitionBy("run_id", "iteration").orderBy(F.col("executed_at").desc(),
                                                           F.col("raw_output").desc_nulls_last())
-    return (test_logs.dropDuplicates().withColumn("_rn", F.row_number().over(w))
+    return (test_logs.withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1).drop("_rn"))
 
 
@@ -119,7 +124,9 @@ def failure_error_types(results: DataFrame, runs: DataFrame) -> DataFrame:
 
 def slow_test_runs(test_logs: DataFrame, runs: DataFrame, quantile: float = 0.99) -> DataFrame:
     """Logs slower than their repository's ``quantile`` of test times (sketch per repo)."""
-    logs = (test_logs.dropDuplicates().filter(F.col("execution_time").isNotNull())
+    logs = (test_logs.filter(F.col("execution_time").isNotNull())
+            .select("run_id", "iteration", "execution_time", row_digest(test_logs).alias("_row"))
+            .dropDuplicates(["_row"])
             .join(runs.select("run_id", "repo"), "run_id")
             .select("run_id", "iteration", "repo", "execution_time"))
     limits = logs.groupBy("repo").agg(F.percentile_approx("execution_time", quantile, 10000).alias("_limit"))

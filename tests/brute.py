@@ -182,3 +182,24 @@ def normalise(full: str) -> str:
             continue
         stack.append(seg)
     return "/" + "/".join(stack)
+
+
+def extract_code(text: str) -> tuple[str, str]:
+    """Code and fence kind of a model response: python fence, else any fence, else the whole text."""
+    m = re.search(r"```python\s*(.*?)\s*```", text, re.S)
+    if m:
+        return m.group(1).strip(), "python"
+    m = re.search(r"```\s*(.*?)\s*```", text, re.S)
+    if m:
+        return m.group(1).strip(), "other"
+    return text.strip(), "none"
+
+
+def distinct_rows(rows: list[dict]) -> list[dict]:
+    seen, out = set(), []
+    for r in rows:
+        key = tuple(sorted((k, repr(v)) for k, v in r.items()))
+        if key not in seen:
+            seen.add(key)
+            out.append(r)
+    return out
