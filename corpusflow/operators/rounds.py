@@ -38,9 +38,13 @@ def extract_code(response: Column) -> Column:
 
 
 def extract_code_blocks(responses: DataFrame) -> DataFrame:
-    return (responses.dropDuplicates().filter(F.col("response").isNotNull())
+    """Code of every distinct response row; the code is extracted before the distinct, which runs on
+    a digest of the whole row, so full response texts are not shuffled."""
+    return (responses.filter(F.col("response").isNotNull())
             .select("run_id", "iteration", "requested_at",
-                    extract_code(F.col("response")).alias("code"), fence_kind(F.col("response")).alias("fence")))
+                    extract_code(F.col("response")).alias("code"), fence_kind(F.col("response")).alias("fence"),
+                    row_digest(responses).alias("_row"))
+            .dropDuplicates(["_row"]).drop("_row"))
 
 
 def response_format_stats(responses: DataFrame) -> DataFrame:
