@@ -102,7 +102,8 @@ def module_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     for part in settled[1:]:
         final = final.unionByName(part)
     order = [F.round("rank", 12).desc(), F.col("path").asc()]
-    return row_number_within(final, ["repo"], order, "position")
+    return (row_number_within(final, ["repo"], order, "position")
+            .withColumn("position", F.col("position").cast("int")))
 
 
 def dead_modules(paired: DataFrame, edges: DataFrame) -> DataFrame:

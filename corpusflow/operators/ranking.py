@@ -6,6 +6,10 @@ are range-partitioned on (group, order) instead: every task holds a bounded
 slice of the global order, numbers its rows per group locally, and adds the
 count of that group's rows in earlier slices (a small table of one row per
 slice and group).
+
+Range boundaries come from a sample, so running the same shuffle twice can cut
+the rows differently.  ``range_slices`` therefore writes the sliced rows once
+and every later branch reads that copy.
 """
 
 from __future__ import annotations
@@ -13,13 +17,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusflow.session import checkpoint
+
+
+def range_slices(df: DataFrame, order: list[Column], name: str = "_slice",
+                 partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned by ``order`` with their slice number, written once to the shared folder."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpoint(df.repartitionByRange(n, *order).withColumn(name, F.spark_partition_id()))
+
 
 def row_number_within(df: DataFrame, group: list[str], order: list[Column], name: str = "position",
                       partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based row number within ``group`` by ``order`` (ties broken by ``order`` only)."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in group], *order).withColumn("_slice",
-                                                                                     F.spark_partition_id())
+    ranged = range_slices(df, [*[F.col(g) for g in group], *order], partitions=partitions)
     local = ranged.withColumn("_local", F.row_number().over(
         Window.partitionBy("_slice", *group).orderBy(*order)))
     counts = local.groupBy("_slice", *group).agg(F.max("_local").alias("_count"))
@@ -30,7 +41,7 @@ def row_number_within(df: DataFrame, group: list[str], order: list[Column], name
     for g in group:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
     return (local.join(offsets, cond)
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_slice", "_local", "_offset", "_o_slice", *[f"_o_{g}" for g in group]))
 
 
@@ -38,7 +49,8 @@ def dense_rank_all(df: DataFrame, value: str, name: str = "rank", descending: bo
     """Dense rank of ``value`` over all rows (nulls last), computed on the distinct values."""
     distinct = df.select(F.col(value).alias("_value")).distinct().withColumn("_all", F.lit(0))
     order = [F.col("_value").desc_nulls_last() if descending else F.col("_value").asc_nulls_last()]
-    ranked = row_number_within(distinct, ["_all"], order, name).drop("_all")
+    ranked = (row_number_within(distinct, ["_all"], order, name).drop("_all")
+              .withColumn(name, F.col(name).cast("int")))
     return (df.join(ranked, df[value].eqNullSafe(ranked["_value"]))
             .select(*[df[c] for c in df.columns], ranked[name]))
 
@@ -55,9 +67,7 @@ def running_last_within(df: DataFrame, group: list[str], order: str, fields: lis
     slice and group (its last non-null value per field in that slice).
     ``order`` must be unique within a group.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in group], F.col(order)) \
-        .withColumn("_slice", F.spark_partition_id())
+    ranged = range_slices(df, [*[F.col(g) for g in group], F.col(order)], partitions=partitions)
     upto = Window.partitionBy("_slice", *group).orderBy(order).rowsBetween(Window.unboundedPreceding,
                                                                            Window.currentRow)
     local = ranged.select(*[F.last(c, ignorenulls=True).over(upto).alias(c) if c in fields else F.col(c)

@@ -41,3 +41,19 @@ def test_running_last_spans_slices_of_a_hot_group(spark):
         last[g] = cur
         want[(g, seq)] = cur
     assert got == want
+
+
+def test_many_rows_with_a_column_the_order_ignores(spark):
+    # Enough rows that range boundaries come from a sample, plus a column no ordering uses.
+    n = 120_000
+    df = spark.range(n).select((F.col("id") % 3).cast("string").alias("g"), F.col("id").alias("seq"),
+                               F.when(F.col("id") % 5 == 0, F.col("id")).alias("a"),
+                               F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    numbered = row_number_within(df, ["g"], [F.col("seq").asc()], partitions=13)
+    wrong = numbered.filter(F.col("position") != F.floor(F.col("seq") / 3) + 1)
+    assert (numbered.count(), wrong.count()) == (n, 0)
+    filled = running_last_within(df, ["g"], "seq", ["a"], partitions=13)
+    # The last multiple of 5 at or before seq within the same residue class of 3.
+    last = F.expr("filter(transform(sequence(0, 4), k -> seq - 3 * k), x -> x % 5 = 0)[0]")
+    expected = F.when(last >= 0, last)
+    assert (filled.count(), filled.filter(~F.col("a").eqNullSafe(expected)).count()) == (n, 0)
