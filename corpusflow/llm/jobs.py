@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm import simhash
+from corpusflow.llm import licenses, secrets, simhash
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,37 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets per document: counts of the fixed forms, and every span as kind:start:end."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", secrets.secret_spans(F.col("text"), secrets.read_vocabulary()).alias("found"))
+
+    def count(kind: str):
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    fixed = F.filter("found", lambda s: s["kind"] != "random")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def documents_with_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or quoted in each document, with the places of the naming phrases."""
+    docs = table(spark, data_dir, "documents")
+    phrase = F.when(F.col("is_phrase"), F.col("start"))
+    found = (licenses.license_spans(docs).groupBy("doc_id")
+             .agg(F.count(phrase).alias("n_base"), F.min(phrase).cast("bigint").alias("first_word"),
+                  F.max(phrase).cast("bigint").alias("last_word"),
+                  F.array_join(F.array_sort(F.collect_set(F.when(F.col("is_phrase"), F.col("label")))), ",")
+                  .alias("base_labels"),
+                  F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
+                  F.max("score").alias("score")))
+    return (docs.select("doc_id", licenses.word_count(F.col("text")).alias("n_words")).join(found, "doc_id", "left")
+            .select("doc_id", "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
+                    F.coalesce("base_labels", F.lit("")).alias("base_labels"),
+                    F.coalesce("labels", F.lit("")).alias("labels"),
+                    F.coalesce("score", F.lit(0.0)).alias("score")))
