@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm import licenses, secrets, simhash
+from corpusflow.llm import licenses, mixing, packing, secrets, sharding, simhash
+from corpusflow.llm.vocabulary import read_vocabulary, token_count
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,7 +25,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets per document: counts of the fixed forms, and every span as kind:start:end."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    found = docs.select("doc_id", secrets.secret_spans(F.col("text"), secrets.read_vocabulary()).alias("found"))
+    found = docs.select("doc_id", secrets.secret_spans(F.col("text"), read_vocabulary()).alias("found"))
 
     def count(kind: str):
         return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
@@ -53,3 +54,20 @@ def documents_with_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("base_labels", F.lit("")).alias("base_labels"),
                     F.coalesce("labels", F.lit("")).alias("labels"),
                     F.coalesce("score", F.lit(0.0)).alias("score")))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, at source weights 3, 1, 2, repeating."""
+    return mixing.taken_words(table(spark, data_dir, "documents"), mixing.repeating_weights(3, 1, 2))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training batches of documents of like length, measured in tokens."""
+    docs = table(spark, data_dir, "documents")
+    lengths = docs.select("doc_id", token_count(F.col("text"), read_vocabulary()).alias("tokens"))
+    return packing.packed(lengths)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The output shard of each document, none above four megabytes of text."""
+    return sharding.assign_shards(table(spark, data_dir, "documents"), max_bytes=4 << 20)

@@ -9,20 +9,18 @@ token for every one or two characters.
 
 from __future__ import annotations
 
-import base64
-import os
 import re
 from collections.abc import Callable
 
 import pyarrow as pa
-import tiktoken
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusflow.llm.vocabulary import encoding_of
+
 KINDS = ["assign", "access", "hex", "random"]  # also the order of spans with equal starts
 SPANS = "array<struct<kind:string,start:int,end:int>>"
-SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
@@ -38,13 +36,6 @@ UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 WORD_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
-    """Ranks of a tiktoken vocabulary file; by default the 50k byte-pair file in ``TOKENIZER_DIR``."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
-
 def known_string(run: str) -> bool:
     """Digests, UUIDs, plain words or numbers, and identifiers made of words: random-looking or not, no secret."""
     if DIGEST.fullmatch(run) or UUID.fullmatch(run):
@@ -92,8 +83,7 @@ def secret_spans(text: Column, vocabulary: dict[bytes, int], most_chars_per_toke
 
         def count_tokens(run: str) -> int:
             if not encoding:  # built for the first candidate only
-                encoding.append(tiktoken.Encoding("secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary,
-                                                  special_tokens={}))
+                encoding.append(encoding_of(vocabulary))
             return len(encoding[0].encode_ordinary(run))
 
         spans = [[{"kind": KINDS[kind], "start": start, "end": end}
