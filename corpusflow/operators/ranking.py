@@ -27,22 +27,28 @@ def range_slices(df: DataFrame, order: list[Column], name: str = "_slice",
     return checkpoint(df.repartitionByRange(n, *order).withColumn(name, F.spark_partition_id()))
 
 
-def row_number_within(df: DataFrame, group: list[str], order: list[Column], name: str = "position",
-                      partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based row number within ``group`` by ``order`` (ties broken by ``order`` only)."""
-    ranged = range_slices(df, [*[F.col(g) for g in group], *order], partitions=partitions)
-    local = ranged.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_slice", *group).orderBy(*order)))
-    counts = local.groupBy("_slice", *group).agg(F.max("_local").alias("_count"))
+def running_sum_within(df: DataFrame, group: list[str], order: list[Column], value: Column, name: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the rows of ``group`` up to and including this one by ``order``."""
+    ranged = range_slices(df.withColumn("_value", value), [*[F.col(g) for g in group], *order], partitions=partitions)
+    upto = (Window.partitionBy("_slice", *group).orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("_local", F.sum("_value").over(upto))
+    sums = ranged.groupBy("_slice", *group).agg(F.sum("_value").alias("_sum"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_count").over(before), F.lit(0)))
+    offsets = (sums.withColumn("_offset", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
                .select(F.col("_slice").alias("_o_slice"), *[F.col(g).alias(f"_o_{g}") for g in group], "_offset"))
     cond = F.col("_slice") == F.col("_o_slice")
     for g in group:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
-    return (local.join(offsets, cond)
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_slice", "_local", "_offset", "_o_slice", *[f"_o_{g}" for g in group]))
+    return (local.join(offsets, cond).withColumn(name, F.col("_offset") + F.col("_local"))
+            .select(*df.columns, name))
+
+
+def row_number_within(df: DataFrame, group: list[str], order: list[Column], name: str = "position",
+                      partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1-based row number within ``group`` by ``order`` (ties broken by ``order`` only)."""
+    return running_sum_within(df, group, order, F.lit(1).cast("bigint"), name, partitions)
 
 
 def dense_rank_all(df: DataFrame, value: str, name: str = "rank", descending: bool = True) -> DataFrame:
