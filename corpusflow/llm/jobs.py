@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm import licenses, mixing, packing, secrets, sharding, simhash
+from corpusflow.llm import language, licenses, mixing, packing, quality, secrets, sharding, simhash
 from corpusflow.llm.vocabulary import read_vocabulary, token_count
 
 
@@ -71,3 +71,26 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output shard of each document, none above four megabytes of text."""
     return sharding.assign_shards(table(spark, data_dir, "documents"), max_bytes=4 << 20)
+
+
+def _remainder(divisor: int):
+    """Where a document falls in a fixed split of all ids."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels is kept back to measure the classifier."""
+    docs = table(spark, data_dir, "documents")
+    held_out = _remainder(5) == 0
+    model = quality.train(docs, table(spark, data_dir, "labels").filter(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of them is kept back to measure the model."""
+    docs = table(spark, data_dir, "documents")
+    held_out = _remainder(3) == 1
+    model = language.train(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

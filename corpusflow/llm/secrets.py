@@ -13,10 +13,10 @@ import re
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusflow.llm.tasks import ship_code
 from corpusflow.llm.vocabulary import encoding_of
 
 KINDS = ["assign", "access", "hex", "random"]  # also the order of spans with equal starts
@@ -73,9 +73,7 @@ def secret_spans(text: Column, vocabulary: dict[bytes, int], most_chars_per_toke
     ``random`` span never overlaps one of a fixed form.  The vocabulary (under
     a megabyte) travels with the job.
     """
-    import corpusflow.llm
-
-    cloudpickle.register_pickle_by_value(corpusflow.llm)
+    ship_code()
 
     @F.arrow_udf(SPANS)
     def scan(texts: pa.Array) -> pa.Array:

@@ -9,16 +9,20 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 
+def ship_code() -> None:
+    """Send this package's functions along with the jobs that use them: executors need no installed copy."""
+    import corpusflow.llm
+
+    cloudpickle.register_pickle_by_value(corpusflow.llm)
+
+
 def map_text(df: DataFrame, columns: list[str], schema: str,
              function: Callable[[pa.RecordBatch], pa.RecordBatch | list]) -> DataFrame:
     """Apply ``function`` to each Arrow batch of ``columns``; no shuffle.
 
-    ``function`` returns the arrays of ``schema`` in order.  The package's code
-    travels with the job, so executors need no installed copy of it.
+    ``function`` returns the arrays of ``schema`` in order.
     """
-    import corpusflow.llm
-
-    cloudpickle.register_pickle_by_value(corpusflow.llm)
+    ship_code()
     names = df.sparkSession.createDataFrame([], schema).columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,10 +7,11 @@ import os
 
 import pyarrow as pa
 import tiktoken
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from corpusflow.llm.tasks import ship_code
+
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
@@ -27,9 +28,7 @@ def encoding_of(vocabulary: dict[bytes, int]) -> tiktoken.Encoding:
 
 def token_count(text: Column, vocabulary: dict[bytes, int]) -> Column:
     """Tokens of a text column (null: 0).  The vocabulary, under a megabyte, travels with the job."""
-    import corpusflow.llm
-
-    cloudpickle.register_pickle_by_value(corpusflow.llm)
+    ship_code()
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
