@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm import language, licenses, mixing, packing, quality, secrets, sharding, simhash
+from corpusflow.llm import language, licenses, mixing, neighbours, packing, quality, secrets, sharding, simhash
 from corpusflow.llm.vocabulary import read_vocabulary, token_count
 
 
@@ -94,3 +94,8 @@ def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(docs.filter(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.language(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest embeddings of every twentieth one."""
+    return neighbours.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
