@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from corpusflow.llm import language, licenses, mixing, neighbours, packing, quality, secrets, sharding, simhash
 from corpusflow.llm.vocabulary import read_vocabulary, token_count
 
+SOURCE_WEIGHTS = mixing.repeating_weights(3, 1, 2)
+GOOD = 0.3  # documents with at least this quality score are kept
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
@@ -58,7 +61,7 @@ def documents_with_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, at source weights 3, 1, 2, repeating."""
-    return mixing.taken_words(table(spark, data_dir, "documents"), mixing.repeating_weights(3, 1, 2))
+    return mixing.taken_words(table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +87,12 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _remainder(5) == 0
     model = quality.train(docs, table(spark, data_dir, "labels").filter(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
-            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+            .withColumn("predicted", (F.col("score") >= GOOD).cast("int")))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents whose quality score is high enough, whole and with all their columns."""
+    return docs.filter(quality.quality_score(F.col("text"), quality.train(docs, labels)) >= GOOD)
 
 
 def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
