@@ -58,8 +58,10 @@ def passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     at[starts[0]:] = np.maximum(at[starts[0]:], np.repeat(passage_of, span))
     size = np.maximum(1, np.bincount(at, minlength=total))[:, None]
     out[:, :CLASSES] = np.bincount(at * CLASSES + kind, minlength=total * CLASSES).reshape(total, -1) / size
-    pair = (data[:-1].astype(np.int64) * 8191 + data[1:].astype(np.int64) * 127) % PAIR_BUCKETS
-    out[:, CLASSES + 4:] = np.bincount(at[:-1] * PAIR_BUCKETS + pair,
+    pair = (data.astype(np.int64) * 8191 + np.append(data[1:], 0).astype(np.int64) * 127) % PAIR_BUCKETS
+    inside = np.ones(len(data), bool)
+    inside[text_start + lengths - 1] = False  # the last byte of a text has no partner
+    out[:, CLASSES + 4:] = np.bincount((at * PAIR_BUCKETS + pair)[inside],
                                        minlength=total * PAIR_BUCKETS).reshape(total, -1) / size
     codes = np.add.reduceat(np.where(blank, 0, _CODE[data]), starts)
     count = np.maximum(1, np.bincount(passage_of, minlength=total))
@@ -71,6 +73,7 @@ def passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     out[:, CLASSES + 1] = np.bincount(passage_of[by_code], new, total) / count
     out[:, CLASSES + 2] = size[:, 0] / count / 10
     out[:, CLASSES + 3] = np.minimum(count, PASSAGE_WORDS) / PASSAGE_WORDS
+    out[first_passage[words == 0]] = 0.0
     return out, passages
 
 
