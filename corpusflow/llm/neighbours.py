@@ -92,21 +92,33 @@ def _merged(lists: DataFrame, k: int) -> DataFrame:
             .select("node", merge("n", "s").alias("m")).select("node", "m.neighbours", "m.scores"))
 
 
-def graph_nodes(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    """``node`` (smallest key of equal vectors) and ``unit`` (equal-length vector, half precision)."""
+def graph_nodes(vectors: DataFrame) -> DataFrame:
+    """The nodes of the graph: ``node, unit, asks``, from rows of ``id, vector, asks``.
+
+    Equal vectors are node 2 * (their smallest id), stored at equal lengths and
+    half precision.  A query shorter than the longest vector is also a node of
+    its own (that number plus 1) at full length, where its links lead to the
+    largest inner products.  ``asks`` marks the node that stands for a query.
+    """
     ship_code()
-    distinct = vectors.groupBy(F.col(vector).alias("vector")).agg(F.min(key).alias("node"))
+    distinct = vectors.groupBy("vector").agg(F.min("id").alias("id"), F.bool_or("asks").alias("asks"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
     longest = distinct.agg(F.max(norm)).first()[0] or 1.0
 
     def unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids, asks = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
             x = np.array(batch.column(1).to_pylist(), np.float64).reshape(batch.num_rows, -1) / longest
-            rest = np.sqrt(np.maximum(0.0, 1.0 - (x ** 2).sum(axis=1)))
+            length = np.sqrt((x ** 2).sum(axis=1))
+            apart = asks & (length < 0.99999)
+            level = np.column_stack([x, np.sqrt(np.maximum(0.0, 1.0 - length ** 2))])
+            full = np.column_stack([x[apart] / length[apart, None], np.zeros(apart.sum())])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(_packed(np.column_stack([x, rest])), pa.binary())], names=["node", "unit"])
+                [pa.array(np.concatenate([2 * ids, 2 * ids[apart] + 1])),
+                 pa.array(_packed(level) + _packed(full), pa.binary()),
+                 pa.array(np.concatenate([asks & ~apart, asks[apart]]))], names=["node", "unit", "asks"])
 
-    return checkpoint(distinct.select("node", "vector").mapInArrow(unit, "node bigint, unit binary"))
+    return checkpoint(distinct.select("id", "vector", "asks").mapInArrow(unit, "node bigint, unit binary, asks boolean"))
 
 
 def _projected_start(nodes: DataFrame, count: int, k: int, projections: int, block: int, seed: int) -> DataFrame:
@@ -233,18 +245,19 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
     vector is null, zero or holds a null or non-finite component take no part;
     all others must have equal dimensions.  Fewer than ``k`` other rows give
     fewer results; an empty table gives none.  Repeated rows are rows of their
-    own.  Other columns are not read.
+    own.  Keys must lie within 62 bits.  Other columns are not read.
     """
-    rows = vectors.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"), is_query.alias("asks"))
+    rows = vectors.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = rows.filter(usable(F.col("vector")))
-    nodes = graph_nodes(rows, "id", "vector")
-    graph = neighbour_graph(nodes, **graph_options)
-    of = rows.groupBy("vector").agg(F.min("id").alias("node"))
+    nodes = graph_nodes(rows)
+    units = nodes.select("node", "unit")
+    graph = neighbour_graph(units, **graph_options)
+    of = rows.groupBy("vector").agg((2 * F.min("id")).alias("node"))
     placed = checkpoint(rows.join(of, "vector"))
-    asked = placed.filter("asks").select("node").distinct()
     # Equal queries are searched once.
-    queries = asked.join(nodes, "node").select(F.col("node").alias("query"), F.col("node").alias("start"), "unit")
-    found = greedy_search(graph, nodes, queries, beam).select("query", F.explode("found").alias("node"))
+    queries = nodes.filter("asks").select((F.col("node") - F.pmod("node", F.lit(2))).alias("query"),
+                                          F.col("node").alias("start"), "unit")
+    found = greedy_search(graph, units, queries, beam).select("query", F.explode("found").alias("node"))
     # Of equal vectors only the k + 1 smallest keys can be among a query's k nearest.
     few = (placed.withColumn("_turn", F.row_number().over(Window.partitionBy("node").orderBy("id")))
            .filter(F.col("_turn") <= k + 1))
