@@ -1,0 +1 @@
+"""The text-preparation tests share the session and data folders of the other tests."""
