@@ -9,7 +9,7 @@ from __future__ import annotations
 import importlib
 
 _TASK_MODULES = ("corpusflow.functions.pyfacts", "corpusflow.functions.linediff",
-                 "corpusflow.functions.runstate", "corpusflow.operators.facts", "corpusflow.sources.scan",
+                 "corpusflow.operators.facts", "corpusflow.sources.scan",
                  "corpusflow.functions.minhash")
 _shipped = False
 

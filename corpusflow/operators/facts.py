@@ -16,29 +16,21 @@ from pyspark.sql import types as T
 
 from corpusflow.functions import pyfacts, ship_task_modules
 from corpusflow.functions.arrays import exploded
+from corpusflow.session import PARSE_PARTITIONS
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give a Python stage at least two tasks per core.
+def spread_for_parse(df: DataFrame) -> DataFrame:
+    """Deal the files into as many tasks as ``corpusflow.parse.partitions`` says; without it they stay as read.
 
-    A scan of a few large files can yield fewer partitions than cores (a
-    single Parquet row group is one split).  Only then are the rows spread
-    by key; a cluster-sized input already has many splits and is left as is,
-    and an input behind a shuffle is never inspected (that would run it).
+    For single-machine sessions, whose tables are often one row group and so one task.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
-        return df  # already behind a shuffle: partitions follow the shuffle settings
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    keys = [c for c in ("repo", "path") if c in df.columns]
-    n = 2 * parallelism
-    return df.repartition(n, *keys) if keys else df.repartition(n)
+    n = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(n), *[c for c in ("repo", "path") if c in df.columns]) if n else df
 
 
 def parse_sources(sources: DataFrame, text_col: str = "content") -> DataFrame:
     """Add the parse facts of ``text_col`` to every row (one parse per row)."""
-    sources = spread_for_python(sources)
+    sources = spread_for_parse(sources)
     ship_task_modules()
     facts_batch = pyfacts.facts_batch
     fact_schema = T._parse_datatype_string(pyfacts.FACT_DDL)
@@ -62,7 +54,7 @@ def reparse_flagged(parsed: DataFrame, text_col: str, flag_col: str) -> DataFram
     The fact columns of ``parsed`` (as added by ``parse_sources``) are replaced
     in place, so the output has the input's schema.
     """
-    parsed = spread_for_python(parsed)
+    parsed = spread_for_parse(parsed)
     ship_task_modules()
     facts_batch = pyfacts.facts_batch
     names = parsed.columns

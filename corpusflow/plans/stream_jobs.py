@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusflow.operators import updates
@@ -19,8 +21,8 @@ def fix_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = live.run_live_state(spark, data_dir, new_output_dir(spark, "live-state"))
-    return live.latest_rows(spark, rows)
+    stream = live.read_update_stream(spark, os.path.join(data_dir, "run_updates.parquet"))
+    return live.live_table(spark, live.run_live_state(stream, new_output_dir(spark, "live-state")))
 
 
 def stream_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+PARSE_PARTITIONS = "corpusflow.parse.partitions"  # tasks for parsing source files; unset: one per scan split
+
 LOCAL_CONF = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.adaptive.enabled": "true",
@@ -26,6 +28,7 @@ LOCAL_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "16g",
+    PARSE_PARTITIONS: "16",
 }
 
 

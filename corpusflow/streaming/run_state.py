@@ -1,92 +1,89 @@
-"""Live run state from the update stream (``applyInPandasWithState``).
-
-The stream is keyed by ``run_id``.  Each key's state is a small JSON document
-(per-field value with its ``seq``, audit iterations and judge verdicts; code
-is kept as a length, not text), so state stays bounded per run.  An
-event-time watermark on ``ts`` drives a timeout that evicts runs that have
-been quiet for longer than the allowed delay.
-
-Every micro-batch emits the updated rows of the runs it touched; the sink
-writes them under the batch id (idempotent on retry), and the live table is
-the latest row per run.  Restarting from the checkpoint replays nothing
-already committed, so it yields the same final rows.
+"""Live run state from the update stream.
+
+Every micro-batch is folded to one row per run: per field the value with the
+highest ``seq``, and the audits and verdicts that decide the outcome.  The sink
+writes these rows under the batch id (idempotent on retry), and the live table
+merges a run's rows field by field.  The stream itself keeps no state, so a run
+may pause for any time and go on, and updates may arrive late, repeated or in
+any order.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from corpusflow.functions import runstate, ship_task_modules
 from corpusflow.schemas import INPUTS
 
 MAX_ROUNDS = 5
 
-
-def _state_function(max_rounds: int, delay_ms: int):
-    fold, loads, dumps, result_row = runstate.fold, runstate.loads, runstate.dumps, runstate.result_row
-    empty_state, columns = runstate.empty_state, runstate.OUTPUT_COLUMNS
-
-    def apply(key, batches, state):
-        run_id = key[0]
-        if state.hasTimedOut:
-            state.remove()
-            return
-        doc, max_ts = (state.get if state.exists else (None, None))
-        current = loads(doc) if doc else empty_state()
-        for pdf in batches:
-            current = fold(current, pdf)
-            ts_ms = int(pd.to_datetime(pdf["ts"]).max().value // 1_000_000)
-            max_ts = ts_ms if max_ts is None else max(max_ts, ts_ms)
-        state.update((dumps(current), max_ts))
-        state.setTimeoutTimestamp(max_ts + delay_ms)
-        yield pd.DataFrame([result_row(run_id, current, max_rounds)], columns=columns)
-
-    return apply
-
-
-def live_run_state(stream: DataFrame, delay: str = "1 day", delay_ms: int = 86_400_000,
-                   max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """The streaming DataFrame of per-run state rows (update mode)."""
-    ship_task_modules()
-    return (stream.withWatermark("ts", delay)
-            .groupBy("run_id")
-            .applyInPandasWithState(_state_function(max_rounds, delay_ms), runstate.OUTPUT_DDL,
-                                    runstate.STATE_DDL, "update", GroupStateTimeout.EventTimeTimeout))
-
-
-def read_update_stream(spark: SparkSession, folder: str, file_glob: str = "run_updates.parquet") -> DataFrame:
-    return (spark.readStream.schema(INPUTS["run_updates"]).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", 1).parquet(folder))
-
-
-def run_live_state(spark: SparkSession, folder: str, out_dir: str, delay: str = "1 day",
-                   delay_ms: int = 86_400_000, max_rounds: int = MAX_ROUNDS,
-                   file_glob: str = "run_updates.parquet") -> str:
-    """Process everything available, writing per-batch rows under ``out_dir``; returns the rows folder."""
-    rows_dir = os.path.join(out_dir, "rows")
-    checkpoint_dir = os.path.join(out_dir, "checkpoint")
+# Field of the live table: its value in an update, and the column that says whether the update set it.
+FIELDS = {
+    "iteration": ("iteration", "iteration"),
+    "code_length": ("length(code_content)", "code_content"),
+    "audit_issue_count": ("audit.issue_count", "audit"),
+    "verdict_issue_count": ("verdict.issue_count", "verdict"),
+    "test_passed": ("verdict.test_passed", "verdict"),
+    "is_success": ("is_success", "is_success"),
+}
+
+
+def fold_updates(updates: DataFrame) -> DataFrame:
+    """One row per run: ``last_seq``, each field as struct<seq, value>, and the run's audits and judges by ``seq``."""
+    def latest(value: str, setter: str) -> Column:
+        return F.max(F.when(F.col(setter).isNotNull(), F.struct("seq", F.expr(value).alias("value"))))
+
+    audit = (F.col("step") == "audit") & F.col("iteration").isNotNull()
+    passed = F.coalesce(F.col("verdict.test_passed"), F.lit(False))
+    return updates.groupBy("run_id").agg(
+        F.max("seq").alias("last_seq"),
+        *[latest(value, setter).alias(name) for name, (value, setter) in FIELDS.items()],
+        F.collect_set(F.when(audit, F.struct("seq", "iteration"))).alias("audits"),
+        F.collect_set(F.when(F.col("step") == "judge", F.struct("seq", passed.alias("passed")))).alias("judges"))
+
+
+def merge_folds(folds: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """State and outcome of every run from its folded batches."""
+    merged = folds.groupBy("run_id").agg(
+        F.max("last_seq").alias("last_seq"), *[F.max(name).alias(name) for name in FIELDS],
+        F.flatten(F.collect_list("audits")).alias("audits"), F.flatten(F.collect_list("judges")).alias("judges"))
+    # A judge belongs to the latest audit before it.
+    exhausted = F.exists("judges", lambda j: F.coalesce(
+        F.array_max(F.filter("audits", lambda a: a["seq"] < j["seq"]))["iteration"] >= max_rounds, F.lit(False)))
+    outcome = (F.when(F.exists("judges", lambda j: j["passed"]), "passed").when(exhausted, "exhausted")
+               .otherwise("pending"))
+    return merged.select("run_id", "last_seq", *[F.col(f"{name}.value").alias(name) for name in FIELDS],
+                         outcome.alias("outcome"),
+                         F.array_max(F.transform("audits", lambda a: a["iteration"])).alias("rounds"))
+
+
+def read_update_stream(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The update table as a stream, one file at a time; ``path`` is a file or a folder of part files."""
+    # A plain path must be a folder; a pattern, even one that fits a single name, may be a file too.
+    path = f"{path[:-1]}[{path[-1]}]"
+    return (spark.readStream.schema(INPUTS["run_updates"]).option("maxFilesPerTrigger", 1)
+            .options(**options).parquet(path))
+
+
+def run_live_state(stream: DataFrame, out_dir: str) -> str:
+    """Process all updates available, writing each batch's folds under ``out_dir``; returns the folds' folder."""
+    folds_dir = os.path.join(out_dir, "folds")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(rows_dir, f"batch_id={batch_id}"))
+        fold_updates(batch).write.mode("overwrite").parquet(os.path.join(folds_dir, f"batch_id={batch_id}"))
 
-    live = live_run_state(read_update_stream(spark, folder, file_glob), delay, delay_ms, max_rounds)
-    query = (live.writeStream.outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    return rows_dir
+    return folds_dir
 
 
-def latest_rows(spark: SparkSession, rows_dir: str) -> DataFrame:
-    """The live table: each run's row from the latest batch that touched it."""
-    rows = spark.read.schema(runstate.OUTPUT_DDL + ", batch_id bigint").parquet(rows_dir)
-    w = Window.partitionBy("run_id").orderBy(F.col("batch_id").desc())
-    return (rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-            .select(*runstate.OUTPUT_COLUMNS))
+def live_table(spark: SparkSession, folds_dir: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """The latest state of every run the stream has seen."""
+    schema = fold_updates(spark.createDataFrame([], INPUTS["run_updates"])).schema
+    return merge_folds(spark.read.schema(schema).parquet(folds_dir), max_rounds)
 
 
 def outcome_counts(state_rows: DataFrame) -> DataFrame:
