@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.llm.tasks import ship_code
@@ -120,18 +120,31 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], alpha: fl
     return LanguageModel(languages, w[:-1] * idf[:, None] * SCALE, w[-1], temperature)
 
 
+def even_quotas(sizes: dict[str, int], total: int) -> dict[str, float]:
+    """Share ``total`` equally among the languages; what a small one cannot give goes to the others."""
+    quotas, left = {}, float(total)
+    for done, name in enumerate(sorted(sizes, key=lambda n: (sizes[n], n))):
+        quotas[name] = min(float(sizes[name]), left / (len(sizes) - done))
+        left -= quotas[name]
+    return quotas
+
+
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", max_documents: int = 3000,
           seed: int = 3) -> LanguageModel:
-    """Fit on at most ``max_documents`` documents with a language, as even in number by language as they allow.
+    """Fit on at most ``max_documents`` documents with a language, as many of each language as they allow.
 
     Rows with a null language or without a letter are not used; the picked texts
     are read whole.  Without any usable row every text is ``und``.
     """
-    turn = Window.partitionBy("_lang").orderBy("_place", key)
-    picked = (docs.filter(F.col(lang).isNotNull()).select(key, F.col(lang).alias("_lang"),
-                                                          F.xxhash64(F.lit(seed), key).alias("_place"))
-              .withColumn("_turn", F.row_number().over(turn)).filter(F.col("_turn") <= max_documents)
-              .orderBy("_turn", "_place", key).limit(max_documents).select(key, "_lang").distinct())
+    known = docs.filter(F.col(lang).isNotNull()).select(key, F.col(lang).alias("_lang"),
+                                                       F.xxhash64(F.lit(seed), key).alias("_place"))
+    sizes = {r["_lang"]: r["count"] for r in known.groupBy("_lang").count().collect()}
+    # Hashes are even over all longs, so a threshold picks a known share of a language in any number of tasks.
+    share = F.lit(0.0)
+    for name, quota in even_quotas(sizes, max_documents).items():
+        share = F.when(F.col("_lang") == name, min(1.0, quota / sizes[name])).otherwise(share)
+    picked = (known.filter(F.col("_place").cast("double") / 2.0 ** 64 + 0.5 <= share)
+              .orderBy("_place", key).limit(max_documents).select(key, "_lang").distinct())
     rows = docs.select(key, text).join(F.broadcast(picked), key)
     ship_code()
 
