@@ -1,65 +1,69 @@
-"""Longest-common-subsequence line diff (Myers' O((N+M)D) algorithm).
+"""Longest-common-subsequence line diff, exact and with bounded memory.
 
 Used inside tasks over Arrow batches of (before, after) text pairs.  Common
-prefix and suffix lines are matched first; the middle is diffed exactly, so
-the added and removed counts are minimal.
+first and last lines are matched at once, and lines found on one side only are
+set aside as changes.  The rest is compared with one long integer per line whose
+bits stand for the lines of the other text; when those integers would take too
+much memory, the texts are halved where the halves' common lines add up to most.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
 
+TABLE_BITS = 1 << 29  # 64 MiB of kept rows per comparison
 
-def _myers(a: list, b: list) -> tuple[list[int], list[int]]:
-    """Indexes of a-lines removed and b-lines added by a shortest edit script."""
-    n, m = len(a), len(b)
-    if n == 0:
-        return [], list(range(m))
-    if m == 0:
-        return list(range(n)), []
-    offset = n + m
-    v = [0] * (2 * offset + 2)
-    trace = []
-    for d in range(offset + 1):
-        trace.append(v[:])
-        for k in range(-d, d + 1, 2):
-            if k == -d or (k != d and v[offset + k - 1] < v[offset + k + 1]):
-                x = v[offset + k + 1]
-            else:
-                x = v[offset + k - 1] + 1
-            y = x - k
-            while x < n and y < m and a[x] == b[y]:
-                x += 1
-                y += 1
-            v[offset + k] = x
-            if x >= n and y >= m:
-                return _backtrack(trace, v, d, n, m, offset)
-    raise AssertionError("unreachable")
 
+def _rows(a: list[int], b: list[int], keep: bool) -> list[int]:
+    """For each prefix of ``a`` a number whose zero bits mark where its common subsequence with ``b`` grows.
 
-def _backtrack(trace, v_last, d_end, n, m, offset):
-    removed, added = [], []
-    x, y = n, m
-    for d in range(d_end, 0, -1):
-        v = trace[d]
-        k = x - y
-        if k == -d or (k != d and v[offset + k - 1] < v[offset + k + 1]):
-            prev_k = k + 1
-        else:
-            prev_k = k - 1
-        prev_x = v[offset + prev_k]
-        prev_y = prev_x - prev_k
-        while x > prev_x and y > prev_y:
-            x -= 1
-            y -= 1
-        if x == prev_x:
-            added.append(prev_y)
+    The zeros among the first j bits count the longest common subsequence with
+    ``b[:j]``.  Without ``keep`` only the last row is returned.
+    """
+    places: dict[int, int] = {}
+    for j, line in enumerate(b):
+        places[line] = places.get(line, 0) | 1 << j
+    full = (1 << len(b)) - 1
+    row, rows = full, []
+    for line in a:
+        shared = row & places.get(line, 0)
+        row = ((row + shared) | (row - shared)) & full
+        if keep:
+            rows.append(row)
+    return rows if keep else [row]
+
+
+def _growth(row: int, size: int) -> list[int]:
+    """Common-subsequence lengths for every prefix of the other text."""
+    lengths, total = [0], 0
+    for bit in reversed(f"{row:0{size}b}") if size else "":
+        total += bit == "0"
+        lengths.append(total)
+    return lengths
+
+
+def common_lines(a: list[int], b: list[int], table_bits: int = TABLE_BITS) -> list[tuple[int, int]]:
+    """Index pairs of one longest common subsequence, ascending."""
+    if not a or not b:
+        return []
+    if len(a) > 1 and len(a) * len(b) > table_bits:
+        half = len(a) // 2
+        head = _growth(_rows(a[:half], b, keep=False)[0], len(b))
+        tail = _growth(_rows(a[half:][::-1], b[::-1], keep=False)[0], len(b))[::-1]
+        cut = max(range(len(b) + 1), key=lambda j: head[j] + tail[j])
+        return common_lines(a[:half], b[:cut], table_bits) + [
+            (i + half, j + cut) for i, j in common_lines(a[half:], b[cut:], table_bits)]
+    rows = _rows(a, b, keep=True)
+    found, i, j = [], len(a) - 1, len(b) - 1
+    while i >= 0 and j >= 0:
+        if rows[i] >> j & 1:  # b[j] adds nothing for this prefix of a
+            j -= 1
+        elif i and not rows[i - 1] >> j & 1:  # nor does a[i]: the shorter prefix already grows here
+            i -= 1
         else:
-            removed.append(prev_x)
-        x, y = prev_x, prev_y
-    removed.reverse()
-    added.reverse()
-    return removed, added
+            found.append((i, j))
+            i, j = i - 1, j - 1
+    return found[::-1]
 
 
 def line_diff(before: str, after: str) -> tuple[list[str], list[str]]:
@@ -74,11 +78,14 @@ def line_diff(before: str, after: str) -> tuple[list[str], list[str]]:
         end_a -= 1
         end_b -= 1
     mid_a, mid_b = a[start:end_a], b[start:end_b]
-    codes: dict[str, int] = {}
-    ia = [codes.setdefault(x, len(codes)) for x in mid_a]
-    ib = [codes.setdefault(x, len(codes)) for x in mid_b]
-    removed, added = _myers(ia, ib)
-    return [mid_b[i] for i in added], [mid_a[i] for i in removed]
+    both = set(mid_a) & set(mid_b)
+    codes = {line: code for code, line in enumerate(both)}
+    at_a = [i for i, line in enumerate(mid_a) if line in both]
+    at_b = [i for i, line in enumerate(mid_b) if line in both]
+    pairs = common_lines([codes[mid_a[i]] for i in at_a], [codes[mid_b[i]] for i in at_b])
+    kept_a, kept_b = {at_a[i] for i, _ in pairs}, {at_b[j] for _, j in pairs}
+    return ([line for j, line in enumerate(mid_b) if j not in kept_b],
+            [line for i, line in enumerate(mid_a) if i not in kept_a])
 
 
 def diff_batch(before: pa.Array, after: pa.Array, preview: int) -> list[pa.Array]:

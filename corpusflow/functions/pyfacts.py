@@ -79,11 +79,24 @@ def _base_name(node):
 
 
 def _exported_strings(value) -> list[str]:
+    if isinstance(value, ast.BinOp) and isinstance(value.op, ast.Add):
+        return _exported_strings(value.left) + _exported_strings(value.right)
     if isinstance(value, (ast.List, ast.Tuple, ast.Set)):
         return [e.value for e in value.elts if isinstance(e, ast.Constant) and isinstance(e.value, str)]
     return []
 
 
+def _added_exports(call: ast.Call) -> list[str]:
+    """Names in ``__all__.extend([...])`` and ``__all__.append("...")``."""
+    target = call.func
+    if not (isinstance(target, ast.Attribute) and isinstance(target.value, ast.Name) and target.value.id == "__all__"
+            and len(call.args) == 1):
+        return []
+    if target.attr == "extend":
+        return _exported_strings(call.args[0])
+    return _exported_strings(ast.List(elts=call.args)) if target.attr == "append" else []
+
+
 # Fields that hold only leaf markers (load/store context, operators): never facts, no children.
 _LEAF_FIELDS = frozenset({"ctx", "op", "ops"})
 _CHILD_FIELDS: dict[type, tuple[str, ...]] = {}
@@ -125,7 +138,7 @@ def file_facts(text: str | None) -> dict:
     except SyntaxError as exc:
         return {**empty, "syntax_error": {"line": int(exc.lineno or 0), "message": str(exc.msg)}}
     except (RecursionError, MemoryError, ValueError, OverflowError) as exc:
-        return {**empty, "syntax_error": {"line": 0, "message": f"{type(exc).__name__}: {exc}"[:500]}}
+        return {**empty, "syntax_error": {"line": 0, "message": f"{type(exc).__name__}: {exc}"}}
 
     functions, classes, imports, bindings = [], [], [], []
     used, exported = set(), []
@@ -162,6 +175,8 @@ def file_facts(text: str | None) -> dict:
                 for alias in node.names:
                     if alias.name != "*":
                         bindings.append({"name": alias.asname or alias.name, "line": node.lineno})
+        elif kind is ast.Call:
+            exported.extend(_added_exports(node))
         elif kind is ast.Assign:
             if any(isinstance(t, ast.Name) and t.id == "__all__" for t in node.targets):
                 exported.extend(_exported_strings(node.value))

@@ -64,7 +64,9 @@ def lines_of(text: Column) -> Column:
 
 def row_digest(df) -> Column:
     """SHA-256 of a whole row: distinct rows by this digest, without shuffling their text."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    # JSON writes timestamps in milliseconds, so they go in as microseconds.
+    values = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+    return F.sha2(F.to_json(F.struct(*values)), 256)
 
 
 def sha256_hex(col: Column) -> Column:

@@ -20,7 +20,7 @@ from corpusflow.session import PARSE_PARTITIONS
 
 
 def spread_for_parse(df: DataFrame) -> DataFrame:
-    """Deal the files into as many tasks as ``corpusflow.parse.partitions`` says; without it they stay as read.
+    """Deal the files into as many tasks as ``spark.corpusflow.parse.partitions`` says; without it they stay as read.
 
     For single-machine sessions, whose tables are often one row group and so one task.
     """
@@ -158,18 +158,18 @@ def syntax_errors(files: DataFrame, parsed: DataFrame) -> DataFrame:
     return broken.unionByName(unreadable)
 
 
-def code_metrics(parsed: DataFrame) -> DataFrame:
-    """Per file: total, code and comment lines, structure counts and the longest line.
+def code_metrics(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """Per '.py' file: total, code and comment lines, structure counts and the longest line.
 
     Lines come from splitting on LF; a comment line starts with '#' after
     stripping.  Files that do not parse keep their line metrics with zero
-    structure counts.
+    structure counts; unreadable ones (no ``bytes`` in ``files``) have zeros only.
     """
     from corpusflow.functions.text import lines_of, py_strip
 
     stripped = F.transform(lines_of(F.col("content")), lambda x: py_strip(x))
     structure = F.col("parses")
-    return parsed.select(
+    readable = parsed.select(
         "repo", "path",
         F.size(lines_of(F.col("content"))).cast("bigint").alias("total_lines"),
         F.size(F.filter(stripped, lambda x: (x != "") & ~x.startswith("#"))).cast("bigint").alias("code_lines"),
@@ -178,3 +178,6 @@ def code_metrics(parsed: DataFrame) -> DataFrame:
         F.when(structure, F.size("classes")).otherwise(0).cast("bigint").alias("class_count"),
         F.when(structure, F.size("imports")).otherwise(0).cast("bigint").alias("import_count"),
         F.array_max(F.transform(lines_of(F.col("content")), lambda x: F.length(x))).alias("max_line_length"))
+    unreadable = files.filter((F.col("extension") == ".py") & F.col("bytes").isNull())
+    return readable.unionByName(unreadable.select("repo", "path", *[
+        F.lit(0).cast(kind).alias(name) for name, kind in readable.dtypes if name not in ("repo", "path")]))

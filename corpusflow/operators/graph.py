@@ -52,7 +52,7 @@ def import_closure(edges: DataFrame) -> DataFrame:
         nxt = checkpoint(nxt)
         if nxt.isEmpty():
             break
-        reached = checkpoint(reached.unionByName(nxt))
+        reached = reached.unionByName(nxt)  # each depth has its own checkpoint
         frontier = nxt
     return reached.select("repo", "path", F.col("node").alias("depends_on"), "depth")
 
@@ -62,7 +62,7 @@ def module_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     """PageRank per repository; dangling files spread their rank over the repository.
 
     Repositories are independent graphs, so each stops on its own: at every
-    check, repositories whose ranks all moved by at most ``tol`` are set
+    check, repositories whose ranks all moved by at most ``tol`` of the mean rank are set
     aside (checkpointed) and later iterations join only the ranks and edges
     of the repositories still moving.
     """
@@ -87,9 +87,9 @@ def module_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
                        ((1.0 - damping) / F.col("_n")
                         + damping * (F.coalesce("_in", F.lit(0.0)) + F.col("_dm") / F.col("_n"))).alias("rank")))
         if it == 1 or it % check_every == 0:
-            moved = new.groupBy("repo").agg(F.max(F.abs(F.col("rank") - F.col("_old"))).alias("_moved"))
+            moved = new.groupBy("repo").agg(F.max(F.abs(F.col("rank") - F.col("_old")) * F.col("_n")).alias("_moved"))
             new = checkpoint(new.join(moved, "repo"))
-            settled.append(new.filter(F.col("_moved") <= tol).select("repo", "path", "rank"))
+            settled.append(new.filter(F.col("_moved") <= tol).select("repo", "path", "rank", "_n"))
             ranks = new.filter(F.col("_moved") > tol).drop("_old", "_moved")
             if ranks.isEmpty():
                 break
@@ -97,13 +97,14 @@ def module_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
         else:
             ranks = new.drop("_old")
     else:
-        settled.append(ranks.select("repo", "path", "rank"))
+        raise RuntimeError(f"ranks still move after {max_iter} rounds")
     final = settled[0]
     for part in settled[1:]:
         final = final.unionByName(part)
-    order = [F.round("rank", 12).desc(), F.col("path").asc()]
+    # Ranks are about 1 / files and exact to a small part of that; only closer ones are ties.
+    order = [F.round(F.col("rank") * F.col("_n"), 8).desc(), F.col("path").asc()]
     return (row_number_within(final, ["repo"], order, "position")
-            .withColumn("position", F.col("position").cast("int")))
+            .withColumn("position", F.col("position").cast("int")).drop("_n"))
 
 
 def dead_modules(paired: DataFrame, edges: DataFrame) -> DataFrame:

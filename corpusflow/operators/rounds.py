@@ -154,11 +154,12 @@ def build_prompts(runs: DataFrame, outcomes: DataFrame, sources: DataFrame, dige
         Window.partitionBy("run_id").orderBy(F.col("iteration").desc())))
         .filter(F.col("_rn") == 1).select("run_id", F.col("details").alias("failure_digest")))
     joined = (pending.join(runs.select("run_id", "repo", "path", "test_file"), "run_id")
+              .join(latest, "run_id", "left")
+              .join(digests.select("repo", "path", F.col("digest").alias("issue_digest")), ["repo", "path"], "left")
+              # Texts join last, so they cross no other shuffle; the code needs no new one after the digests.
               .join(content.withColumnRenamed("content", "code"), ["repo", "path"], "left")
               .join(content.select("repo", F.col("path").alias("test_file"), F.col("content").alias("test_source")),
-                    ["repo", "test_file"], "left")
-              .join(digests.select("repo", "path", F.col("digest").alias("issue_digest")), ["repo", "path"], "left")
-              .join(latest, "run_id", "left"))
+                    ["repo", "test_file"], "left"))
     out = joined.select(
         "run_id", (F.col("iteration") + 1).alias("iteration"), "code",
         F.coalesce("test_source", F.lit("")).alias("test_source"),

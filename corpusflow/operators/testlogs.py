@@ -19,6 +19,10 @@ STAT_WORDS = [("passed", "passed"), ("failed", "failed"), ("skipped", "skipped")
 SUMMARY_WORDS = ["passed", "failed", "skipped", "errors"]
 SUMMARY_LINE = r"=+\s*([\d\s\w,]+)\s+in\s+[\d\.]+s"
 FAILED_LINE = r"(?dU)FAILED\s+([\w\/\.]+)::([\w_]+)\s*-\s*(.+)"
+SUMMARY_FAILURE = r"(?dm)^FAILED (.*?)::(.*)$"
+FAILURE_SECTION = r"(?dms)^=+ FAILURES =+$(.*?)(?=^=|\z)"
+FAILURE_TITLE = r"(?dm)^_{3,}\s(.+)\s_{3,}$"
+ERROR_LINE = r"(?dm)^E\s(.*)$"
 ERROR_TYPE = r"(?U)(\w+Error|\w+Exception)"
 
 
@@ -93,6 +97,40 @@ def failed_tests(results: DataFrame) -> DataFrame:
                     "f.error_type", "f.error_message"))
 
 
+def all_test_failures(logs: DataFrame) -> DataFrame:
+    """Every failing test of the chosen logs, whatever its id looks like.
+
+    Reads the short summary's 'FAILED file::id - message' lines, where ids may
+    name classes and carry parameters with ' - ' in them; a log without such
+    lines is read from its failure section, one block per test.  A test that is
+    listed twice in a round counts once, as first listed.
+    """
+    raw = F.coalesce(F.col("raw_output"), F.lit(""))
+    heads = F.regexp_extract_all(raw, F.lit(SUMMARY_FAILURE), 1)
+    rests = F.regexp_extract_all(raw, F.lit(SUMMARY_FAILURE), 2)
+
+    def from_summary(pair: Column) -> Column:
+        parts = F.split(pair["rest"], " - ", -1)
+        prefixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), " - "))
+        whole = F.filter(prefixes, lambda p: ~p.contains("[") | p.endswith("]"))
+        test_id = F.coalesce(F.get(whole, F.lit(0)), pair["rest"])
+        return F.struct(pair["file"].alias("test_file"), test_id.alias("test_id"),
+                        F.substring(pair["rest"], F.length(test_id) + 4, F.length(pair["rest"])).alias("message"))
+
+    section = F.regexp_extract(raw, FAILURE_SECTION, 1)
+    titles = F.regexp_extract_all(section, F.lit(FAILURE_TITLE), 1)
+    blocks = F.slice(F.split(section, FAILURE_TITLE, -1), F.lit(2), F.size(titles))
+    from_blocks = F.transform(F.arrays_zip(titles.alias("id"), blocks.alias("text")), lambda b: F.struct(
+        F.col("test_file"), b["id"].alias("test_id"), F.regexp_extract(b["text"], ERROR_LINE, 1).alias("message")))
+    listed = F.transform(F.arrays_zip(heads.alias("file"), rests.alias("rest")), from_summary)
+    found = (exploded(logs, ["run_id", "iteration"], F.when(F.size(heads) > 0, listed).otherwise(from_blocks), "f", "ord")
+             .groupBy("run_id", "iteration", "f.test_file", "f.test_id").agg(F.min_by("f.message", "ord").alias("m")))
+    name = F.regexp_replace("test_id", r"(?s)\[.*\]$", "")
+    return found.select("run_id", "iteration", "test_file", "test_id",
+                        F.regexp_replace(name, r"(?s)^.*(?:::|\.)", "").alias("test_name"),
+                        F.regexp_extract("m", ERROR_TYPE, 1).alias("error_type"), py_strip(F.col("m")).alias("error_message"))
+
+
 def failure_digest(results: DataFrame, limit: int = 500) -> DataFrame:
     """Failure lines joined by LF (cut to ``limit``) and the failed names, per round; no shuffle."""
     lines = F.transform("failures", lambda f: F.concat(F.lit("FAILED: "), f["test_name"], F.lit(" - "),

@@ -55,7 +55,7 @@ def repo_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.code_metrics(parsed_of(spark, data_dir))
+    return facts.code_metrics(parsed_of(spark, data_dir), read_table(spark, data_dir, "source_files"))
 
 
 def lint_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

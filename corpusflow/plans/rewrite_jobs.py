@@ -49,8 +49,8 @@ def flag_many_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
 def applied_fixes(spark: SparkSession, data_dir: str, rules=rewrite.DEFAULT_RULES) -> DataFrame:
     """Parseable '.py' files with a current report, rebuilt from their rule edits."""
     current = current_of(spark, data_dir).select(*K, "issues")
-    parsed = facts.parsed_python(sources_of(spark, data_dir)).filter("parses")
-    return rewrite.apply_edits(parsed.join(current, K), rules)
+    files = facts.python_files(sources_of(spark, data_dir)).select(*K, "content")
+    return rewrite.apply_to_reported(files.join(current, K), rules)
 
 
 def apply_fixes(spark: SparkSession, data_dir: str) -> DataFrame:

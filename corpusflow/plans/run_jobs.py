@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from corpusflow.operators import lint, pairing, rounds, testlogs
 from corpusflow.plans.corpus_jobs import sources_of
@@ -32,6 +33,10 @@ def failed_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return testlogs.failed_tests(results_of(spark, data_dir))
 
 
+def all_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return testlogs.all_test_failures(testlogs.latest_logs(read_table(spark, data_dir, "test_logs")))
+
+
 def failure_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return testlogs.failure_digest(results_of(spark, data_dir))
 
@@ -132,8 +137,6 @@ def repair_round(spark: SparkSession, data_dir: str, max_rounds: int = rounds.MA
     route after it, and whether its code is published.  Passing, non-vacuous
     rounds with accepted code are written as a new corpus version.
     """
-    from pyspark.sql import functions as F
-
     from corpusflow.plans.version_jobs import publish
     from corpusflow.session import checkpoint, work_dir
 
@@ -157,6 +160,8 @@ def repair_round(spark: SparkSession, data_dir: str, max_rounds: int = rounds.MA
     prompts = rounds.build_prompts(runs, before, sources, lint.issue_digest(current_of(spark, data_dir)),
                                    earlier_digests).select("run_id", "iteration", "prompt_chars")
     accepted = rounds.accept_candidates(runs, sources, read_table(spark, data_dir, "responses"))
+    answered = (read_table(spark, data_dir, "responses").filter(F.col("error").isNull())
+                .groupBy("run_id", "iteration").agg(F.max("requested_at").alias("answered_at")))
     summary = (prompts
                .join(accepted.select("run_id", "iteration", "accepted", "code"), ["run_id", "iteration"], "left")
                .join(judged.select("run_id", "iteration", "test_passed", "vacuous", "is_success"),
@@ -167,12 +172,16 @@ def repair_round(spark: SparkSession, data_dir: str, max_rounds: int = rounds.MA
                .withColumn("is_success", F.col("test_passed") | (F.col("iteration") >= max_rounds))
                .withColumn("outcome", F.when(F.col("test_passed"), F.lit("passed"))
                            .when(F.col("iteration") >= max_rounds, F.lit("exhausted")).otherwise(F.lit("pending")))
-               .withColumn("published", F.col("accepted") & F.col("test_passed") & ~F.col("vacuous")))
-    summary = checkpoint(summary)
-    changes = (summary.filter("published").join(runs.select("run_id", "repo", "path"), "run_id")
+               .withColumn("_ready", F.col("accepted") & F.col("test_passed") & ~F.col("vacuous"))
+               .join(runs.select("run_id", "repo", "path"), "run_id")
+               .join(answered, ["run_id", "iteration"], "left"))
+    # Several runs of one file may pass; the latest answer is published.
+    newest = Window.partitionBy("repo", "path", "_ready").orderBy(F.desc("answered_at"), F.desc("run_id"))
+    summary = checkpoint(summary.withColumn("published", F.col("_ready") & (F.row_number().over(newest) == 1)))
+    changes = (summary.filter("published")
                .select(F.xxhash64("run_id", "iteration").alias("change_id"), "repo", "path",
                        F.lit("write").alias("kind"), F.col("code").alias("content"),
-                       F.current_timestamp().alias("changed_at"), F.lit("repair").alias("batch")))
-    publish(spark, sources, changes, new_output_dir(spark, "repaired"), os.path.join(work_dir(spark), "history"))
+                       F.col("answered_at").alias("changed_at"), F.lit("repair").alias("batch")))
+    publish(sources, changes, new_output_dir(spark, "repaired"), os.path.join(work_dir(spark), "history"))
     return summary.select("run_id", "iteration", "prompt_chars", "accepted", F.length("code").alias("code_length"),
                           "test_passed", "vacuous", "is_success", "outcome", "published")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import brute
 from conftest import rows
+from corpusflow.functions import pyfacts
 from corpusflow.operators import facts, lint
 from corpusflow.sources import corpus
 from corpusflow.tables import read_table
@@ -153,7 +154,7 @@ def test_repo_issue_summary_matches_python(spark, folder, request):
 
 def test_code_metrics_structure_case(odd_cases):
     parsed = facts.parsed_python(corpus.ingest_corpus(odd_cases))
-    got = {r["path"]: r for r in rows(facts.code_metrics(parsed))}
+    got = {r["path"]: r for r in rows(facts.code_metrics(parsed, odd_cases))}
     lines = STRUCTURE.split("\n")
     s = got["pkg/structure.py"]
     assert (s["total_lines"], s["function_count"], s["class_count"], s["import_count"]) == (len(lines), 7, 2, 4)
@@ -161,6 +162,14 @@ def test_code_metrics_structure_case(odd_cases):
     assert s["comment_lines"] == 0 and s["max_line_length"] == max(len(x) for x in lines)
     broken = got["pkg/broken.py"]
     assert (broken["total_lines"], broken["function_count"]) == (3, 0)
+    gone = got["pkg/gone.py"]
+    assert {v for k, v in gone.items() if k not in ("repo", "path")} == {0}
+
+
+def test_every_way_to_export_a_name():
+    text = ("import a, b, c, d, e, f\n__all__ = ['a'] + ['b']\n__all__ += ('c',)\n__all__.extend(['d'])\n"
+            "__all__.append('e')\nother.extend(['f'])\n")
+    assert sorted(pyfacts.file_facts(text)["exported"]) == ["a", "b", "c", "d", "e"]
 
 
 def test_scan_keeps_every_file(spark, tmp_path):

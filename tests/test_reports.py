@@ -75,22 +75,63 @@ def test_report_shapes(spark):
     assert issues[("scored.py", 0)]["line"] == 0 and issues[("scored.py", 0)]["severity"] == 8
 
 
+LOG_SCHEMA = ("run_id string, iteration int, test_file string, executed_at timestamp, raw_output string, "
+              "return_code int, execution_time double, error string")
+
+
+def logs_of(spark, outputs: dict):
+    """Test logs made up for these tests: one round per raw output."""
+    at = dt.datetime(2026, 1, 5)
+    return spark.createDataFrame([(name, 1, "dir/test_own.py", at, raw, 1, 0.5, None) for name, raw in outputs.items()],
+                                 LOG_SCHEMA)
+
+
+# Raw output, then passed, failed, skipped, errors as a reader of the log would note them.
+COUNTED = {
+    "all pass": ("===== 7 passed in 0.12s =====", (7, 0, 0, 0)),
+    "mixed": ("===== 2 failed, 3 passed, 1 skipped, 4 warnings in 1.20s =====", (3, 2, 1, 0)),
+    "collection": ("===== 1 error in 0.05s =====", (0, 0, 0, 1)),
+    "last count wins": ("1 passed so far\n===== 5 passed, 1 error in 2.00s =====", (5, 0, 0, 1)),
+    "nothing": ("===== no tests ran in 0.01s =====", (0, 0, 0, 0)),
+    "empty": ("", (0, 0, 0, 0)),
+}
+
+
+def test_counts_of_written_out_logs(spark):
+    results = testlogs.test_results(logs_of(spark, {name: raw for name, (raw, _) in COUNTED.items()}))
+    got = {r["run_id"]: r for r in rows(results)}
+    for name, (_, counts) in COUNTED.items():
+        r, total = got[name], sum(counts)
+        assert (r["passed"], r["failed"], r["skipped"], r["errors"]) == counts, name
+        assert (r["total"], r["vacuous"]) == (total, total == 0)
+        assert r["all_tests_passed"] == (counts[1] + counts[3] == 0)
+        assert r["success_rate"] == pytest.approx(100 * counts[0] / total if total else 0)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_mine_test_logs(spark, folder, request):
+def test_every_round_has_one_result(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
-    results = testlogs.test_results(read_table(spark, data_dir, "test_logs"))
-    got = {(r["run_id"], r["iteration"]): r for r in rows(results)}
-    latest = brute.latest_logs(brute.load(data_dir, "test_logs"))
-    assert set(got) == set(latest)
-    for k, log in latest.items():
-        want = brute.test_stats(log["raw_output"], log["error"])
-        assert {c: got[k][c] for c in want} == pytest.approx(want), k
-    fails = {}
-    for r in rows(testlogs.failed_tests(results), "run_id", "iteration", "ord"):
-        fails.setdefault((r["run_id"], r["iteration"]), []).append(
-            (r["test_file"], r["test_name"], r["error_type"], r["error_message"]))
-    want_fails = {k: brute.failures(v["raw_output"]) for k, v in latest.items()}
-    assert fails == {k: v for k, v in want_fails.items() if v}
+    results = rows(testlogs.test_results(read_table(spark, data_dir, "test_logs")))
+    assert sorted((r["run_id"], r["iteration"]) for r in results) == \
+        sorted(brute.latest_logs(brute.load(data_dir, "test_logs")))
+
+
+def test_failures_of_every_kind_of_id(spark):
+    summary = ("FAILED a/test_x.py::test_plain - ValueError: bad - worse\nFAILED my-dir/test_y.py::TestC::test_in - assert 1\n"
+               "FAILED t.py::test_p[a - b] - KeyError: 'k'\nFAILED t.py::test_silent\nFAILED t.py::test_plain - x\n"
+               "FAILED t.py::test_plain - listed again\n")
+    section = ("===== FAILURES =====\n_____ TestC.test_in[1.5] _____\n\n    def test_in():\nE   assert 1 == 2\nE   more\n"
+               "____ test_other ____\nno error line\n===== 2 failed in 0.1s =====\n____ after ____\nE  no\n")
+    logs = logs_of(spark, {"summary": summary, "section": section, "none": "===== 1 passed in 0.1s =====", "null": None})
+    got = {tuple(r) for r in testlogs.all_test_failures(logs).drop("iteration").collect()}
+    own = "dir/test_own.py"
+    assert got == {
+        ("summary", "a/test_x.py", "test_plain", "test_plain", "ValueError", "ValueError: bad - worse"),
+        ("summary", "my-dir/test_y.py", "TestC::test_in", "test_in", "", "assert 1"),
+        ("summary", "t.py", "test_p[a - b]", "test_p", "KeyError", "KeyError: 'k'"),
+        ("summary", "t.py", "test_silent", "test_silent", "", ""), ("summary", "t.py", "test_plain", "test_plain", "", "x"),
+        ("section", own, "TestC.test_in[1.5]", "test_in", "", "assert 1 == 2"),
+        ("section", own, "test_other", "test_other", "", "")}
 
 
 def test_log_shapes(spark):

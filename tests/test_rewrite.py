@@ -41,9 +41,12 @@ def test_unused_imports_both_removed_and_names_kept(spark):
                                                    (2, "unused-import", "Unused import sys")]),
         ("b.py", "import os, sys as system\nprint(os)\n", [(1, "unused-import", "Unused import system")]),
         ("c.py", "from typing import (\n    List,\n)\n", [(1, "unused-import", "Unused import List")]),
+        ("d.py", "from x import A  # why, B\nfrom y import C, D  # keep\nprint(C)\n",
+         [(1, "unused-import", "Unused import A"), (2, "unused-import", "Unused import D")]),
     ])
     assert out["a.py"]["fixed_code"] == "x = 1\n"
     assert out["b.py"]["fixed_code"] == "import os\nprint(os)\n"
+    assert out["d.py"]["fixed_code"] == "from y import C  # keep\nprint(C)\n"
     assert not out["c.py"]["changed"]
 
 
@@ -107,3 +110,17 @@ def test_bulk_fix_is_idempotent(spark, sf_small):
     again = {(r["repo"], r["path"]): r for r in rows(rewrite_jobs.bulk_fix(parsed))}
     assert all(not r["changed"] for r in again.values())
     assert {k: r["remaining_issues"] for k, r in again.items()} == {k: r["remaining_issues"] for k, r in done.items()}
+
+
+def test_reported_files_rebuild_without_parse_facts(spark):
+    missing = [(1, "missing-function-docstring", "Missing")]
+    files = _files(spark, [("a.py", "def f(a):\n    return a\n", missing), ("same.py", "x = 1\n", []),
+                           ("broken.py", "def f(:\n    pass\n", missing),
+                           # The stub would end up inside the string, which closes it and breaks the file.
+                           ("reverted.py", 'x = """\ndef f():\n  text"""\n', [(2, *missing[0][1:])])])
+    out = {r["path"]: r for r in rows(rewrite.apply_to_reported(files))}
+    assert set(out) == {"a.py", "same.py", "reverted.py"}
+    assert out["a.py"]["changed"] and ast.get_docstring(ast.parse(out["a.py"]["fixed_code"]).body[0])
+    assert not out["same.py"]["changed"] and not out["same.py"]["reverted"]
+    r = out["reverted.py"]
+    assert (r["reverted"], r["changed"], r["fixed_ords"], r["fixed_code"]) == (True, False, [], r["content"])

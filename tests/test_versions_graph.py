@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import time
+import tracemalloc
 
 import numpy as np
 import pytest
 
 import brute
 from conftest import rows
-from corpusflow.functions.linediff import line_diff
+from corpusflow.functions.linediff import common_lines, line_diff
 from corpusflow.operators import dedup, facts, graph, versions
 from corpusflow.sources.corpus import ingest_corpus
 from corpusflow.tables import read_table
@@ -60,6 +62,44 @@ def test_publish_matches_python(spark, folder, request):
     assert errors == {k for k, c in best.items() if c["kind"] == "delete" and k not in before}
 
 
+def test_versions_are_compared_and_backed_up(spark):
+    base = spark.createDataFrame([("r", "same.py", "a"), ("r", "equal.py", "b"), ("r", "blank.py", "c"),
+                                  ("r", "spaces.py", "d"), ("r", "new.py", "e\nf\ng"), ("r", "gone.py", "h")],
+                                 "repo string, path string, content string")
+    at = dt.datetime(2026, 1, 5, 10)
+    data = [(1, "r", "equal.py", "write", "b", at, "x"), (2, "r", "blank.py", "write", " \n", at, "x"),
+            (3, "r", "spaces.py", "write", "d\n", at, "x"), (4, "r", "new.py", "write", "old", at, "x"),
+            (5, "r", "new.py", "write", "e\nG\ng\nh", at, "x"), (6, "r", "gone.py", "delete", None, at, "x"),
+            (7, "r", "added.py", "write", "i", at, "x"), (8, "r", "unknown.py", "delete", None, at, "x")]
+    changes = spark.createDataFrame(data, "change_id bigint, repo string, path string, kind string, content string, "
+                                          "changed_at timestamp, batch string")
+    plan = versions.publish_plan(base, changes)
+    compared = {r["path"]: (r["modified"], r["should_write"]) for r in rows(versions.detect_changes(plan))}
+    assert compared == {"same.py": (False, False), "equal.py": (False, False), "blank.py": (True, False),
+                        "spaces.py": (True, False), "new.py": (True, True)}
+    diff = {r["path"]: (r["added_preview"], r["removed_preview"]) for r in rows(versions.line_diff(plan))}
+    assert diff == {"blank.py": ([" ", ""], ["c"]), "spaces.py": ([""], []), "new.py": (["G", "h"], ["f"])}
+    history = [tuple(r) for r in versions.history_rows(base, changes, "s1").orderBy("path").collect()]
+    assert history == [("r", "blank.py", "s1", "c", "write", 2), ("r", "equal.py", "s1", "b", "write", 1),
+                       ("r", "gone.py", "s1", "h", "delete", 6), ("r", "new.py", "s1", "e\nf\ng", "write", 5),
+                       ("r", "spaces.py", "s1", "d", "write", 3)]
+
+
+def test_line_diff_of_unrelated_long_texts_is_quick_and_small():
+    tracemalloc.start()
+    started = time.process_time()
+    added, removed = line_diff("\n".join(f"a{i}" for i in range(10_000)), "\n".join(f"b{i}" for i in range(10_000)))
+    assert (len(added), len(removed)) == (10_000, 10_000)
+    rng = random.Random(1)
+    texts = [[str(rng.randrange(40)) for _ in range(10_000)] for _ in range(2)]
+    added, removed = line_diff(*map("\n".join, texts))
+    assert len(added) == len(removed)
+    assert time.process_time() - started < 30 and tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+    halved = common_lines([int(x) for x in texts[0][:300]], [int(x) for x in texts[1][:300]], table_bits=100)
+    assert len(halved) == len(common_lines([int(x) for x in texts[0][:300]], [int(x) for x in texts[1][:300]]))
+
+
 def test_change_conflicts(spark):
     t = dt.datetime(2026, 1, 5, 10, 0, 0)
     data = [(1, "r", "a.py", "write", "x", t, "b"), (2, "r", "a.py", "write", "y", t, "b"),
