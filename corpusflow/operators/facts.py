@@ -9,6 +9,8 @@ every downstream projection of the same DataFrame.
 
 from __future__ import annotations
 
+import sys
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -144,6 +146,27 @@ def approx_distinct_modules(parsed: DataFrame, rsd: float = 0.02) -> DataFrame:
                  F.approx_count_distinct("module", rsd).alias("modules")))
 
 
+def dependency_inventory(parsed: DataFrame, files: DataFrame,
+                         standard: frozenset[str] = sys.stdlib_module_names) -> DataFrame:
+    """Packages each repository imports: standard, internal (a file or folder of its own) or external.
+
+    ``standard`` defaults to the standard library of the Python that runs this.
+    """
+    imported = (parsed.filter("parses").select("repo", "path", "kind", F.explode("imports").alias("i"))
+                .filter((F.col("i.level") == 0) & (F.col("i.module") != ""))
+                .select("repo", F.substring_index("i.module", ".", 1).alias("package"), "path", "kind").distinct())
+    packages = imported.groupBy("repo", "package").agg(F.count(F.lit(1)).alias("files"),
+                                                       F.bool_and(F.col("kind") == "test").alias("tests_only"))
+    # Every folder above a '.py' file, and the file's own name without its ending.
+    own = (files.filter(F.col("extension") == ".py")
+           .select("repo", F.explode(F.split(F.regexp_replace("path", r"\.py$", ""), "/")).alias("package")).distinct()
+           .withColumn("_own", F.lit(True)))
+    origin = (F.when(F.col("package").isin(*sorted(standard)), "standard").when(F.col("_own"), "internal")
+              .otherwise("external"))
+    return (packages.join(own, ["repo", "package"], "left")
+            .select("repo", "package", origin.alias("origin"), "files", "tests_only"))
+
+
 def syntax_errors(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """One row per unreadable or unparseable '.py' file."""
     unreadable = (files.filter((F.col("extension") == ".py") & F.col("bytes").isNull())

@@ -36,6 +36,40 @@ def internal_import_edges(imports: DataFrame, sources: DataFrame) -> DataFrame:
             .select("repo", "from_path", "to_path").distinct())
 
 
+def relative_import_edges(imports: DataFrame, sources: DataFrame) -> DataFrame:
+    """From-imports with leading dots, read as absolute ones from the importer's folder."""
+    folders = F.slice(F.split("path", "/"), F.lit(1),
+                      F.greatest(F.lit(0), F.size(F.split("path", "/")) - F.col("level")))
+    relative = imports.filter((F.col("level") > 0) & (F.size(F.split("path", "/")) >= F.col("level")))
+    base = F.filter(F.concat(folders, F.array("module")), lambda part: part != "")
+    absolute = relative.withColumn("module", F.array_join(base, ".")).withColumn("level", F.lit(0))
+    # At the top of a repository there is no module to name first.
+    top = absolute.filter(F.col("module") == "").select("*", F.explode("names").alias("_name"))
+    top = top.withColumn("module", F.col("_name")).withColumn("names", F.array().cast("array<string>")).drop("_name")
+    return internal_import_edges(absolute.filter(F.col("module") != "").unionByName(top), sources)
+
+
+def affected_tests(sources: DataFrame, edges: DataFrame, changes: DataFrame) -> DataFrame:
+    """Test files that are changed or reach a changed file: how many of them, and how far the nearest is.
+
+    The search starts from the changed files and follows ``edges`` backwards, a
+    round per step, so its work grows with what the changes touch.
+    """
+    nodes = sources.filter(F.col("extension") == ".py").select("repo", "path", "kind")
+    back = edges.select("repo", F.col("to_path").alias("path"), F.col("from_path").alias("next"))
+    frontier = checkpoint(nodes.join(changes.select("repo", "path").distinct(), ["repo", "path"], "left_semi")
+                          .select("repo", F.col("path").alias("changed"), "path", F.lit(0).alias("distance")))
+    reached, distance = frontier, 0
+    while not frontier.isEmpty():
+        distance += 1
+        frontier = checkpoint(frontier.join(back, ["repo", "path"]).select("repo", "changed", F.col("next").alias("path"))
+                              .distinct().join(reached, ["repo", "changed", "path"], "left_anti")
+                              .withColumn("distance", F.lit(distance)))
+        reached = reached.unionByName(frontier)
+    return (reached.join(nodes.filter(F.col("kind") == "test"), ["repo", "path"]).groupBy("repo", "path")
+            .agg(F.count(F.lit(1)).alias("changed_files"), F.min("distance").alias("distance")))
+
+
 def import_closure(edges: DataFrame) -> DataFrame:
     """Every file reachable from each file, with the fewest edges needed (breadth-first)."""
     step = edges.select("repo", F.col("from_path").alias("node"), F.col("to_path").alias("next"))

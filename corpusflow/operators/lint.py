@@ -37,17 +37,21 @@ def severity_of(type_col: Column) -> Column:
 
 # --------------------------------------------------------------------------- reports
 
-def report_messages(raw: Column) -> Column:
-    """The message array that starts the output, with the documented defaults.
+def message_array(raw: Column) -> Column:
+    """The message array that starts the output as the linter wrote it; null without a complete one.
 
     The array is the first line that begins with '['; banners before it and
-    text after it are ignored, and output without a complete array gives none.
+    text after it are ignored.
     """
     start = F.call_function("regexp_instr", raw, F.lit(r"(?md)^[ \t]*\["))
     body = F.when(start > 0, F.call_function("substr", raw, start))
-    parsed = F.from_json(body, LINT_MESSAGE)
+    return F.from_json(body, LINT_MESSAGE)
+
+
+def report_messages(raw: Column) -> Column:
+    """The messages of a report with the documented defaults; none without a complete array."""
     return F.transform(
-        F.coalesce(parsed, F.array().cast(LINT_MESSAGE)),
+        F.coalesce(message_array(raw), F.array().cast(LINT_MESSAGE)),
         lambda m: F.struct(
             F.coalesce(m["type"], F.lit("unknown")).alias("type"),
             F.coalesce(m["line"], F.lit(0)).alias("line"),
@@ -59,6 +63,31 @@ def report_messages(raw: Column) -> Column:
         ))
 
 
+def issue_lifecycle(lint_reports: DataFrame) -> DataFrame:
+    """Each issue through the successive reports of its file.
+
+    Lines move, so an issue is its file, symbol, object and message.  Failed
+    and incomplete reports say nothing and are left out; an empty one is clean.
+    """
+    file = ["repo", "path"]
+    issue = [*file, "symbol", "obj", "message"]
+    usable = (lint_reports.filter(F.col("error").isNull()).select(*file, "linted_at", "raw_output")
+              .withColumn("found", message_array(F.col("raw_output"))).filter(F.col("found").isNotNull())
+              .dropDuplicates([*file, "linted_at", "raw_output"]))
+    known = F.array_distinct(F.transform("found", lambda m: F.struct(*[
+        F.coalesce(m[name], F.lit("")).alias(name) for name in issue[2:]])))
+    reports = (usable.withColumn("number", F.row_number().over(
+        Window.partitionBy(*file).orderBy("linted_at", "raw_output")))
+        .withColumn("reports_of_file", F.count(F.lit(1)).over(Window.partitionBy(*file)))
+        .select(*file, "linted_at", "number", "reports_of_file", known.alias("known")))
+    seen = exploded(reports, [*file, "linted_at", "number", "reports_of_file"], "known", "m").select("*", "m.*").drop("m")
+    gap = F.col("number") - F.lag("number").over(Window.partitionBy(*issue).orderBy("number"))
+    return (seen.withColumn("gap", gap).groupBy(*issue)
+            .agg(F.min("linted_at").alias("first_seen"), F.max("linted_at").alias("last_seen"),
+                 F.count(F.lit(1)).alias("reports"), F.count_if(F.col("gap") > 1).alias("reopened"),
+                 (F.max("number") == F.max("reports_of_file")).alias("is_open")))
+
+
 def with_report_facts(reports: DataFrame) -> DataFrame:
     """Per report: success, messages, score and the type counts."""
     score_text = F.regexp_extract(F.coalesce("raw_output", F.lit("")), r"rated at ([\d\.-]+)/10", 1)

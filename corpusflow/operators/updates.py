@@ -52,6 +52,21 @@ def fix_regressions(updates: DataFrame) -> DataFrame:
             .withColumn("increase", F.col("last_issues") - F.col("first_issues")))
 
 
+def reconcile_verdicts(updates: DataFrame, results: DataFrame) -> DataFrame:
+    """The recorded verdict of every round beside what its test log shows."""
+    judged = distinct_updates(updates).select("run_id", "seq", "iteration", F.col("verdict.test_passed").alias("passed"))
+    recorded = (running_last_within(judged, ["run_id"], "seq", ["iteration"])
+                .filter(F.col("passed").isNotNull() & F.col("iteration").isNotNull())
+                .groupBy("run_id", "iteration").agg(F.max_by("passed", "seq").alias("recorded")))
+    logged = results.select("run_id", "iteration", F.col("all_tests_passed").alias("shown"), "vacuous")
+    finding = (F.when(F.col("shown").isNull(), "no_log").when(F.col("recorded").isNull(), "no_verdict")
+               .when(F.col("recorded") & ~F.col("shown"), "false_pass")
+               .when(~F.col("recorded") & F.col("shown"), "false_fail")
+               .when(F.col("recorded") & F.col("vacuous"), "empty_pass").otherwise("agreed"))
+    return (recorded.join(logged, ["run_id", "iteration"], "full")
+            .select("run_id", "iteration", "recorded", "shown", finding.alias("finding")))
+
+
 def final_run_state(updates: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Latest state and outcome per run: the batch form of the live feed."""
     u = distinct_updates(updates).withColumn("_context", F.when(F.col("step") == "audit", F.col("iteration")))

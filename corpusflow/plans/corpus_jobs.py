@@ -54,6 +54,10 @@ def repo_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return lint.repo_issue_summary(parsed_of(spark, data_dir))
 
 
+def dependency_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.dependency_inventory(parsed_of(spark, data_dir), read_table(spark, data_dir, "source_files"))
+
+
 def code_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.code_metrics(parsed_of(spark, data_dir), read_table(spark, data_dir, "source_files"))
 

@@ -16,6 +16,10 @@ def current_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return lint.current_reports(read_table(spark, data_dir, "lint_reports"))
 
 
+def issue_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lint.issue_lifecycle(read_table(spark, data_dir, "lint_reports"))
+
+
 def write_lint_tables(current: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the issues fact table and the per-file analyses."""
     paths = {"issues": os.path.join(out_dir, "issues"), "analyses": os.path.join(out_dir, "analyses")}

@@ -27,6 +27,10 @@ def log_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlogs.log_file_summary(parsed, entries)
 
 
+def repair_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runlogs.repair_sessions(_events(spark, data_dir)[1])
+
+
 def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlogs.daily_event_counts(_events(spark, data_dir)[2])
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpusflow.operators import lint, pairing, rounds, testlogs
+from corpusflow.operators import lint, pairing, rounds, testlogs, updates
 from corpusflow.plans.corpus_jobs import sources_of
 from corpusflow.plans.lint_jobs import current_of
 from corpusflow.session import new_output_dir
@@ -33,6 +33,10 @@ def failed_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return testlogs.failed_tests(results_of(spark, data_dir))
 
 
+def reconcile_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates.reconcile_verdicts(read_table(spark, data_dir, "run_updates"), results_of(spark, data_dir))
+
+
 def all_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return testlogs.all_test_failures(testlogs.latest_logs(read_table(spark, data_dir, "test_logs")))
 

@@ -71,6 +71,30 @@ def log_file_summary(parsed: DataFrame, entries: DataFrame) -> DataFrame:
                     "first_ts", "last_ts"))
 
 
+def repair_sessions(entries: DataFrame) -> DataFrame:
+    """Sessions of the run logs, each from a file's first entry or a start-up to the next start-up.
+
+    Log files may be copied: sessions that begin with the same entry are one, and
+    an entry counts once in it.
+    """
+    in_file = Window.partitionBy("path").orderBy("idx")
+    of_system = F.coalesce(F.col("agent") == "System", F.lit(False))
+    started = (of_system & F.coalesce(F.col("details")["input_prompt"] == "startup", F.lit(False))
+               & F.coalesce(F.col("details")["output_response"] == "initialized", F.lit(False)))
+    known = entries.filter(F.col("id").isNotNull()).select(
+        "path", "idx", "id", "timestamp", "status", of_system.alias("of_system"), started.alias("started"))
+    begins = F.col("started") | (F.row_number().over(in_file) == 1)
+    numbered = (known.withColumn("_begin", F.when(begins, F.col("id")))
+                .withColumn("session_id", F.last("_begin", ignorenulls=True).over(in_file)))
+    once = numbered.groupBy("session_id", "id").agg(
+        F.min_by(F.struct("timestamp", "status", "of_system"), F.struct("path", "idx")).alias("e"))
+    failed = F.coalesce(F.col("e.status") == "FAILURE", F.lit(False))
+    return once.groupBy("session_id").agg(
+        F.min("e.timestamp").alias("started"), F.max("e.timestamp").alias("ended"),
+        F.count_if(~F.col("e.of_system")).alias("steps"), F.count_if(~F.col("e.of_system") & failed).alias("failed_steps"),
+        F.count_if(F.col("e.of_system") & failed).alias("crashes"))
+
+
 def daily_event_counts(events: DataFrame) -> DataFrame:
     return (events.filter("valid").groupBy(F.to_date("timestamp").alias("day"), "agent", "action", "status")
             .agg(F.count(F.lit(1)).alias("n")))
