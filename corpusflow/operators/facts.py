@@ -18,21 +18,12 @@ from pyspark.sql import types as T
 
 from corpusflow.functions import pyfacts, ship_task_modules
 from corpusflow.functions.arrays import exploded
-from corpusflow.session import PARSE_PARTITIONS
-
-
-def spread_for_parse(df: DataFrame) -> DataFrame:
-    """Deal the files into as many tasks as ``spark.corpusflow.parse.partitions`` says; without it they stay as read.
-
-    For single-machine sessions, whose tables are often one row group and so one task.
-    """
-    n = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
-    return df.repartition(int(n), *[c for c in ("repo", "path") if c in df.columns]) if n else df
+from corpusflow.tables import dealt
 
 
 def parse_sources(sources: DataFrame, text_col: str = "content") -> DataFrame:
     """Add the parse facts of ``text_col`` to every row (one parse per row)."""
-    sources = spread_for_parse(sources)
+    sources = dealt(sources, *[c for c in ("repo", "path") if c in sources.columns])
     ship_task_modules()
     facts_batch = pyfacts.facts_batch
     fact_schema = T._parse_datatype_string(pyfacts.FACT_DDL)
@@ -56,7 +47,7 @@ def reparse_flagged(parsed: DataFrame, text_col: str, flag_col: str) -> DataFram
     The fact columns of ``parsed`` (as added by ``parse_sources``) are replaced
     in place, so the output has the input's schema.
     """
-    parsed = spread_for_parse(parsed)
+    parsed = dealt(parsed, *[c for c in ("repo", "path") if c in parsed.columns])
     ship_task_modules()
     facts_batch = pyfacts.facts_batch
     names = parsed.columns

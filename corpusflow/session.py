@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-PARSE_PARTITIONS = "spark.corpusflow.parse.partitions"  # tasks for parsing source files; unset: one per scan split
+PARSE_PARTITIONS = "spark.corpusflow.parse.partitions"  # tasks for costly work on rows as read; unset: one per split
 
 LOCAL_CONF = {
     "spark.sql.shuffle.partitions": "8",

@@ -7,6 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusflow.schemas import INPUTS
+from corpusflow.session import PARSE_PARTITIONS
+
+
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt by key into as many tasks as ``spark.corpusflow.parse.partitions`` says; as read without it.
+
+    For single-machine sessions, whose tables are often one row group and so
+    one task, before work that is costly per row.
+    """
+    n = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(n), *keys) if n else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
