@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.llm import language, licenses, mixing, neighbours, packing, quality, secrets, sharding, simhash
 from corpusflow.llm.vocabulary import read_vocabulary, token_count
+from corpusflow.tables import dealt
 
 SOURCE_WEIGHTS = mixing.repeating_weights(3, 1, 2)
 GOOD = 0.3  # documents with at least this quality score are kept
@@ -18,16 +19,20 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dealt(table(spark, data_dir, "documents"), "doc_id")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near copies: documents linked by fingerprints at two bits or fewer."""
-    groups = simhash.near_duplicate_groups(table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(documents(spark, data_dir))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
 
 
 def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets per document: counts of the fixed forms, and every span as kind:start:end."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = documents(spark, data_dir).select("doc_id", "text")
     found = docs.select("doc_id", secrets.secret_spans(F.col("text"), read_vocabulary()).alias("found"))
 
     def count(kind: str):
@@ -43,7 +48,7 @@ def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_with_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences named or quoted in each document, with the places of the naming phrases."""
-    docs = table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     phrase = F.when(F.col("is_phrase"), F.col("start"))
     found = (licenses.license_spans(docs).groupBy("doc_id")
              .agg(F.count(phrase).alias("n_base"), F.min(phrase).cast("bigint").alias("first_word"),
@@ -61,19 +66,19 @@ def documents_with_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, at source weights 3, 1, 2, repeating."""
-    return mixing.taken_words(table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    return mixing.taken_words(documents(spark, data_dir), SOURCE_WEIGHTS)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training batches of documents of like length, measured in tokens."""
-    docs = table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     lengths = docs.select("doc_id", token_count(F.col("text"), read_vocabulary()).alias("tokens"))
     return packing.packed(lengths)
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output shard of each document, none above four megabytes of text."""
-    return sharding.assign_shards(table(spark, data_dir, "documents"), max_bytes=4 << 20)
+    return sharding.assign_shards(documents(spark, data_dir), max_bytes=4 << 20)
 
 
 def _remainder(divisor: int):
@@ -83,7 +88,7 @@ def _remainder(divisor: int):
 
 def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the labels is kept back to measure the classifier."""
-    docs = table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     held_out = _remainder(5) == 0
     model = quality.train(docs, table(spark, data_dir, "labels").filter(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
@@ -97,7 +102,7 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; a third of them is kept back to measure the model."""
-    docs = table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     held_out = _remainder(3) == 1
     model = language.train(docs.filter(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.language(F.col("text"), model).alias("found"))
