@@ -30,11 +30,11 @@ def range_slices(df: DataFrame, order: list[Column], name: str = "_slice",
 def running_sum_within(df: DataFrame, group: list[str], order: list[Column], value: Column, name: str,
                        partitions: int | None = None) -> DataFrame:
     """Add ``name`` = sum of ``value`` over the rows of ``group`` up to and including this one by ``order``."""
-    ranged = range_slices(df.withColumn("_value", value), [*[F.col(g) for g in group], *order], partitions=partitions)
+    ranged = range_slices(df.withColumn("_summed", value), [*[F.col(g) for g in group], *order], partitions=partitions)
     upto = (Window.partitionBy("_slice", *group).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn("_local", F.sum("_value").over(upto))
-    sums = ranged.groupBy("_slice", *group).agg(F.sum("_value").alias("_sum"))
+    local = ranged.withColumn("_local", F.sum("_summed").over(upto))
+    sums = ranged.groupBy("_slice", *group).agg(F.sum("_summed").alias("_sum"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (sums.withColumn("_offset", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
                .select(F.col("_slice").alias("_o_slice"), *[F.col(g).alias(f"_o_{g}") for g in group], "_offset"))
