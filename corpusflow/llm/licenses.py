@@ -15,10 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from corpusflow.functions.arrays import exploded
+
 K = 3
 MAX_GRAMS = 63  # template positions are kept as the bits of a long
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 @dataclass(frozen=True)
@@ -66,8 +67,12 @@ def lowered(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(lowered(text), NOT_WORD), "")
+
+
 def word_count(text: Column) -> Column:
-    return F.regexp_count(lowered(text), F.lit(WORD)).cast("bigint")
+    return F.size(words_of(text)).cast("bigint")
 
 
 def template_grams(spark: SparkSession, templates: list[Template], k: int = K) -> DataFrame:
@@ -95,11 +100,11 @@ def license_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
     count as one document.  Other columns are not read.
     """
     wanted = template_grams(docs.sparkSession, templates if templates is not None else PHRASES + NOTICES, k)
-    words = F.filter(F.split(lowered(F.col(text)), NOT_WORD), lambda w: w != "")
-    grams = F.transform(F.sequence(F.lit(0), F.size("_words") - k),
-                        lambda at: F.concat_ws(" ", *[F.get("_words", at + i) for i in range(k)]))
-    rolling = (docs.select(key, words.alias("_words")).filter(F.size("_words") >= k)
-               .select(key, F.posexplode(grams).alias("at", "gram")).withColumn("hash", F.xxhash64("gram")))
+    grams = F.when(F.size("_words") >= k, F.transform(F.sequence(F.lit(0), F.size("_words") - k),
+                        lambda at: F.concat_ws(" ", *[F.get("_words", at + i) for i in range(k)])))
+    # A filter on the number of words would split every text a second time.
+    rolling = (exploded(docs.select(key, words_of(F.col(text)).alias("_words")), [key], grams, "gram", "at")
+               .withColumn("hash", F.xxhash64("gram")))
     # The templates are a fixed list of at most a few thousand k-grams, whatever the corpus holds.
     hits = rolling.join(F.broadcast(wanted), "hash").filter(F.col("gram") == F.col("template_gram"))
     what = ["template", "label", "is_phrase", "share", "grams"]
