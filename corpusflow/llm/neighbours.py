@@ -7,8 +7,8 @@ another, since a neighbour of a neighbour is likely a neighbour, until few
 links change.  A query then walks the graph, always on from the best vectors
 found, until none of them leads to a better one.
 
-Nearness is the inner product.  Vectors of unequal length get one more
-component that makes them equally long; it leaves inner products with queries
+Nearness is the inner product.  Vectors of unequal length are linked as if one
+more component made them equally long; it leaves inner products with queries
 as they are and turns "largest inner product" into "smallest angle".
 Equal vectors are one node of the graph, however many there are.
 """
@@ -57,10 +57,17 @@ def best(nodes: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.
     return nodes[kept], scores[kept]
 
 
-def _compared(nodes: np.ndarray, vectors: np.ndarray, least: np.ndarray, k: int) -> pa.Table:
-    """Compare all vectors of one bounded block; each keeps its ``k`` best above its ``least`` score."""
-    products = vectors @ vectors.T
+def _compared(nodes: np.ndarray, vectors: np.ndarray, least: np.ndarray, k: int, longest: float) -> pa.Table:
+    """Compare all vectors of one bounded block; each keeps its ``k`` best above its ``least`` score.
+
+    Odd nodes stand for queries: they get neighbours but are nobody's neighbour.
+    """
+    asks = nodes % 2 == 1
+    missing = np.where(asks, 0.0, np.sqrt(np.maximum(0.0, longest ** 2 - (vectors ** 2).sum(axis=1))))
+    level = np.column_stack([vectors, missing.astype(vectors.dtype)])
+    products = level @ level.T
     np.fill_diagonal(products, -np.inf)
+    products[:, asks] = -np.inf
     products[products <= least[:, None]] = -np.inf
     found, scores, owners = [], [], []
     top = np.argpartition(-products, min(k, len(nodes)) - 1, axis=1)[:, :k]
@@ -92,39 +99,47 @@ def _merged(lists: DataFrame, k: int) -> DataFrame:
             .select("node", merge("n", "s").alias("m")).select("node", "m.neighbours", "m.scores"))
 
 
-def graph_nodes(vectors: DataFrame) -> DataFrame:
-    """The nodes of the graph: ``node, unit, asks``, from rows of ``id, vector, asks``.
+def graph_nodes(vectors: DataFrame) -> tuple[DataFrame, float]:
+    """The nodes of the graph, ``node, unit, asks``, from rows of ``id, vector, asks``; and the largest length.
 
-    Equal vectors are node 2 * (their smallest id), stored at equal lengths and
-    half precision.  A query shorter than the longest vector is also a node of
-    its own (that number plus 1) at full length, where its links lead to the
-    largest inner products.  ``asks`` marks the node that stands for a query.
+    Equal vectors are node 2 * (their smallest id), stored at half precision
+    and scaled by a power of two to lengths of at most 1.  A query shorter than
+    the longest vector is also a node of its own (that number plus 1), whose
+    links lead to the largest inner products; no link leads to it.  ``asks``
+    marks the node that stands for a query.
     """
     ship_code()
     distinct = vectors.groupBy("vector").agg(F.min("id").alias("id"), F.bool_or("asks").alias("asks"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
-    longest = distinct.agg(F.max(norm)).first()[0] or 1.0
+    longest, power = np.frexp(distinct.agg(F.max(norm)).first()[0] or 0.5)
 
     def unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, asks = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
-            x = np.array(batch.column(1).to_pylist(), np.float64).reshape(batch.num_rows, -1) / longest
-            length = np.sqrt((x ** 2).sum(axis=1))
-            apart = asks & (length < 0.99999)
-            level = np.column_stack([x, np.sqrt(np.maximum(0.0, 1.0 - length ** 2))])
-            full = np.column_stack([x[apart] / length[apart, None], np.zeros(apart.sum())])
+            x = np.ldexp(np.array(batch.column(1).to_pylist(), np.float64).reshape(batch.num_rows, -1), -power)
+            apart = asks & (np.sqrt((x ** 2).sum(axis=1)) < 0.99999 * longest)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([2 * ids, 2 * ids[apart] + 1])),
-                 pa.array(_packed(level) + _packed(full), pa.binary()),
+                 pa.array(_packed(x) + _packed(x[apart]), pa.binary()),
                  pa.array(np.concatenate([asks & ~apart, asks[apart]]))], names=["node", "unit", "asks"])
 
-    return checkpoint(distinct.select("id", "vector", "asks").mapInArrow(unit, "node bigint, unit binary, asks boolean"))
+    nodes = distinct.select("id", "vector", "asks").mapInArrow(unit, "node bigint, unit binary, asks boolean")
+    return checkpoint(nodes), float(longest)
+
 
+def _projected_start(nodes: DataFrame, longest: float, count: int, k: int, projections: int, block: int,
+                     seed: int) -> DataFrame:
+    """First neighbour lists: compare vectors that lie on the same side of a few random planes.
 
-def _projected_start(nodes: DataFrame, count: int, k: int, projections: int, block: int, seed: int) -> DataFrame:
-    """First neighbour lists: compare vectors that lie on the same side of a few random planes."""
+    Once more they are dealt at random, so a vector that is alone on its side has neighbours too.
+    """
     planes = max(0, int(np.ceil(np.log2(max(1, count) / block))))
 
+    def dealt(batch: pa.RecordBatch, number: int, code: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(code), number), pa.int32()), pa.array(code, pa.int64()), *batch.columns],
+            names=["projection", "side", "node", "unit"])
+
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = _matrix(batch.column(1))
@@ -132,9 +147,8 @@ def _projected_start(nodes: DataFrame, count: int, k: int, projections: int, blo
             for number in range(projections):
                 side = np.linalg.qr(normals[number])[0] if 0 < planes <= x.shape[1] else normals[number]
                 code = ((x @ side) > 0) @ (1 << np.arange(planes)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(x), number), pa.int32()), pa.array(code, pa.int64()), *batch.columns],
-                    names=["projection", "side", "node", "unit"])
+                yield dealt(batch, number, code)
+            yield dealt(batch, projections, np.zeros(len(x), np.int64))
 
     coded = nodes.mapInArrow(sides, "projection int, side bigint, node bigint, unit binary")
     # A crowded side is divided by hash into parts of about one block; no task gets more than that.
@@ -144,13 +158,13 @@ def _projected_start(nodes: DataFrame, count: int, k: int, projections: int, blo
 
     def compare(group: pa.Table) -> pa.Table:
         ids = group["node"].to_numpy()
-        return _compared(ids, _matrix(group["unit"]), np.full(len(ids), -2.0, np.float32), k)
+        return _compared(ids, _matrix(group["unit"]), np.full(len(ids), -2.0, np.float32), k, longest)
 
     lists = parts.groupBy("projection", "side", "part").applyInArrow(compare, f"node bigint, {LINKS}")
     return _merged(lists, k)
 
 
-def _joined_neighbours(graph: DataFrame, nodes: DataFrame, k: int, block: int) -> DataFrame:
+def _joined_neighbours(graph: DataFrame, nodes: DataFrame, longest: float, k: int, block: int) -> DataFrame:
     """Neighbours of neighbours: compare all that are linked to the same node, by either end."""
     to = graph.select("node", F.explode("neighbours").alias("member"))
     # A node that very many lists name meets them in several parts; its own list goes to each part.
@@ -166,14 +180,14 @@ def _joined_neighbours(graph: DataFrame, nodes: DataFrame, k: int, block: int) -
     def compare(group: pa.Table) -> pa.Table:
         ids, first = np.unique(group["member"].to_numpy(), return_index=True)
         group = group.take(pa.array(first))
-        return _compared(ids, _matrix(group["unit"]), group["least"].to_numpy(), k)
+        return _compared(ids, _matrix(group["unit"]), group["least"].to_numpy(), k, longest)
 
     lists = (around.unionByName(back).join(known, "member").groupBy("node", "part")
              .applyInArrow(compare, f"node bigint, {LINKS}"))
     return _merged(lists.unionByName(graph), k)
 
 
-def neighbour_graph(nodes: DataFrame, k: int = 20, projections: int = 16, block: int = 2048,
+def neighbour_graph(nodes: DataFrame, longest: float, k: int = 20, projections: int = 16, block: int = 2048,
                     settled: float = 0.05, seed: int = 11) -> DataFrame:
     """``node, neighbours, scores``: about the ``k`` nearest of every node, improved until few links change.
 
@@ -181,9 +195,9 @@ def neighbour_graph(nodes: DataFrame, k: int = 20, projections: int = 16, block:
     """
     ship_code()
     count = nodes.count()
-    graph = checkpoint(_projected_start(nodes, count, k, projections, block, seed))
+    graph = checkpoint(_projected_start(nodes, longest, count, k, projections, block, seed))
     while count > block:
-        better = checkpoint(_joined_neighbours(graph, nodes, k, 2 * k))
+        better = checkpoint(_joined_neighbours(graph, nodes, longest, k, 2 * k))
         new = F.size(F.array_except(F.col("b.neighbours"), F.col("g.neighbours")))
         changed = (better.alias("b").join(graph.alias("g"), "node").agg(F.sum(new)).first()[0] or 0)
         graph = better
@@ -195,9 +209,10 @@ def neighbour_graph(nodes: DataFrame, k: int = 20, projections: int = 16, block:
 def greedy_search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int) -> DataFrame:
     """The best ``beam`` nodes found for each query: ``query, found array<bigint>``.
 
-    ``queries`` has ``query``, ``start`` (a node to walk from) and ``unit`` (in
-    the form of ``nodes``).  Each round moves on from every node of the beam
-    that has not been left yet, until all have.
+    ``queries`` has ``query`` (its node as a stored vector), ``start`` (the node
+    with its own links) and ``unit`` (in the form of ``nodes``).  The walk sets
+    out from the first and from the neighbours of the second.  Each round moves
+    on from every node of the beam that has not been left yet, until all have.
     """
     ship_code()
 
@@ -220,7 +235,8 @@ def greedy_search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam:
 
     nothing = F.array().cast("array<bigint>")
     beams = queries.select("query", "unit", nothing.alias("found"), F.array().cast("array<float>").alias("scores"))
-    reached = queries.select("query", F.col("start").alias("node"))
+    linked = queries.join(graph, F.col("start") == F.col("node")).select("query", F.explode("neighbours").alias("node"))
+    reached = queries.select("query", F.col("query").alias("node")).unionByName(linked)
     while True:
         near = (reached.join(nodes, "node").groupBy("query")
                 .agg(F.collect_list(F.struct("node", "unit")).alias("reached")))
@@ -249,9 +265,9 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
     """
     rows = vectors.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = rows.filter(usable(F.col("vector")))
-    nodes = graph_nodes(rows)
+    nodes, longest = graph_nodes(rows)
     units = nodes.select("node", "unit")
-    graph = neighbour_graph(units, **graph_options)
+    graph = neighbour_graph(units, longest, **graph_options)
     of = rows.groupBy("vector").agg((2 * F.min("id")).alias("node"))
     placed = checkpoint(rows.join(of, "vector"))
     # Equal queries are searched once.
