@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from corpusflow.llm.tasks import ship_code
 from corpusflow.session import checkpoint
 
-LINKS = "neighbours array<bigint>, scores array<float>"
+LINKS = "neighbours array<bigint>, scores array<double>"
+ROWS = 512  # rows of a block compared at a time, which bounds the memory
 
 
 def usable(vector: Column) -> Column:
@@ -35,13 +36,13 @@ def usable(vector: Column) -> Column:
 
 
 def _matrix(packed: pa.Array | pa.ChunkedArray | list) -> np.ndarray:
-    """Half-precision vectors stored as binary, as one float matrix."""
+    """Single-precision vectors stored as binary, as one matrix in double precision, which tells near copies apart."""
     rows = packed if isinstance(packed, list) else packed.to_pylist()
-    return np.frombuffer(b"".join(rows), np.float16).reshape(len(rows), -1).astype(np.float32)
+    return np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), -1).astype(np.float64)
 
 
 def _packed(vectors: np.ndarray) -> list[bytes]:
-    return [row.tobytes() for row in vectors.astype(np.float16)]
+    return [row.tobytes() for row in vectors.astype(np.float32)]
 
 
 def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
@@ -64,21 +65,22 @@ def _compared(nodes: np.ndarray, vectors: np.ndarray, least: np.ndarray, k: int,
     """
     asks = nodes % 2 == 1
     missing = np.where(asks, 0.0, np.sqrt(np.maximum(0.0, longest ** 2 - (vectors ** 2).sum(axis=1))))
-    level = np.column_stack([vectors, missing.astype(vectors.dtype)])
-    products = level @ level.T
-    np.fill_diagonal(products, -np.inf)
-    products[:, asks] = -np.inf
-    products[products <= least[:, None]] = -np.inf
+    level = np.column_stack([vectors, missing])
     found, scores, owners = [], [], []
-    top = np.argpartition(-products, min(k, len(nodes)) - 1, axis=1)[:, :k]
-    for i, near in enumerate(top):
-        near = near[products[i, near] > -np.inf]
-        if len(near):
-            owners.append(nodes[i])
-            found.append(nodes[near])
-            scores.append(products[i, near])
+    for at in range(0, len(nodes), ROWS):
+        products = level[at:at + ROWS] @ level.T
+        products[np.arange(len(products)), np.arange(at, at + len(products))] = -np.inf
+        products[:, asks] = -np.inf
+        products[products <= least[at:at + ROWS, None]] = -np.inf
+        top = np.argpartition(-products, min(k, len(nodes)) - 1, axis=1)[:, :k]
+        for i, near in enumerate(top):
+            near = near[products[i, near] > -np.inf]
+            if len(near):
+                owners.append(nodes[at + i])
+                found.append(nodes[near])
+                scores.append(products[i, near])
     return pa.table({"node": pa.array(owners, pa.int64()), "neighbours": _lists(found, pa.int64()),
-                     "scores": _lists(scores, pa.float32())})
+                     "scores": _lists(scores, pa.float64())})
 
 
 def _merged(lists: DataFrame, k: int) -> DataFrame:
@@ -92,7 +94,7 @@ def _merged(lists: DataFrame, k: int) -> DataFrame:
             found.append(best(neighbours[i].values.flatten().to_numpy(zero_copy_only=False),
                               scores[i].values.flatten().to_numpy(zero_copy_only=False), k))
         return pa.StructArray.from_arrays([_lists([f[0] for f in found], pa.int64()),
-                                           _lists([f[1] for f in found], pa.float32())],
+                                           _lists([f[1] for f in found], pa.float64())],
                                           names=["neighbours", "scores"])
 
     return (lists.groupBy("node").agg(F.collect_list("neighbours").alias("n"), F.collect_list("scores").alias("s"))
@@ -102,8 +104,8 @@ def _merged(lists: DataFrame, k: int) -> DataFrame:
 def graph_nodes(vectors: DataFrame) -> tuple[DataFrame, float]:
     """The nodes of the graph, ``node, unit, asks``, from rows of ``id, vector, asks``; and the largest length.
 
-    Equal vectors are node 2 * (their smallest id), stored at half precision
-    and scaled by a power of two to lengths of at most 1.  A query shorter than
+    Equal vectors are node 2 * (their smallest id), stored at single
+    precision and scaled by a power of two to lengths of at most 1.  A query shorter than
     the longest vector is also a node of its own (that number plus 1), whose
     links lead to the largest inner products; no link leads to it.  ``asks``
     marks the node that stands for a query.
@@ -148,7 +150,8 @@ def _projected_start(nodes: DataFrame, longest: float, count: int, k: int, proje
                 side = np.linalg.qr(normals[number])[0] if 0 < planes <= x.shape[1] else normals[number]
                 code = ((x @ side) > 0) @ (1 << np.arange(planes)).astype(np.int64)
                 yield dealt(batch, number, code)
-            yield dealt(batch, projections, np.zeros(len(x), np.int64))
+            mixed = batch.column(0).to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+            yield dealt(batch, projections, (mixed % np.uint64(1 << planes)).astype(np.int64))
 
     coded = nodes.mapInArrow(sides, "projection int, side bigint, node bigint, unit binary")
     # A crowded side is divided by hash into parts of about one block; no task gets more than that.
@@ -158,7 +161,7 @@ def _projected_start(nodes: DataFrame, longest: float, count: int, k: int, proje
 
     def compare(group: pa.Table) -> pa.Table:
         ids = group["node"].to_numpy()
-        return _compared(ids, _matrix(group["unit"]), np.full(len(ids), -2.0, np.float32), k, longest)
+        return _compared(ids, _matrix(group["unit"]), np.full(len(ids), -2.0), k, longest)
 
     lists = parts.groupBy("projection", "side", "part").applyInArrow(compare, f"node bigint, {LINKS}")
     return _merged(lists, k)
@@ -174,7 +177,7 @@ def _joined_neighbours(graph: DataFrame, nodes: DataFrame, longest: float, k: in
               .select("node", "part", F.explode("members").alias("member")))
     back = (to.select(F.col("member").alias("node"), F.col("node").alias("member")).join(crowd, "node")
             .select("node", (F.pmod(F.xxhash64("member"), F.col("parts")) + 1).alias("part"), "member"))
-    least = F.when(F.size("scores") >= k, F.element_at("scores", -1)).otherwise(F.lit(-2.0)).cast("float")
+    least = F.when(F.size("scores") >= k, F.element_at("scores", -1)).otherwise(F.lit(-2.0))
     known = nodes.join(graph.select("node", least.alias("least")), "node").withColumnRenamed("node", "member")
 
     def compare(group: pa.Table) -> pa.Table:
@@ -216,7 +219,7 @@ def greedy_search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam:
     """
     ship_code()
 
-    @F.arrow_udf("struct<found:array<bigint>,scores:array<float>,fresh:array<bigint>>")
+    @F.arrow_udf("struct<found:array<bigint>,scores:array<double>,fresh:array<bigint>>")
     def advance(unit: pa.Array, found: pa.Array, scores: pa.Array, reached: pa.Array) -> pa.Array:
         out = []
         for i in range(len(unit)):
@@ -230,11 +233,11 @@ def greedy_search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam:
             kept, top = best(np.concatenate([old, ids]), np.concatenate([have, got]), beam)
             out.append((kept, top, kept[~np.isin(kept, old)]))
         return pa.StructArray.from_arrays([_lists([o[0] for o in out], pa.int64()),
-                                           _lists([o[1] for o in out], pa.float32()),
+                                           _lists([o[1] for o in out], pa.float64()),
                                            _lists([o[2] for o in out], pa.int64())], names=["found", "scores", "fresh"])
 
     nothing = F.array().cast("array<bigint>")
-    beams = queries.select("query", "unit", nothing.alias("found"), F.array().cast("array<float>").alias("scores"))
+    beams = queries.select("query", "unit", nothing.alias("found"), F.array().cast("array<double>").alias("scores"))
     linked = queries.join(graph, F.col("start") == F.col("node")).select("query", F.explode("neighbours").alias("node"))
     reached = queries.select("query", F.col("query").alias("node")).unionByName(linked)
     while True:
