@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,16 +34,40 @@ RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}"
                     r"|[0-9a-fA-F]{128})")
 UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+# What separators leave of a run; a UUID is one piece.
+PIECE = re.compile(rf"(?<![A-Za-z0-9]){UUID.pattern}(?![A-Za-z0-9])|[A-Za-z0-9]+")
 WORD_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+SHORTEST = 20  # characters of a random string
 
 
-def known_string(run: str) -> bool:
-    """Digests, UUIDs, plain words or numbers, and identifiers made of words: random-looking or not, no secret."""
-    if DIGEST.fullmatch(run) or UUID.fullmatch(run):
+def known_piece(piece: str, count_tokens: Callable[[str], int]) -> bool:
+    """Digests, UUIDs, numbers, and names made of vocabulary words: random-looking or not, no secret."""
+    if DIGEST.fullmatch(piece) or UUID.fullmatch(piece):
         return True
-    parts = WORD_PARTS.findall(run)
-    letters = sum(map(len, parts))
-    return not parts or letters >= 3 * len(parts) or not any(c.isdigit() for c in run)
+    parts = WORD_PARTS.findall(piece)
+    # Nearly all strings of one or two letters are in a vocabulary, so a long piece of such parts is no name.
+    if len(piece) > 3 and sum(map(len, parts)) < 3 * len(parts):
+        return False
+    return all(count_tokens(part.lower()) == 1 or count_tokens(" " + part.lower()) == 1 for part in parts)
+
+
+def random_strings(run: str, count_tokens: Callable[[str], int], most_chars_per_token: float) -> list[tuple[int, int]]:
+    """Random strings in a run, tried as all of it, stretches between known pieces, and single pieces.
+
+    Of several pieces at least half the characters must be unknown and one a
+    digit: separators alone make names such as constants look badly compressed.
+    """
+    pieces = [(m.start(), m.end(), known_piece(m.group(), count_tokens)) for m in PIECE.finditer(run)]
+    stretches = [list(group) for known, group in groupby(pieces, key=lambda p: p[2]) if not known]
+    if not stretches:
+        return []
+    unknown = [(a, b) for stretch in stretches for a, b, _ in stretch]
+    tried = [(s[0][0], s[-1][1]) for s in stretches if len(s) > 1]
+    if 2 * sum(b - a for a, b in unknown) >= len(run):
+        tried.insert(0, (0, len(run)))
+    tried = [(a, b) for a, b in tried if any(map(str.isdigit, run[a:b]))] + unknown
+    return [(a, b) for a, b in tried
+            if b - a >= SHORTEST and b - a < most_chars_per_token * count_tokens(run[a:b])]
 
 
 def find_spans(text: str | None, count_tokens: Callable[[str], int], most_chars_per_token: float) -> list[tuple]:
@@ -58,11 +83,12 @@ def find_spans(text: str | None, count_tokens: Callable[[str], int], most_chars_
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
         base = sorted(found)
-        for start, end in runs:
-            run = text[start:end]
-            if (not known_string(run) and len(run) < most_chars_per_token * count_tokens(run)
-                    and not any(a < end and start < b for a, _, b in base)):
-                found.append((start, 3, end))
+        for at, end in runs:
+            inside = []
+            for a, b in random_strings(text[at:end], count_tokens, most_chars_per_token):
+                if not any(start < at + b and at + a < stop for spans in (base, inside) for start, _, stop in spans):
+                    inside.append((at + a, 3, at + b))
+            found += inside
     return sorted(found)
 
 
