@@ -7,9 +7,11 @@ subtraction that needs no other text.
 
 The vector has two parts.  ``WIDE`` numbers of 60 bits come from hashes of the
 whole paragraph and tell different documents apart.  The others count, for
-each bit of the hashes of the paragraph's sentences, how much text has it set;
-four such 14-bit counters share one number, each with a spare bit for its
-carry.  Documents with much text in common have close counters.
+each bit of the hashes of the paragraph's pieces, how much text has it set; two
+such 29-bit counters share one number, each with a spare bit for its carry.
+Documents with much text in common have close counters.  Pieces are short and
+end where the text itself says so, so an edit changes only those around it,
+also in a long paragraph without sentences or blanks.
 """
 
 from __future__ import annotations
@@ -18,16 +20,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WIDE = 8
-GROUPS = 15  # bits i, i + 15, i + 30 and i + 45 of a sentence hash are counted in group i
-FIELDS = 4
-FIELD = 15
-LANE = 1 << 14
+GROUPS = 30  # bits i and i + 30 of a piece's hash are counted in group i
+FIELDS = 2
+FIELD = 30
+LANE = 1 << 29
 WIDE_MASK = (1 << 60) - 1
 ONES = sum(1 << (FIELD * f) for f in range(FIELDS))
 LANES_MASK = ONES * (LANE - 1)
-LENGTH = WIDE + GROUPS + 1  # the last number is the total weight of all sentences
+LENGTH = WIDE + GROUPS + 1  # the last number is the total weight of all pieces
 PARAGRAPH_ENDS = r"[\x20\x09\x0B-\x0D]*\n[\x20\x09-\x0D]*"
-SENTENCE_ENDS = r"(?<=[.!?\n])[\x20\x09-\x0D]+"
+# About every tenth character of a text in Latin, Cyrillic, Chinese or Japanese script can end a piece.
+PIECES = r"(?s).{32,128}?(?<=[dluDLU05\p{P}\u0434\u043B\u3044\u306E\u306F\u4E00-\u4EFF])|.{1,128}"
 
 
 def _masks() -> list[int]:
@@ -48,16 +51,16 @@ def fingerprint(text: Column) -> Column:
         paragraphs, _numbers([0] * WIDE),
         lambda total, p: F.array(*[(F.get(total, F.lit(i)) + F.xxhash64(F.lit(i), p).bitwiseAND(F.lit(WIDE_MASK)))
                                    .bitwiseAND(F.lit(WIDE_MASK)) for i in range(WIDE)]))
-    # A sentence weighs the root of its length: squared distances then measure text.
-    sentences = F.transform(
-        F.flatten(F.transform(paragraphs, lambda p: F.split(p, SENTENCE_ENDS))),
+    # A piece weighs the root of its length: squared distances then measure text.
+    pieces = F.transform(
+        F.flatten(F.transform(paragraphs, lambda p: F.regexp_extract_all(p, F.lit(PIECES), F.lit(0)))),
         lambda s: F.struct(F.xxhash64(s).alias("hash"), F.ceil(F.sqrt(F.length(s))).alias("weight")))
     counted = F.aggregate(
-        sentences, _numbers([0] * (GROUPS + 1)),
+        pieces, _numbers([0] * (GROUPS + 1)),
         lambda total, s: F.array(
-            *[(F.get(total, F.lit(i)) + F.shiftrightunsigned(s["hash"], i).bitwiseAND(F.lit(ONES))
-               * F.least(F.lit(LANE - 1), s["weight"])).bitwiseAND(F.lit(LANES_MASK)) for i in range(GROUPS)],
-            (F.get(total, F.lit(GROUPS)) + F.least(F.lit(LANE - 1), s["weight"])).bitwiseAND(F.lit(LANE - 1))))
+            *[(F.get(total, F.lit(i)) + F.shiftrightunsigned(s["hash"], i).bitwiseAND(F.lit(ONES)) * s["weight"])
+              .bitwiseAND(F.lit(LANES_MASK)) for i in range(GROUPS)],
+            (F.get(total, F.lit(GROUPS)) + s["weight"]).bitwiseAND(F.lit(LANE - 1))))
     return F.concat(wide, counted)
 
 

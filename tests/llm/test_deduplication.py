@@ -122,3 +122,18 @@ def test_likeness_follows_shared_text(prints):
     assert (same, zero) == (1.0, 0.0)
     assert 0.6 < near < 1.0
     assert far < 0.4
+
+
+def test_likeness_of_one_line_and_repetitive_texts(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghilmnoprstu", k=rng.randint(2, 9))) for _ in range(3000)]
+    line, signs = " ".join(words), "".join(chr(rng.randint(0x4E00, 0x5FFF)) for _ in range(9000))
+    repeated = ["The same line of sixty-four characters comes over and over again"] * 1200
+    rows = [(text, text[:3 * len(text) // 4] + other[:len(text) // 4], "new " + text, other)
+            for text, other in ((line, line[::-1]), (signs, signs[::-1]))]
+    rows.append(("\n".join(repeated), "\n".join(repeated[:900]), "new\n" + "\n".join(repeated), line))
+    prints = [fp.fingerprint(F.col(c)).alias(c) for c in ("text", "edited", "moved", "other")]
+    got = (spark.createDataFrame(rows, "text string, edited string, moved string, other string").select(*prints)
+           .select(*[fp.likeness(F.col("text"), F.col(c)) for c in ("edited", "moved", "other")]).collect())
+    for edited, moved, other in got:
+        assert edited > 0.6 and moved > 0.9 and other < 0.4
