@@ -1,7 +1,8 @@
 """From raw documents to training batches.
 
 Each stage takes the documents the stage before it kept and returns documents
-with the same columns; the last returns the batches.  ``run`` writes the result
+with the same columns (mixing adds the number of the copy); the last returns the
+batches, with the tokens themselves.  ``run`` writes the result
 of every stage as Parquet to the shared work folder and reads it again, so a
 lost executor costs one stage at most.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.llm import jobs, mixing, packing, secrets, simhash
-from corpusflow.llm.vocabulary import read_vocabulary, token_count
+from corpusflow.llm.vocabulary import read_vocabulary, token_ids
 from corpusflow.session import new_output_dir
 
 
@@ -39,12 +40,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sources are brought to their target weights; documents the mix takes twice are there twice."""
-    return _with_length(mixing.mix(docs, jobs.SOURCE_WEIGHTS))
+    return _with_length(mixing.mix(docs, jobs.SOURCE_WEIGHTS, copy="copy"))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training batches of pieces of like length."""
-    return packing.packed(docs.select("doc_id", token_count(F.col("text"), read_vocabulary()).alias("tokens")))
+    """Training batches of pieces of like length, each with its tokens."""
+    encoded = docs.select("doc_id", "copy", token_ids(F.col("text"), read_vocabulary()).alias("token_ids"))
+    return packing.packed(encoded.withColumn("tokens", F.size("token_ids")), ids="token_ids", copy="copy")
 
 
 STAGES = [

@@ -101,16 +101,18 @@ def taken_words(docs: DataFrame, weights: Weights, key: str = "doc_id", **option
             .select(key, "size", "source_size", "target", "taken", "source"))
 
 
-def mix(docs: DataFrame, weights: Weights, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def mix(docs: DataFrame, weights: Weights, key: str = "doc_id", text: str = "text", copy: str | None = None,
+        **options) -> DataFrame:
     """The mixed documents themselves, with the columns of ``docs``: left-out ones go, repeated ones come twice.
 
     A document taken in part keeps its text up to its last taken word.  Rows
-    that repeat a key are taken alike.
+    that repeat a key are taken alike.  ``copy`` names a further column for the
+    number of the copy, from 0.
     """
     plan = (block_plan(docs, weights, key=key, text=text, **options).filter(F.col("taken") > 0)
-            .groupBy(F.col(key).alias("_key"), "copy").agg(F.max("taken").alias("_taken"), F.max("size").alias("_size")))
+            .groupBy(F.col(key).alias("_key"), F.col("copy").alias("_copy")).agg(F.max("taken").alias("_taken"), F.max("size").alias("_size")))
     word_ends = F.split(F.col(text), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])", (F.col("_taken") + 1).cast("int"))
     part = F.array_join(F.slice(word_ends, F.lit(1), F.col("_taken").cast("int")), "")
     return (docs.join(plan, F.col(key) == F.col("_key"))
             .withColumn(text, F.when(F.col("_taken") < F.col("_size"), part).otherwise(F.col(text)))
-            .select(*docs.columns))
+            .select(*docs.columns, *([F.col("_copy").alias(copy)] if copy else [])))

@@ -9,7 +9,7 @@ bucket then hold as many pieces as the token budget allows.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.session import checkpoint
@@ -45,7 +45,8 @@ def bucket_lengths(histogram: dict[int, int], buckets: int) -> list[int]:
 
 
 def packed(docs: DataFrame, key: str = "doc_id", tokens: str = "tokens", max_length: int = 2048, buckets: int = 8,
-           batch_tokens: int = 32_768, batches_per_slice: int = 256, seed: int = 17) -> DataFrame:
+           batch_tokens: int = 32_768, batches_per_slice: int = 256, seed: int = 17,
+           ids: str | None = None, copy: str | None = None) -> DataFrame:
     """Assign every piece of every document to a batch.
 
     ``docs`` needs ``key`` and the document's number of ``tokens``.  Returns one
@@ -57,12 +58,24 @@ def packed(docs: DataFrame, key: str = "doc_id", tokens: str = "tokens", max_len
     short and no bucket is sorted in one task.  Documents without tokens (null
     or 0) keep one row of length 0 outside any batch.  Repeated rows are packed
     each on its own.
+
+    ``ids`` names a column with the document's tokens themselves; every row then
+    has those of its piece.  ``copy`` names a column that tells repeated
+    documents apart; it is kept, and copies are placed independently.
     """
     if batch_tokens < max_length:
         raise ValueError("batch_tokens must hold at least one piece of max_length")
     total = F.coalesce(F.col(tokens), F.lit(0)).cast("bigint")
     count = F.greatest(F.lit(1), F.ceil(total / max_length)).cast("int")
-    pieces = (docs.select(F.col(key), total.alias("_total"), F.explode(F.sequence(F.lit(0), count - 1)).alias("piece"))
+    names, content = [key, *([copy] if copy else [])], [ids] if ids else []
+
+    def part(piece: Column) -> Column:
+        return F.struct(piece.alias("piece"), *[F.slice(c, piece * max_length + 1, F.lit(max_length)).alias(c)
+                                                for c in content])
+
+    pieces = (docs.select(*names, total.alias("_total"),
+                          F.explode(F.transform(F.sequence(F.lit(0), count - 1), part)).alias("_part"))
+              .select(*names, "_total", "_part.*")
               .withColumn("start", F.col("piece").cast("bigint") * max_length)
               .withColumn("length", F.least(F.lit(max_length), F.col("_total") - F.col("start")).cast("int"))
               .drop("_total"))
@@ -76,13 +89,13 @@ def packed(docs: DataFrame, key: str = "doc_id", tokens: str = "tokens", max_len
         inside = (F.col("length") > low) & (F.col("length") <= high)
         bucket = F.when(inside, high).otherwise(bucket)
         slices = F.when(inside, -(-rows // (batch_tokens // high * batches_per_slice))).otherwise(slices)
-    place = F.xxhash64(F.lit(seed), F.col(key), F.col("piece"))
-    order = Window.partitionBy("bucket_length", "slice").orderBy("_place", key, "piece")
+    place = F.xxhash64(F.lit(seed), *names, F.col("piece"))
+    order = Window.partitionBy("bucket_length", "slice").orderBy("_place", *names, "piece")
     placed = (pieces.withColumn("bucket_length", bucket).withColumn("_place", place)
               .withColumn("slice", F.pmod(F.col("_place"), slices).cast("int")))
     filled = placed.filter("length > 0").withColumn(
         "batch", F.floor((F.row_number().over(order) - 1) / F.floor(F.lit(batch_tokens) / F.col("bucket_length"))))
     empty = placed.filter("length = 0").withColumn("batch", F.lit(None).cast("bigint"))
-    columns = [key, "piece", "start", "length", "bucket_length"]
+    columns = [*names, "piece", "start", "length", *content, "bucket_length"]
     return filled.select(*columns, "slice", "batch").unionByName(
         empty.select(*columns, F.lit(None).cast("int").alias("slice"), "batch"))

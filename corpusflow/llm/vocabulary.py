@@ -26,6 +26,18 @@ def encoding_of(vocabulary: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
 
 
+def token_ids(text: Column, vocabulary: dict[bytes, int]) -> Column:
+    """Tokens of a text column as ``array<int>`` (null: none)."""
+    ship_code()
+
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        ids_of = encoding_of(vocabulary).encode_ordinary
+        return pa.array([ids_of(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
+
+    return encode(text)
+
+
 def token_count(text: Column, vocabulary: dict[bytes, int]) -> Column:
     """Tokens of a text column (null: 0).  The vocabulary, under a megabyte, travels with the job."""
     ship_code()
