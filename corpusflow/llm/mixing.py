@@ -113,6 +113,6 @@ def mix(docs: DataFrame, weights: Weights, key: str = "doc_id", text: str = "tex
             .groupBy(F.col(key).alias("_key"), F.col("copy").alias("_copy")).agg(F.max("taken").alias("_taken"), F.max("size").alias("_size")))
     word_ends = F.split(F.col(text), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])", (F.col("_taken") + 1).cast("int"))
     part = F.array_join(F.slice(word_ends, F.lit(1), F.col("_taken").cast("int")), "")
-    return (docs.join(plan, F.col(key) == F.col("_key"))
+    return (docs.join(plan, F.col(key).eqNullSafe(F.col("_key")))
             .withColumn(text, F.when(F.col("_taken") < F.col("_size"), part).otherwise(F.col(text)))
             .select(*docs.columns, *([F.col("_copy").alias(copy)] if copy else [])))
