@@ -70,3 +70,10 @@ def checkpoint(df):
     """Reliable checkpoint to the shared work folder (survives executor loss)."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, label: str):
+    """The rows written once as Parquet to the shared work folder: compact, and read back by column."""
+    path = new_output_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
