@@ -81,16 +81,14 @@ class LanguageModel:
         return self.languages[best], float(chance[best])
 
 
-def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], alpha: float = 0.5, beta: float = 1.0,
-        l1: float = 0.02, l2: float = 0.1, epochs: int = 5, seed: int = 3) -> LanguageModel:
-    """Train on (codes, frequencies) per text; every fifth text only sets the temperature."""
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], idf: np.ndarray, alpha: float = 0.5,
+        beta: float = 1.0, l1: float = 0.02, l2: float = 0.1, epochs: int = 5, seed: int = 3) -> LanguageModel:
+    """Train on (codes, frequencies) per text; every fifth text of each language only sets the temperature."""
     languages = sorted(set(labels))
     target = np.array([languages.index(label) for label in labels])
-    held = np.arange(len(texts)) % 5 == 4
-    seen = np.zeros(1 << HASH_BITS)
-    for i in np.flatnonzero(~held):
-        seen[texts[i][0]] += 1
-    idf = np.log((1 + (~held).sum()) / (1 + seen)) + 1.0
+    held = np.zeros(len(texts), bool)
+    for number in range(len(languages)):
+        held[np.flatnonzero(target == number)[4::5]] = True
     shape = ((1 << HASH_BITS) + 1, len(languages))  # the last row is the bias
     z, n = np.zeros(shape), np.zeros(shape)
 
@@ -129,22 +127,47 @@ def even_quotas(sizes: dict[str, int], total: int) -> dict[str, float]:
     return quotas
 
 
-def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", max_documents: int = 3000,
-          seed: int = 3) -> LanguageModel:
-    """Fit on at most ``max_documents`` documents with a language, as many of each language as they allow.
+def inverse_frequencies(docs: DataFrame, text: str) -> np.ndarray:
+    """Smoothed inverse document frequency of every n-gram code over all the documents."""
+    ship_code()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((1 << HASH_BITS) + 1, np.int64)  # the last place counts the documents
+        for batch in batches:
+            for t in batch.column(0):
+                present = np.zeros(len(seen), bool)
+                for codes in ngram_codes(t.as_py()):
+                    present[codes] = True
+                present[-1] = True
+                seen += present
+        codes = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(seen[codes])], names=["code", "documents"])
+
+    seen = np.zeros((1 << HASH_BITS) + 1)
+    for r in (docs.select(text).mapInArrow(count, "code bigint, documents bigint")
+              .groupBy("code").agg(F.sum("documents").alias("documents")).collect()):
+        seen[r["code"]] = r["documents"]
+    return np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1.0
+
 
-    Rows with a null language or without a letter are not used; the picked texts
-    are read whole.  Without any usable row every text is ``und``.
+def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", max_documents: int = 3000,
+          min_documents: int = 30, seed: int = 3) -> LanguageModel:
+    """Fit on about ``max_documents`` documents with a language, as many of each language as they allow.
+
+    A language gives about ``min_documents`` at least, and all its documents if
+    it has no more, so that rare languages can be predicted however many there
+    are.  Document frequencies come from all usable rows.  Rows with a null
+    language or without a letter are not used; the picked texts are read whole.
+    Without any usable row every text is ``und``.
     """
-    known = docs.filter(F.col(lang).isNotNull()).select(key, F.col(lang).alias("_lang"),
-                                                       F.xxhash64(F.lit(seed), key).alias("_place"))
+    usable = docs.filter(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    known = usable.select(key, F.col(lang).alias("_lang"), F.xxhash64(F.lit(seed), key).alias("_place"))
     sizes = {r["_lang"]: r["count"] for r in known.groupBy("_lang").count().collect()}
     # Hashes are even over all longs, so a threshold picks a known share of a language in any number of tasks.
     share = F.lit(0.0)
     for name, quota in even_quotas(sizes, max_documents).items():
-        share = F.when(F.col("_lang") == name, min(1.0, quota / sizes[name])).otherwise(share)
-    picked = (known.filter(F.col("_place").cast("double") / 2.0 ** 64 + 0.5 <= share)
-              .orderBy("_place", key).limit(max_documents).select(key, "_lang").distinct())
+        share = F.when(F.col("_lang") == name, min(1.0, max(quota, min_documents) / sizes[name])).otherwise(share)
+    picked = (known.filter(F.col("_place").cast("double") / 2.0 ** 64 + 0.5 <= share).select(key, "_lang").distinct())
     rows = docs.select(key, text).join(F.broadcast(picked), key)
     ship_code()
 
@@ -164,7 +187,7 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     if not found:
         return LanguageModel([], np.zeros((1 << HASH_BITS, 0)), np.zeros(0))
     texts = [(np.frombuffer(r["codes"], np.int32), np.frombuffer(r["parts"], np.float32).astype(float)) for r in found]
-    return fit(texts, [r["lang"] for r in found], seed=seed)
+    return fit(texts, [r["lang"] for r in found], inverse_frequencies(usable, text), seed=seed)
 
 
 def language(text: Column, model: LanguageModel) -> Column:

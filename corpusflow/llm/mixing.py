@@ -1,25 +1,26 @@
 """Mixing documents of several sources to target weights.
 
 Every source's documents, in a seeded order, form one stream of words that is
-cut into equal blocks.  Sainte-Lague apportionment hands out blocks: a source
-with target t claims its j-th block at quotient t / (2j - 1), and the highest
-quotients win.  All quotients above a common divisor win together, so a
-source's quota, and its part of every output shard, is a rounded division and
-no block is ever listed.  A source may pass through its stream again up to
-``max_repeats`` times.
+cut into equal blocks.  The mix has a fixed number of blocks, which
+Sainte-Lague apportionment hands out: a source with target t claims its j-th
+block at quotient t / (2j - 1), and the highest quotients win.  Output shards
+take the winners in turn, so each shard has a whole number of blocks of every
+source and is itself a mix near the weights.  A source may pass through its
+stream again up to ``max_repeats`` times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.operators.ranking import running_sum_within
 
 WORD = r"[^\x20\x09-\x0D]+"
-MAX_SOURCES = 1_000_000  # rows of the one table that is handled outside Spark; more is an error, never a cut
+MAX_SOURCES = 100_000  # rows of the one table that is handled outside Spark; more is an error, never a cut
 
 Weights = Callable[[list[str | None]], list[float]]
 
@@ -48,6 +49,29 @@ def source_targets(sizes: list[int], weights: list[float], share: float, max_rep
     return targets
 
 
+def apportion(targets: list[float], blocks: int) -> np.ndarray:
+    """Blocks per target when the ``blocks`` highest quotients t / (2j - 1) win (ties: the earlier target).
+
+    The winners are all quotients above some bound, so a search for the bound
+    finds every quota by division, however many blocks there are.
+    """
+    t = np.asarray(targets, float)
+    quotas = np.zeros(len(t), np.int64)
+    if not t.sum() > 0:
+        return quotas
+    low, high = 0.0, 4 * t.max()  # divisors: t / low gives too many blocks, t / high none
+    for _ in range(200):
+        middle = (low + high) / 2
+        if not low < middle < high:
+            break
+        quotas = np.floor(t / middle + 0.5).astype(np.int64)
+        low, high = (low, middle) if quotas.sum() <= blocks else (middle, high)
+    quotas = np.floor(t / high + 0.5).astype(np.int64)
+    for _ in range(int(blocks - quotas.sum())):  # only ties at the bound are left
+        quotas[np.argmax(t / (2 * quotas + 1))] += 1
+    return quotas
+
+
 def block_plan(docs: DataFrame, weights: Weights, share: float = 1.5, max_repeats: float = 2.0,
                block_words: int = 32, shards: int = 64, seed: int = 17, key: str = "doc_id", text: str = "text",
                source: str = "source") -> DataFrame:
@@ -70,23 +94,24 @@ def block_plan(docs: DataFrame, weights: Weights, share: float = 1.5, max_repeat
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["size"] for r in totals]
     targets = source_targets(sizes, weights([r["source"] for r in totals]), share, max_repeats)
-    # Blocks whose quotient reaches the divisor 2 / block_words: target / block_words, rounded half up.
-    quotas = [min(int(t / block_words + 0.5) * block_words, int(max_repeats * n)) for t, n in zip(targets, sizes)]
+    blocks = round(sum(targets) / block_words)
+    # Blocks of each source in the first shards together; more blocks never take one from a source.
+    upto = np.array([apportion(targets, blocks * (s + 1) // shards) for s in range(shards)]).T.tolist()
     plan = docs.sparkSession.createDataFrame(
-        [(r["source"], n, t, q) for r, n, t, q in zip(totals, sizes, targets, quotas)],
-        "_source string, source_size bigint, target double, _quota bigint")
+        [(r["source"], n, t, min(u[-1] * block_words, int(max_repeats * n)), u)
+         for r, n, t, u in zip(totals, sizes, targets, upto)],
+        "_source string, source_size bigint, target double, _quota bigint, _upto array<bigint>")
     placed = stream.join(plan, F.col("source").eqNullSafe(F.col("_source")))
     start = F.col("_end") - F.col("size") + F.col("copy") * F.col("source_size")
     taken = F.least(F.col("size"), F.greatest(F.lit(0), F.col("_quota") - F.col("_start")))
-    # The block that holds the first word is the source's j-th; it wins its place at (j - 1/2) / quota of the way.
-    way = (F.floor(F.col("_start") / block_words) + 0.5) * block_words / F.col("target")
+    # The block that holds a document's first word decides its shard.
+    shard = F.size(F.filter("_upto", lambda n: n <= F.floor(F.col("_start") / block_words)))
     passes = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.col("_quota") / F.col("source_size")) - 1).cast("int"))
     passes = F.when(F.col("source_size") > 0, passes).otherwise(F.array(F.lit(0)))
     return (placed.withColumn("copy", F.explode(passes)).withColumn("_start", start).withColumn("taken", taken)
             .filter((F.col("taken") > 0) | (F.col("copy") == 0))
             .select(key, "source", "size", "source_size", "target", "copy", "taken",
-                    F.when(F.col("taken") > 0, F.least(F.lit(shards - 1), F.floor(way * shards))).cast("int")
-                    .alias("shard")))
+                    F.when(F.col("taken") > 0, shard).cast("int").alias("shard")))
 
 
 def taken_words(docs: DataFrame, weights: Weights, key: str = "doc_id", **options) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusflow.session import checkpoint
+from corpusflow.session import stored
 
 
 def bucket_lengths(histogram: dict[int, int], buckets: int) -> list[int]:
@@ -79,7 +79,8 @@ def packed(docs: DataFrame, key: str = "doc_id", tokens: str = "tokens", max_len
               .withColumn("start", F.col("piece").cast("bigint") * max_length)
               .withColumn("length", F.least(F.lit(max_length), F.col("_total") - F.col("start")).cast("int"))
               .drop("_total"))
-    pieces = checkpoint(pieces)  # token counts are dear, and the histogram and the batches both need them
+    # Token counts are dear, and the histogram and the batches both need them; the histogram reads lengths alone.
+    pieces = stored(pieces, "pieces")
     # At most max_length rows, however large the corpus is.
     histogram = {r["length"]: r["count"] for r in pieces.filter("length > 0").groupBy("length").count().collect()}
     chosen = bucket_lengths(histogram, buckets)

@@ -75,10 +75,18 @@ def test_one_of_each_group_stays_whole(spark):
     groups = simhash.near_duplicate_groups(docs)
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert {r[0] for r in kept.select("doc_id").collect()} == {r[0] for r in groups.select("component_id").collect()}
+    assert sorted(r[0] for r in kept.collect()) == sorted({r[0] for r in groups.select("component_id").collect()})
     assert kept.exceptAll(docs).count() == 0
 
 
+def test_repeated_and_missing_keys(spark):
+    rows = [(1, "a b c d", "x"), (1, "a b c d", "y"), (1, "other words stay here", None), (1, "A  b c d", "z"),
+            (None, "no key at all", "n"), (None, "no key at all", "m"), (None, "another text", "n"), (4, "a b c d", "w")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, SCHEMA)).collect()
+    texts = sorted(" ".join(r["text"].lower().split()) for r in kept)
+    assert texts == ["a b c d", "another text", "no key at all", "other words stay here"]
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
