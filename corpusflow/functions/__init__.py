@@ -10,7 +10,7 @@ import importlib
 
 _TASK_MODULES = ("corpusflow.functions.pyfacts", "corpusflow.functions.linediff",
                  "corpusflow.operators.facts", "corpusflow.sources.scan",
-                 "corpusflow.functions.minhash")
+                 "corpusflow.functions.minhash", "corpusflow.functions.pynames")
 _shipped = False
 
 

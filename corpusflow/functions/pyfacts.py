@@ -11,6 +11,7 @@ from __future__ import annotations
 import ast
 from collections import deque
 
+import numpy as np
 import pyarrow as pa
 
 FUNCTION = pa.struct([
@@ -193,6 +194,33 @@ def facts_batch(texts: pa.Array) -> list[pa.Array]:
     return [pa.array([r[name] for r in rows], type=typ) for name, typ in FACT_FIELDS]
 
 
+class RepeatedFacts:
+    """Facts of texts that come in runs of equal ones: each run is parsed once, also across batches."""
+
+    def __init__(self, parsed=None):
+        self.last: tuple[str | None, list[pa.Array]] | None = None
+        self.parsed = parsed or (lambda n: None)  # told how many texts were parsed
+
+    def __call__(self, texts: pa.Array) -> list[pa.Array]:
+        if not len(texts):
+            return facts_batch(texts)
+        starts, previous = [], self.last[0] if self.last else object()
+        for i, text in enumerate(texts):
+            text = text.as_py()
+            if text != previous:
+                starts.append(i)
+                previous = text
+        found = facts_batch(texts.take(pa.array(starts, pa.int64())))
+        self.parsed(len(starts))
+        if self.last:
+            found = [pa.concat_arrays([known, new]) for known, new in zip(self.last[1], found)]
+        first = np.zeros(len(texts), np.int64)
+        first[starts] = 1
+        at = pa.array(np.cumsum(first) - (self.last is None))
+        self.last = previous, [column.slice(len(column) - 1) for column in found]
+        return [column.take(at) for column in found]
+
+
 def parses(text: str | None) -> bool:
     if text is None:
         return False

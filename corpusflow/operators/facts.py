@@ -1,7 +1,7 @@
-"""Code facts: parse each Python file once, then project fact tables from it.
+"""Code facts: parse each distinct Python text once, then project fact tables from it.
 
-``parse_sources`` is the only Python stage: a ``mapInArrow`` over the files'
-partitions (no shuffle), passing the input columns through untouched and
+``parse_sources`` is the only Python stage: a ``mapInArrow`` over the files,
+equal texts side by side, passing the input columns through untouched and
 adding the fact arrays of ``functions.pyfacts``.  The fact tables are then
 ``posexplode``s and array expressions over those columns, so one parse serves
 every downstream projection of the same DataFrame.
@@ -12,20 +12,26 @@ from __future__ import annotations
 import sys
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpusflow.functions import pyfacts, ship_task_modules
 from corpusflow.functions.arrays import exploded
-from corpusflow.tables import dealt
+from corpusflow.tables import dealt, gathered
 
 
-def parse_sources(sources: DataFrame, text_col: str = "content") -> DataFrame:
-    """Add the parse facts of ``text_col`` to every row (one parse per row)."""
-    sources = dealt(sources, *[c for c in ("repo", "path") if c in sources.columns])
+def parse_sources(sources: DataFrame, text_col: str = "content", parses: Accumulator | None = None) -> DataFrame:
+    """Add the parse facts of ``text_col`` to every row.
+
+    Parsing costs far more than moving a text, and corpora are full of copies.
+    Rows with equal texts are therefore brought together, and each distinct text
+    is parsed once.  ``parses`` counts the texts parsed.
+    """
+    sources = gathered(sources, F.xxhash64(text_col), F.col(text_col))
     ship_task_modules()
-    facts_batch = pyfacts.facts_batch
+    repeated_facts = pyfacts.RepeatedFacts
     fact_schema = T._parse_datatype_string(pyfacts.FACT_DDL)
     out_schema = T.StructType(list(sources.schema.fields) + list(fact_schema.fields))
     names = sources.columns
@@ -34,8 +40,9 @@ def parse_sources(sources: DataFrame, text_col: str = "content") -> DataFrame:
                           + [pa.field(n, t) for n, t in pyfacts.FACT_FIELDS])
 
     def run(batches):
+        facts_of = repeated_facts(parses.add if parses is not None else None)
         for batch in batches:
-            facts = facts_batch(batch.column(position))
+            facts = facts_of(batch.column(position))
             yield pa.RecordBatch.from_arrays(list(batch.columns) + facts, schema=out_arrow)
 
     return sources.mapInArrow(run, out_schema)

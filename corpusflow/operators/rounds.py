@@ -114,7 +114,8 @@ def audit_report(facts: DataFrame) -> DataFrame:
 
 
 def judge_report(facts: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    passed = F.coalesce(F.col("all_tests_passed"), F.lit(False))
+    """Verdict of every round; one without a test log or a test file never passes."""
+    passed = F.coalesce(F.col("all_tests_passed") & F.col("test_file").isNotNull(), F.lit(False))
     return (facts.filter(F.col("iteration") >= 1)
             .select("run_id", "iteration", "score", "issue_count", passed.alias("test_passed"),
                     F.coalesce("vacuous", F.lit(False)).alias("vacuous"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpusflow.session import new_output_dir, work_dir
 from corpusflow.sources import runlogs
+from corpusflow.streaming import run_logs
 from corpusflow.tables import read_table
 
 
@@ -22,6 +23,12 @@ def ingest_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
                                    os.path.join(work_dir(spark), "run_events"), new_output_dir(spark, "run-logs"))
 
 
+def stream_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of all log files, loaded as a stream of arriving files."""
+    stream = run_logs.read_log_stream(spark, os.path.join(data_dir, "log_files.parquet"))
+    return run_logs.loaded_entries(spark, run_logs.load_run_logs(stream, new_output_dir(spark, "live-logs")))
+
+
 def log_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed, entries, _ = _events(spark, data_dir)
     return runlogs.log_file_summary(parsed, entries)

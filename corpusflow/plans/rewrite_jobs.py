@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.operators import facts, lint, rewrite
+from corpusflow.operators import facts, lint, renaming, rewrite
 from corpusflow.plans.corpus_jobs import sources_of
 from corpusflow.plans.lint_jobs import current_of
-from corpusflow.session import checkpoint
+from corpusflow.session import checkpoint, stored
 
 K = ["repo", "path"]
 
@@ -68,42 +70,48 @@ def fix_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_fix(parsed: DataFrame, max_rounds: int = 5, rules=rewrite.DEFAULT_RULES) -> DataFrame:
-    """Lint with the corpus rules and fix, repeatedly, on the files that still change.
+    """Lint with the corpus rules and fix, repeatedly, the files that still change; one row per file of ``parsed``.
 
-    Each round works only on the previous round's changed files and is cut
-    from its lineage by a reliable checkpoint.  Unparseable files are refused
-    and reported with their one syntax error.
+    ``fixed_code`` is null for a file that no round changed.  Each round works
+    on the files the round before changed and writes only their texts; of the
+    others it notes the number of remaining issues.  Unparseable files are
+    refused and keep their one syntax error.
     """
-    keep = ["repo", "path", "content", "functions", "classes", "imports", "bindings", "used_names",
-            "exported", "syntax_error", "parses"]
-    start = parsed.select(*keep, F.col("content").alias("original"))
-    refused = (start.filter(~F.col("parses"))
-               .select(*K, "original", F.col("content").alias("fixed_code"), F.lit(0).alias("rounds"),
-                       F.lit(1).cast("bigint").alias("remaining_issues")))
-    current = start.filter("parses").withColumn("rounds", F.lit(0))
-    settled = [refused]
+    facts_of_text = ["functions", "classes", "imports", "bindings", "used_names", "exported", "syntax_error"]
+    current = parsed.select(*K, "content", *facts_of_text, "parses", F.lit(0).alias("rounds"))
+    settled = []
     for r in range(1, max_rounds + 1):
         files = current.withColumn("issues", lint.corpus_issue_array(current))
-        applied = checkpoint(rewrite.apply_edits(files, rules))
-        settled.append(applied.filter(~F.col("changed")).select(
-            *K, "original", F.col("content").alias("fixed_code"), "rounds",
-            F.size("issues").cast("bigint").alias("remaining_issues")))
-        current = (applied.filter("changed")
-                   .select(*K, F.col("fixed_code").alias("content"), "functions", "classes", "imports", "bindings",
-                           "used_names", "exported", "syntax_error", F.lit(True).alias("parses"), "original",
-                           F.lit(r).alias("rounds")))
+        applied = rewrite.apply_edits(files, rules)
+        changed = F.col("changed") & F.col("parses")
+        touched = changed | (F.col("rounds") > 0)
+        applied = checkpoint(applied.select(
+            *K, changed.alias("changed"), F.when(changed, r).otherwise(F.col("rounds")).alias("rounds"),
+            F.size("issues").cast("bigint").alias("remaining_issues"), F.when(touched, F.col("fixed_code")).alias("content"),
+            *[F.when(changed, F.col(c)).alias(c) for c in facts_of_text]))
+        result = [*K, F.col("content").alias("fixed_code"), "rounds", "remaining_issues"]
+        settled.append(applied.filter(~F.col("changed")).select(*result))
+        current = applied.filter("changed").withColumn("parses", F.lit(True)).drop("changed", "remaining_issues")
         if current.isEmpty():
             break
     else:
-        settled.append(current.select(*K, "original", F.col("content").alias("fixed_code"), "rounds",
-                                      F.size(lint.corpus_issue_array(current)).cast("bigint")
-                                      .alias("remaining_issues")))
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out.select(*K, "fixed_code", "rounds", (F.col("fixed_code") != F.col("original")).alias("changed"),
-                      "remaining_issues")
+        left = F.size(lint.corpus_issue_array(current)).cast("bigint")
+        settled.append(current.withColumn("remaining_issues", left).select(*result))
+    return functools.reduce(DataFrame.unionByName, settled)
 
 
 def bulk_fix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bulk_fix(facts.parsed_python(sources_of(spark, data_dir)))
+    sources = sources_of(spark, data_dir)
+    fixed = bulk_fix(facts.parsed_python(sources))
+    # Unchanged texts come from the corpus itself; they were never written.
+    return (facts.python_files(sources).select(*K, "content").join(fixed, K)
+            .select(*K, F.coalesce("fixed_code", "content").alias("fixed_code"), "rounds",
+                    F.coalesce(F.col("fixed_code") != F.col("content"), F.lit(False)).alias("changed"), "remaining_issues"))
+
+
+def rename_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the plan of all renames and skipped names; return the rewritten files."""
+    sources = facts.python_files(sources_of(spark, data_dir))
+    found = stored(renaming.names_of_files(sources), "names")
+    plan = stored(renaming.planned_names(found), "renames")
+    return renaming.rename_functions(sources, found, plan)

@@ -7,10 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpusflow.operators import lint, pairing, rounds, testlogs, updates
+from corpusflow.operators import lint, pairing, rounds, testlogs, triage, updates
 from corpusflow.plans.corpus_jobs import sources_of
 from corpusflow.plans.lint_jobs import current_of
-from corpusflow.session import new_output_dir
+from corpusflow.session import new_output_dir, stored
 from corpusflow.tables import read_table
 
 DEFAULT_BATCH = "default"
@@ -189,3 +189,14 @@ def repair_round(spark: SparkSession, data_dir: str, max_rounds: int = rounds.MA
     publish(sources, changes, new_output_dir(spark, "repaired"), os.path.join(work_dir(spark), "history"))
     return summary.select("run_id", "iteration", "prompt_chars", "accepted", F.length("code").alias("code_length"),
                           "test_passed", "vacuous", "is_success", "outcome", "published")
+
+
+def repair_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of every run to pass its tests at the first attempt; the learned model is stored for later batches."""
+    first = judge_report(spark, data_dir).filter("iteration = 1").select("run_id", F.col("test_passed").alias("passed"))
+    lines = sources_of(spark, data_dir).select("repo", "path", "line_count")
+    issues = current_of(spark, data_dir).select("repo", "path", "issue_count")
+    runs = stored(read_table(spark, data_dir, "repair_runs").select("run_id", "repo", "path").join(first, "run_id", "left")
+                  .join(lines, ["repo", "path"], "left").join(issues, ["repo", "path"], "left")
+                  .select("run_id", "passed", *triage.FEATURES), "runs")
+    return triage.estimate(runs, stored(triage.learn(runs), "triage-model"), triage.fold())

@@ -119,21 +119,39 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def append_new(rows: DataFrame, table: str) -> None:
+    """Append entries to a table partitioned by date, leaving out those it has; a replay adds nothing.
+
+    Copies of an entry carry its time, so only the dates at hand are looked at.
+    An entry without an id counts as known if its date has one.  ``rows`` must
+    give the same rows each time they are read.
+    """
+    spark = rows.sparkSession
+    fresh = rows.withColumn("date", F.to_date("timestamp"))
+    if path_exists(spark, table):
+        dates = [r["date"] for r in fresh.select("date").distinct().collect()]  # one per day of the new logs
+        at_hand = F.col("date").isin([d for d in dates if d is not None]) | (F.col("date").isNull() if None in dates
+                                                                             else F.lit(False))
+        known = (spark.read.schema(fresh.schema).parquet(table).filter(at_hand)
+                 .select(F.col("id").alias("_id"), F.col("date").alias("_date")))
+        same = F.col("id").eqNullSafe(F.col("_id")) & F.col("date").eqNullSafe(F.col("_date"))
+        fresh = fresh.join(known, same, "left_anti")
+    # One file per date, or several where a date has very many entries.
+    fresh.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(table)
+
+
 def ingest_run_logs(spark: SparkSession, log_files: DataFrame, event_table: str, out_dir: str) -> DataFrame:
     """Validate entries, quarantine corrupt files, append new valid events, write rejects.
 
-    Valid events are appended to ``event_table`` partitioned by date, leaving
-    out ids already there, so a replay adds nothing.  Returns one row per id.
-    The parsed files are checkpointed once, so the JSON is parsed a single
-    time for the three writes and the returned table.
+    Valid events go to ``event_table``, partitioned by date, unless they are
+    there already.  Returns one row per id.  The parsed files are checkpointed
+    once, so the JSON is parsed a single time for the three writes and the
+    returned table.
     """
     parsed = checkpoint(parse_log_files(log_files))
     events = events_by_id(entry_rows(parsed))
     parsed.filter(F.col("state") == "corrupt").select("path", "modified_time") \
         .write.parquet(os.path.join(out_dir, "quarantine"))
     events.filter(~F.col("valid")).write.parquet(os.path.join(out_dir, "rejected"))
-    fresh = events.filter("valid").withColumn("date", F.to_date("timestamp"))
-    if path_exists(spark, event_table):
-        fresh = fresh.join(spark.read.parquet(event_table).select("id"), "id", "left_anti")
-    fresh.drop("valid", "reason").write.mode("append").partitionBy("date").parquet(event_table)
+    append_new(events.filter("valid").drop("valid", "reason"), event_table)
     return events.select(*EVENT_COLUMNS)

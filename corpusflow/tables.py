@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from corpusflow.schemas import INPUTS
 from corpusflow.session import PARSE_PARTITIONS
@@ -20,6 +20,12 @@ def dealt(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(int(n), *keys) if n else df
 
 
+def gathered(df: DataFrame, *keys: Column) -> DataFrame:
+    """Rows with equal keys side by side in one task; adaptive execution splits only what is far too large for one."""
+    n = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return (df.repartition(int(n), *keys) if n else df.hint("rebalance", *keys)).sortWithinPartitions(*keys)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(INPUTS[name]).parquet(os.path.join(data_dir, f"{name}.parquet"))

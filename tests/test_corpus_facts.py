@@ -187,6 +187,35 @@ def test_scan_keeps_every_file(spark, tmp_path):
     assert "notes.txt" not in only_py and len(only_py) == 3
 
 
+def test_scan_of_many_repositories(spark, tmp_path):
+    from corpusflow.sources.scan import scan_files
+
+    want = {(f"repo{i}", f"{folder}m{j}.py") for i in range(3) for folder in ("", "a/", "a/.b/") for j in range(40)}
+    for repo, path in want:
+        target = tmp_path / repo / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text(path)
+    (tmp_path / "beside.py").write_text("")
+    (tmp_path / "repo0" / "link.py").symlink_to(tmp_path / "repo0" / "m1.py")
+    (tmp_path / "repo0" / "big.PY").write_text("")
+    got = rows(scan_files(spark, str(tmp_path), glob="*.py", repositories=True))
+    assert sorted((r["repo"], r["path"]) for r in got) == sorted(want)
+    assert all(r["bytes"].decode() == r["path"] for r in got)
+    assert scan_files(spark, str(tmp_path / "repo0" / "a" / ".b"), repositories=True).count() == 0
+
+
+def test_each_distinct_text_is_parsed_once(spark):
+    texts = ["import os\n", "", "def f(:\n", None, "x = 1\n"]
+    files = spark.createDataFrame([("r", f"{i}.py", texts[i % 5]) for i in range(5000)] + [("r", "own.py", "y = 2\n")],
+                                  "repo string, path string, content string")
+    count = spark.sparkContext.accumulator(0)
+    got = rows(facts.parse_sources(files, parses=count))
+    assert count.value == 6 and len(got) == 5001
+    by_text = {t: pyfacts.file_facts(t) for t in [*texts, "y = 2\n"]}
+    assert all({k: r[k] for k in by_text[r["content"]]} == by_text[r["content"]] for r in got)
+    assert all(r["path"] == "own.py" or texts[int(r["path"][:-3]) % 5] == r["content"] for r in got)
+
+
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
 def test_approx_distinct_modules_against_exact_counts(spark, folder, request):
     data_dir = request.getfixturevalue(folder)

@@ -108,7 +108,7 @@ def test_bulk_fix_is_idempotent(spark, sf_small):
                                      "repo string, path string, content string")
     parsed = facts.parse_sources(again_in).withColumn("parses", F.col("syntax_error").isNull())
     again = {(r["repo"], r["path"]): r for r in rows(rewrite_jobs.bulk_fix(parsed))}
-    assert all(not r["changed"] for r in again.values())
+    assert all(r["fixed_code"] is None for r in again.values())  # nothing left to change
     assert {k: r["remaining_issues"] for k, r in again.items()} == {k: r["remaining_issues"] for k, r in done.items()}
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import itertools
 import random
+import tempfile
 import time
 import tracemalloc
 
@@ -14,7 +16,7 @@ import pytest
 import brute
 from conftest import rows
 from corpusflow.functions.linediff import common_lines, line_diff
-from corpusflow.operators import dedup, facts, graph, versions
+from corpusflow.operators import dedup, facts, graph, snapshots, versions
 from corpusflow.sources.corpus import ingest_corpus
 from corpusflow.tables import read_table
 
@@ -260,3 +262,25 @@ def test_module_rank_repositories_converge_on_their_own(spark):
     for repo in ("fast", "slow"):
         order = sorted((k for k in want if k[0] == repo), key=lambda k: (-round(want[k], 12), k[1]))
         assert [got[k][1] for k in order] == list(range(1, len(order) + 1))
+
+
+def test_snapshots_keep_each_content_once(spark):
+    files = [("r", "a.py", b"x\r\n\xff"), ("r", "b.py", b"x\r\n\xff"), ("r", "empty.py", b""), ("r", "d/gone.py", None),
+             ("q", "a.py", b"other")]
+    files = spark.createDataFrame([(r, p, b, p) for r, p, b in files * 2],
+                                  "repo string, path string, bytes binary, filename string")
+    wanted = ["a.py", "./a.py", "b.py", "empty.py", "d/gone.py", "d", "nowhere.py", "../q/a.py", None, ""]
+    requests = spark.createDataFrame([(i, "r", p) for i, p in enumerate(wanted)], "request_id int, repo string, path string")
+    store, errors = tempfile.mkdtemp(prefix="snapshots-"), tempfile.mkdtemp(prefix="errors-")
+    for label in ("007", "007", "second"):
+        found = rows(snapshots.snapshot(requests, files, store, label, errors), "request_id")
+    assert [r["state"] for r in found] == ["saved"] * 4 + ["unreadable", "directory", "missing"] + ["rejected"] * 3
+    assert [r["relative_path"] for r in found[:3]] == ["a.py", "a.py", "b.py"] and found[9]["relative_path"] is None
+    digest = hashlib.sha256(b"x\r\n\xff").hexdigest()
+    assert [(r["size_bytes"], r["digest"]) for r in found[:3]] == [(4, digest)] * 3
+    assert {(r["size_bytes"], r["digest"]) for r in found[4:]} == {(None, None)}
+    assert spark.read.parquet(f"{store}/contents").count() == 2 and spark.read.parquet(f"{store}/files").count() == 6
+    for label in ("007", "second"):
+        back = {r["path"]: bytes(r["bytes"]) for r in rows(snapshots.restored(spark, store, label))}
+        assert back == {"a.py": b"x\r\n\xff", "b.py": b"x\r\n\xff", "empty.py": b""}
+    assert spark.read.parquet(errors).count() == 6
