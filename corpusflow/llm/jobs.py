@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm import language, licenses, mixing, neighbours, packing, quality, secrets, sharding, simhash
+from corpusflow.llm import infilling, jaccard, language, licenses, mixing, neighbours, packing, quality, secrets, sharding, simhash
 from corpusflow.llm.vocabulary import read_vocabulary, token_count
 from corpusflow.tables import dealt
 
@@ -76,6 +76,18 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.packed(lengths)
 
 
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training: its form, cuts and digests, also of the text restored."""
+    found = infilling.digests(infilling.arranged_pieces(documents(spark, data_dir)))
+    return found.select(F.col("key").cast("bigint").alias("doc_id"), F.col("lines").alias("n"), "form", "prefix_chars",
+                        "middle_chars", "output_sha256", "restored_sha256")
+
+
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by 85 percent or more of their four-word shingles."""
+    return jaccard.linked_documents(documents(spark, data_dir))
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output shard of each document, none above four megabytes of text."""
     return sharding.assign_shards(documents(spark, data_dir), max_bytes=4 << 20)
