@@ -29,9 +29,10 @@ from corpusflow.session import stored
 
 MIN_SHARED = 85  # percent of all shingles of two documents that both must have
 SHINGLE_WORDS = 4
-SPARE = 2  # more groups than needed, so that a document with no more empty ones than this has a full one in common
 COUNTS = 256
 BOX = 256  # documents in a box
+# A point has a byte per group: small counts as they are, larger ones rounded up, so that bounds stay bounds.
+ROUNDED = np.unique(np.concatenate([np.arange(200), np.ceil(200 * 1.36 ** np.arange(56))])).astype(np.int64)
 
 
 def shingle_hashes(text: bytes | None, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -47,31 +48,38 @@ def shingle_hashes(text: bytes | None, words: int = SHINGLE_WORDS) -> np.ndarray
                                zip(starts[:len(found) - span].tolist(), ends[span:].tolist())], np.uint64))
 
 
-def size_class(size: int) -> tuple[int, int, int]:
-    """Number of a size's class and the largest sizes in it and in the next; linked sizes are at most one class apart."""
+def size_classes(size: int) -> list[tuple[int, int]]:
+    """Number and largest size of every class in which a set of this size can meet a linked one.
+
+    Each class is 25/18 as wide as the one before, so linked sizes are in one class or in two that follow.
+    """
     low, number = 1, 0
-    while (end := low * 100 // MIN_SHARED + 1) <= size:
+    while (end := low * 25 // 18 + 1) <= size:
         low, number = end, number + 1
-    return number, end - 1, end * 100 // MIN_SHARED
+    classes = [(number, end - 1)]
+    if size * 100 // MIN_SHARED >= end:
+        classes.append((number + 1, end * 25 // 18))
+    return classes
 
 
 def group_cells(hashes: np.ndarray) -> np.ndarray:
-    """The cells of a shingle set: its groups in the grouping of its size class and of the next."""
-    number, *largest = size_class(len(hashes))
+    """The cells of a shingle set: its groups, in the grouping of each of its size classes."""
     cells = []
-    for scheme, size in enumerate(largest, number):
-        different = 2 * size * (100 - MIN_SHARED) // (100 + MIN_SHARED)  # shingles linked sets can differ in
+    for number, largest in size_classes(len(hashes)):
+        different = 2 * largest * (100 - MIN_SHARED) // (100 + MIN_SHARED)  # shingles linked sets can differ in
         if not different:
             continue  # only equal sets are linked
-        groups = different + 1 + SPARE
+        # Spare groups leave a full one in common unless a set has unusually many empty ones.
+        spare = 3 + different // 25
+        groups = different + 1 + spare
         group = (hashes >> np.uint64(32)) % np.uint64(groups)
         order = np.argsort(group, kind="stable")
         present, starts = np.unique(group[order], return_index=True)
         sums = np.add.reduceat(hashes[order], starts)
-        if groups - len(present) > SPARE:  # too many empty groups: the one in common may be empty
+        if groups - len(present) > spare:  # so many that only an empty one may be in common
             empty = np.setdiff1d(np.arange(groups, dtype=np.uint64), present)
             present, sums = np.concatenate([present, empty]), np.concatenate([sums, np.zeros(len(empty), np.uint64)])
-        place = np.uint64(scheme * 1_000_003) + present
+        place = np.uint64(number * 100_000_007) + present
         cells.append((sums ^ (place * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93))
     return np.concatenate(cells) if cells else np.zeros(0, np.uint64)
 
@@ -83,8 +91,8 @@ def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
         cells = [group_cells(h) if len(h) else h for h in found]
         ends = np.cumsum([0, *map(len, cells)])
         numbers = np.array([xxhash.xxh64_intdigest(h.tobytes()) for h in found], np.uint64)
-        points = [np.bincount((h % np.uint64(COUNTS)).astype(np.int64), minlength=COUNTS).astype("<u4").tobytes()
-                  for h in found]
+        counts = [np.bincount((h % np.uint64(COUNTS)).astype(np.int64), minlength=COUNTS) for h in found]
+        points = [np.searchsorted(ROUNDED, c).astype(np.uint8).tobytes() for c in counts]
         return [rows.column(0), pa.array([len(h) for h in found], pa.int64()), pa.array(numbers.view(np.int64)),
                 pa.array(points, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
@@ -104,84 +112,111 @@ def verified(pairs: DataFrame, docs: DataFrame, keys: DataFrame, key: str, text:
     texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"))
     texts = texts.join(asked.select("key").distinct(), F.col("_key").eqNullSafe(F.col("key")), "left_semi")
 
-    def hashes(rows: pa.RecordBatch) -> list:
+    def numbered(rows: pa.RecordBatch) -> list:
         found = [shingle_hashes(t) for t in utf8_values(rows.column(0))]
         return [pa.array(np.array([xxhash.xxh64_intdigest(h.tobytes()) for h in found], np.uint64).view(np.int64)),
-                pa.array([h.tobytes() for h in found], pa.binary())]
+                rows.column(0)]
 
-    # A repeated key may bring other texts along; they find no pair.
-    sets = map_text(texts, ["text"], "set bigint, shingles binary", hashes).dropDuplicates(["set"])
+    # A repeated key may bring other texts along; they find no pair.  Texts take less room than their hashes.
+    texts = map_text(texts, ["text"], "set bigint, text string", numbered).dropDuplicates(["set"])
 
     def compare(rows: pa.RecordBatch) -> list:
         linked = []
-        for left, right in zip(rows.column(2), rows.column(3)):
-            a, b = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
+        for pair in zip(utf8_values(rows.column(2)), utf8_values(rows.column(3))):
+            a, b = map(shingle_hashes, pair)
             shared = len(a) + len(b) - len(np.union1d(a, b))
             linked.append(100 * shared >= MIN_SHARED * (len(a) + len(b) - shared))
         return [rows.column(0), rows.column(1), pa.array(linked, pa.bool_())]
 
-    both = (pairs.join(sets.withColumnsRenamed({"set": "a", "shingles": "first"}), "a")
-            .join(sets.withColumnsRenamed({"set": "b", "shingles": "second"}), "b"))
+    both = (pairs.join(texts.withColumnsRenamed({"set": "a", "text": "first"}), "a")
+            .join(texts.withColumnsRenamed({"set": "b", "text": "second"}), "b"))
     return map_text(both, ["a", "b", "first", "second"], "a bigint, b bigint, linked boolean", compare)
 
 
-def boxes(members: DataFrame) -> DataFrame:
-    """The leaves of every cell's R-tree: up to ``BOX`` documents of like size with the largest count in each group."""
+def close(first: dict, second: dict, start: int = 0) -> np.ndarray:
+    """Pairs of sets of two boxes, in different components, whose points leave room for enough common shingles.
+
+    A box has ``sets``, ``components``, ``sizes`` and ``points``; with ``start``
+    1 both are the same box, and each of its pairs is looked at once.
+    """
+    found = [np.zeros((2, 0), np.int64)]
+    counts = ROUNDED[np.frombuffer(second["points"], np.uint8).reshape(-1, COUNTS)]
+    own = ROUNDED[np.frombuffer(first["points"], np.uint8).reshape(-1, COUNTS)]
+    sets, parts, sizes = (np.array(second[c], np.int64) for c in ("sets", "components", "sizes"))
+    for i, (number, part, size) in enumerate(zip(first["sets"], first["components"], first["sizes"])):
+        from_here = (i + 1) * start
+        other = from_here + np.flatnonzero(parts[from_here:] != part)
+        common = np.minimum(counts[other], own[i]).sum(axis=1)
+        other = other[(100 + MIN_SHARED) * common >= MIN_SHARED * (sizes[other] + size)]
+        found.append(np.sort([np.full(len(other), number), sets[other]], axis=0))
+    return np.concatenate(found, axis=1)
+
+
+LISTS = ["sets", "components", "sizes"]
+
+
+def close_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of sets that share a cell but no component and whose points are close enough; ``members`` has a row per cell and set.
+
+    A cell's documents are packed into boxes by size.  Most cells have one box
+    and are done with it; of larger ones, boxes are joined where the minima of
+    their largest counts leave room.
+    """
     ship_code()
-    names = ["cell", "box", "smallest", "top", "sets", "components", "sizes", "points"]
+    names = ["cell", "box", "smallest", "top", *LISTS, "points", "a", "b"]
+    longs = pa.list_(pa.int64())
+    arrow = pa.schema(list(zip(names, [pa.int64(), pa.int32(), pa.int64(), *[longs] * 4, pa.binary(), longs, longs])))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, box, held = None, 0, []
+        cell, number, held, done = None, 0, [], []
 
-        def full() -> list:
-            points = np.frombuffer(b"".join(r["point"] for r in held), "<u4").reshape(-1, COUNTS)
-            return [cell, box, held[0]["size"], points.max(axis=0).tolist(), [r["set"] for r in held],
-                    [r["component"] for r in held], [r["size"] for r in held], points.tobytes()]
+        def finish(last: bool) -> None:
+            box = {c: [r[c[:-1]] for r in held] for c in LISTS} | {"points": b"".join(r["point"] for r in held)}
+            a, b = close(box, box, 1).tolist()
+            if number or not last:  # other boxes of the cell need this one
+                top = ROUNDED[np.frombuffer(box["points"], np.uint8).reshape(-1, COUNTS).max(axis=0)].tolist()
+                done.append({"cell": cell, "box": number, "smallest": held[0]["size"], "top": top, **box, "a": a, "b": b})
+            elif a:
+                done.append({"cell": cell, "box": number, "a": a, "b": b})
 
         for batch in batches:
-            done = []
             for row in batch.to_pylist():
-                if row["cell"] != cell or len(held) == BOX:
-                    if held:
-                        done.append(full())
-                    cell, box, held = row["cell"], box + 1 if row["cell"] == cell else 0, []
+                if held and (row["cell"] != cell or len(held) == BOX):
+                    finish(row["cell"] != cell)
+                    held, number = [], number + 1 if row["cell"] == cell else 0
+                cell = row["cell"]
                 held.append(row)
             if done:
-                yield pa.RecordBatch.from_pylist([dict(zip(names, d)) for d in done], arrow)
+                yield pa.RecordBatch.from_pylist(done, arrow)
+                done = []
         if held:
-            yield pa.RecordBatch.from_pylist([dict(zip(names, full()))], arrow)
-
-    longs = pa.list_(pa.int64())
-    arrow = pa.schema(list(zip(names, [pa.int64(), pa.int32(), pa.int64(), longs, longs, longs, longs, pa.binary()])))
-    return (members.select("cell", "size", "set", "component", "point").repartition("cell")
-            .sortWithinPartitions("cell", "size", "set")
-            .mapInArrow(pack, "cell bigint, box int, smallest bigint, top array<bigint>, sets array<bigint>, "
-                              "components array<bigint>, sizes array<bigint>, points binary"))
-
-
-def close_pairs(leaves: DataFrame) -> DataFrame:
-    """Pairs of sets in different components of a cell whose points leave room for enough common shingles."""
-    a, b = (leaves.select("cell", *[F.col(c).alias(f"{c}_{side}") for c in leaves.columns if c != "cell"]) for side in "ab")
-    common = F.aggregate(F.zip_with("top_a", "top_b", lambda x, y: F.least(x, y)), F.lit(0).cast("bigint"), lambda x, y: x + y)
+            finish(True)
+            yield pa.RecordBatch.from_pylist(done, arrow)
+
+    boxes = stored(members.select("cell", "size", "set", "component", "point").repartition("cell")
+                   .sortWithinPartitions("cell", "size", "set")
+                   .mapInArrow(pack, "cell bigint, box int, smallest bigint, top array<bigint>, sets array<bigint>, "
+                                     "components array<bigint>, sizes array<bigint>, points binary, a array<bigint>, "
+                                     "b array<bigint>"), "boxes")
+    inside = boxes.select(F.explode(F.arrays_zip("a", "b")).alias("p")).select("p.a", "p.b")
+    content = ["box", "smallest", "top", *LISTS, "points"]
+    one, two = (boxes.filter("points IS NOT NULL").select("cell", *[F.col(c).alias(f"{c}_{side}") for c in content])
+                for side in "ab")
+    common = F.aggregate(F.zip_with("top_a", "top_b", lambda x, y: F.least(x, y)), F.lit(0).cast("bigint"),
+                         lambda x, y: x + y)
     near = (100 + MIN_SHARED) * common >= MIN_SHARED * (F.col("smallest_a") + F.col("smallest_b"))
-    columns = [f"{c}_{side}" for side in "ab" for c in ("sets", "components", "sizes", "points")] + ["box_a", "box_b"]
+    columns = [*LISTS, "points"]
 
     def compare(rows: pa.RecordBatch) -> list:
         found = [np.zeros((2, 0), np.int64)]
         for i in range(len(rows)):
-            row = {name: rows.column(k)[i].as_py() for k, name in enumerate(columns)}
-            sets, parts, sizes = ({s: np.array(row[f"{c}_{s}"], np.int64) for s in "ab"} for c in ("sets", "components", "sizes"))
-            points = {s: np.frombuffer(row[f"points_{s}"], "<u4").reshape(-1, COUNTS) for s in "ab"}
-            for j in range(len(sets["a"])):
-                start = j + 1 if row["box_a"] == row["box_b"] else 0
-                other = start + np.flatnonzero((parts["b"][start:] != parts["a"][j]))
-                overlap = np.minimum(points["b"][other], points["a"][j]).sum(axis=1, dtype=np.int64)
-                other = other[(100 + MIN_SHARED) * overlap >= MIN_SHARED * (sizes["b"][other] + sizes["a"][j])]
-                found.append(np.sort([np.full(len(other), sets["a"][j]), sets["b"][other]], axis=0))
+            values = [column[i].as_py() for column in rows.columns]
+            found.append(close(dict(zip(columns, values[:4])), dict(zip(columns, values[4:]))))
         return list(map(pa.array, np.concatenate(found, axis=1)))
 
-    boxes_near = a.join(b, "cell").filter((F.col("box_a") <= F.col("box_b")) & near)
-    return map_text(boxes_near, columns, "a bigint, b bigint", compare).distinct()
+    across = map_text(one.join(two, "cell").filter((F.col("box_a") < F.col("box_b")) & near),
+                      [f"{c}_{side}" for side in "ab" for c in columns], "a bigint, b bigint", compare)
+    return inside.unionByName(across).distinct()
 
 
 def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -199,8 +234,10 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     gives an empty result, and other columns are not read.
     """
     found = stored(shingle_sets(docs, key, text), "shingle-sets")
-    sets = stored(found.filter("size > 0").dropDuplicates(["set"]).select("set", "size", "point", "cells"), "sets")
     keys = stored(found.filter("size > 0").groupBy("set").agg(F.min("key").alias("key")), "set-keys")
+    # One document stands for all copies of a set; rows that repeat it meet in its own cells and change nothing.
+    ours = found["set"].eqNullSafe(keys["set"]) & found["key"].eqNullSafe(keys["key"])
+    sets = found.join(keys, ours, "left_semi")
 
     in_cell = Window.partitionBy("cell").orderBy("set")
     shared = stored(sets.select("set", F.explode("cells").alias("cell"))
@@ -212,14 +249,15 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     first = stored(verified(led.select(F.least("set", "leader").alias("a"), F.greatest("set", "leader").alias("b")).distinct(),
                             docs, keys, key, text), "links")
 
-    parts = stored(_labelled(sets.select("set"), first), "components")
+    parts = stored(_labelled(keys.select("set"), first), "components")
     members = shared.select("set", "cell").join(parts, "set")
     mixed = members.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    members = members.join(mixed.select("cell"), "cell", "left_semi").join(sets.select("set", "size", "point"), "set")
-    open_pairs = close_pairs(boxes(members)).join(first.select("a", "b"), ["a", "b"], "left_anti")
+    members = members.join(mixed.select("cell"), "cell", "left_semi").join(
+        sets.select("set", "size", "point"), "set")
+    open_pairs = close_pairs(members).join(first.select("a", "b"), ["a", "b"], "left_anti")
     second = stored(verified(stored(open_pairs, "close-pairs"), docs, keys, key, text), "links")
 
-    whole = _labelled(sets.select("set"), first.unionByName(second)).join(keys, "set")
+    whole = _labelled(keys.select("set"), first.unionByName(second)).join(keys, "set")
     least = whole.groupBy("component").agg(F.min("key").alias("component_id"))
     names = whole.join(least, "component").select("set", "component_id")
     in_group = found.filter("size > 0").join(names, "set").select("key", "size", "component_id")
