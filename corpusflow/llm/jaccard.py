@@ -5,16 +5,18 @@ in few shingles.  Hashed into one more group than that, they agree in a whole
 group: documents of like size meet in the cells that equal groups form, which
 is an equality join.  Copies of one set are a single point throughout.
 
-Documents of a cell are first compared with one leader, so a large group of
-near copies costs one comparison each.  Where a cell still holds documents of
-different components, an R-tree decides: the numbers of shingles in
-``COUNTS`` groups are a document's point, points are packed into boxes, and
-the sum of coordinate minima bounds the overlap of two boxes and of two
-documents.  Pairs that pass are verified on their shingles.
+Documents of a cell are first compared with one leader, then with the nearest
+document of another component, so a large group of near copies costs a few
+comparisons each.  An R-tree tells what is near, and which pairs are left where
+a cell still holds several components: the numbers of shingles in ``COUNTS``
+groups are a document's point, points are packed into boxes, and the sum of
+coordinate minima bounds the overlap of two boxes and of two documents.  Pairs
+that pass are verified on their shingles.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +33,7 @@ MIN_SHARED = 85  # percent of all shingles of two documents that both must have
 SHINGLE_WORDS = 4
 COUNTS = 256
 BOX = 256  # documents in a box
+ROUNDS = 2  # rounds of comparisons with the nearest document of another component, before all that are close
 # A point has a byte per group: small counts as they are, larger ones rounded up, so that bounds stay bounds.
 ROUNDED = np.unique(np.concatenate([np.arange(200), np.ceil(200 * 1.36 ** np.arange(56))])).astype(np.int64)
 
@@ -133,11 +136,12 @@ def verified(pairs: DataFrame, docs: DataFrame, keys: DataFrame, key: str, text:
     return map_text(both, ["a", "b", "first", "second"], "a bigint, b bigint, linked boolean", compare)
 
 
-def close(first: dict, second: dict, start: int = 0) -> np.ndarray:
+def close(first: dict, second: dict, start: int = 0, nearest: bool = False) -> np.ndarray:
     """Pairs of sets of two boxes, in different components, whose points leave room for enough common shingles.
 
     A box has ``sets``, ``components``, ``sizes`` and ``points``; with ``start``
-    1 both are the same box, and each of its pairs is looked at once.
+    1 both are the same box, and each of its pairs is looked at once.  With
+    ``nearest`` each set has only the pair with the most room.
     """
     found = [np.zeros((2, 0), np.int64)]
     counts = ROUNDED[np.frombuffer(second["points"], np.uint8).reshape(-1, COUNTS)]
@@ -147,7 +151,10 @@ def close(first: dict, second: dict, start: int = 0) -> np.ndarray:
         from_here = (i + 1) * start
         other = from_here + np.flatnonzero(parts[from_here:] != part)
         common = np.minimum(counts[other], own[i]).sum(axis=1)
-        other = other[(100 + MIN_SHARED) * common >= MIN_SHARED * (sizes[other] + size)]
+        enough = (100 + MIN_SHARED) * common >= MIN_SHARED * (sizes[other] + size)
+        other = other[enough]
+        if nearest and len(other):
+            other = other[[np.argmax(common[enough] / (sizes[other] + size))]]
         found.append(np.sort([np.full(len(other), number), sets[other]], axis=0))
     return np.concatenate(found, axis=1)
 
@@ -155,12 +162,13 @@ def close(first: dict, second: dict, start: int = 0) -> np.ndarray:
 LISTS = ["sets", "components", "sizes"]
 
 
-def close_pairs(members: DataFrame) -> DataFrame:
+def close_pairs(members: DataFrame, nearest: bool = False) -> DataFrame:
     """Pairs of sets that share a cell but no component and whose points are close enough; ``members`` has a row per cell and set.
 
     A cell's documents are packed into boxes by size.  Most cells have one box
     and are done with it; of larger ones, boxes are joined where the minima of
-    their largest counts leave room.
+    their largest counts leave room.  With ``nearest`` each set has one pair in
+    its own box only.
     """
     ship_code()
     names = ["cell", "box", "smallest", "top", *LISTS, "points", "a", "b"]
@@ -172,8 +180,8 @@ def close_pairs(members: DataFrame) -> DataFrame:
 
         def finish(last: bool) -> None:
             box = {c: [r[c[:-1]] for r in held] for c in LISTS} | {"points": b"".join(r["point"] for r in held)}
-            a, b = close(box, box, 1).tolist()
-            if number or not last:  # other boxes of the cell need this one
+            a, b = close(box, box, int(not nearest), nearest).tolist()
+            if not nearest and (number or not last):  # other boxes of the cell need this one
                 top = ROUNDED[np.frombuffer(box["points"], np.uint8).reshape(-1, COUNTS).max(axis=0)].tolist()
                 done.append({"cell": cell, "box": number, "smallest": held[0]["size"], "top": top, **box, "a": a, "b": b})
             elif a:
@@ -199,6 +207,8 @@ def close_pairs(members: DataFrame) -> DataFrame:
                                      "components array<bigint>, sizes array<bigint>, points binary, a array<bigint>, "
                                      "b array<bigint>"), "boxes")
     inside = boxes.select(F.explode(F.arrays_zip("a", "b")).alias("p")).select("p.a", "p.b")
+    if nearest:
+        return inside.distinct()
     content = ["box", "smallest", "top", *LISTS, "points"]
     one, two = (boxes.filter("points IS NOT NULL").select("cell", *[F.col(c).alias(f"{c}_{side}") for c in content])
                 for side in "ab")
@@ -219,6 +229,14 @@ def close_pairs(members: DataFrame) -> DataFrame:
     return inside.unionByName(across).distinct()
 
 
+def led_pairs(members: DataFrame) -> DataFrame:
+    """Every set with the leader it shares most cells with; a cell's leader is its first set."""
+    led = (members.withColumn("leader", F.first("set").over(Window.partitionBy("cell").orderBy("set")))
+           .filter("set != leader").groupBy("set", "leader").agg(F.count(F.lit(1)).alias("times"))
+           .groupBy("set").agg(F.max(F.struct("times", "leader"))["leader"].alias("leader")))
+    return led.select(F.least("set", "leader").alias("a"), F.greatest("set", "leader").alias("b")).distinct()
+
+
 def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
     """``set`` and ``component`` of every set, its own without links."""
     groups = connected_components(links.filter("linked").select("a", "b")).withColumnRenamed("node", "set")
@@ -241,23 +259,24 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
     in_cell = Window.partitionBy("cell").orderBy("set")
     shared = stored(sets.select("set", F.explode("cells").alias("cell"))
-                    .withColumn("leader", F.first("set").over(in_cell)).withColumn("_next", F.lead("set").over(in_cell))
-                    .filter((F.col("set") != F.col("leader")) | F.col("_next").isNotNull()).drop("_next"), "shared-cells")
-    # Each set is compared with the leader it shares most cells with.
-    led = (shared.filter("set != leader").groupBy("set", "leader").agg(F.count(F.lit(1)).alias("times"))
-           .groupBy("set").agg(F.max(F.struct("times", "leader"))["leader"].alias("leader")))
-    first = stored(verified(led.select(F.least("set", "leader").alias("a"), F.greatest("set", "leader").alias("b")).distinct(),
-                            docs, keys, key, text), "links")
-
-    parts = stored(_labelled(keys.select("set"), first), "components")
-    members = shared.select("set", "cell").join(parts, "set")
-    mixed = members.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    members = members.join(mixed.select("cell"), "cell", "left_semi").join(
-        sets.select("set", "size", "point"), "set")
-    open_pairs = close_pairs(members).join(first.select("a", "b"), ["a", "b"], "left_anti")
-    second = stored(verified(stored(open_pairs, "close-pairs"), docs, keys, key, text), "links")
-
-    whole = _labelled(keys.select("set"), first.unionByName(second)).join(keys, "set")
+                    .withColumn("_before", F.lag("set").over(in_cell)).withColumn("_after", F.lead("set").over(in_cell))
+                    .filter("_before IS NOT NULL OR _after IS NOT NULL").select("set", "cell"), "shared-cells")
+    checked, parts = [], keys.select("set", F.col("set").alias("component"))
+    for number in range(ROUNDS + 2):
+        members = shared.join(parts, "set")
+        mixed = (members.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .filter("low != high").select("cell"))
+        members = stored(members.join(mixed, "cell", "left_semi"), "open-cells")
+        if number == 0:
+            pairs = led_pairs(members)
+        else:
+            pairs = close_pairs(members.join(sets.select("set", "size", "point"), "set"), nearest=number <= ROUNDS)
+        if checked:
+            pairs = pairs.join(functools.reduce(DataFrame.unionByName, checked).select("a", "b"), ["a", "b"], "left_anti")
+        checked.append(stored(verified(stored(pairs, "pairs"), docs, keys, key, text), "links"))
+        parts = stored(_labelled(keys.select("set"), functools.reduce(DataFrame.unionByName, checked)), "components")
+
+    whole = parts.join(keys, "set")
     least = whole.groupBy("component").agg(F.min("key").alias("component_id"))
     names = whole.join(least, "component").select("set", "component_id")
     in_group = found.filter("size > 0").join(names, "set").select("key", "size", "component_id")
