@@ -10,7 +10,8 @@ import importlib
 
 _TASK_MODULES = ("corpusflow.functions.pyfacts", "corpusflow.functions.linediff",
                  "corpusflow.operators.facts", "corpusflow.sources.scan",
-                 "corpusflow.functions.minhash", "corpusflow.functions.pynames")
+                 "corpusflow.functions.minhash", "corpusflow.functions.pynames",
+                 "corpusflow.functions.pyapi")
 _shipped = False
 
 

@@ -7,7 +7,7 @@ checkpoints in the shared work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.operators.ranking import row_number_within
@@ -16,11 +16,22 @@ from corpusflow.session import checkpoint
 ENTRY_FILES = ["__init__.py", "__main__.py", "conftest.py"]
 
 
+def module_name(path: Column) -> Column:
+    """Path without '.py', '/' as '.', no trailing '.__init__'."""
+    return F.regexp_replace(F.regexp_replace(F.regexp_replace(path, r"\.py$", ""), "/", "."), r"\.__init__$", "")
+
+
+def absolute_module(path: Column, level: Column, module: Column) -> Column:
+    """Module of a from-import with leading dots, read from the importer's folder; '' at the top of a repository."""
+    parts = F.split(path, "/")
+    folders = F.slice(parts, F.lit(1), F.greatest(F.lit(0), F.size(parts) - level))
+    return F.array_join(F.filter(F.concat(folders, F.array(module)), lambda part: part != ""), ".")
+
+
 def module_names(sources: DataFrame) -> DataFrame:
-    """Module name of every '.py' file: path without '.py', '/' as '.', no trailing '.__init__'."""
-    name = F.regexp_replace(F.regexp_replace(F.regexp_replace("path", r"\.py$", ""), "/", "."), r"\.__init__$", "")
+    """Module name of every '.py' file."""
     return sources.filter(F.col("extension") == ".py").select("repo", F.col("path").alias("to_path"),
-                                                             name.alias("target"))
+                                                             module_name(F.col("path")).alias("target"))
 
 
 def internal_import_edges(imports: DataFrame, sources: DataFrame) -> DataFrame:
@@ -38,11 +49,9 @@ def internal_import_edges(imports: DataFrame, sources: DataFrame) -> DataFrame:
 
 def relative_import_edges(imports: DataFrame, sources: DataFrame) -> DataFrame:
     """From-imports with leading dots, read as absolute ones from the importer's folder."""
-    folders = F.slice(F.split("path", "/"), F.lit(1),
-                      F.greatest(F.lit(0), F.size(F.split("path", "/")) - F.col("level")))
     relative = imports.filter((F.col("level") > 0) & (F.size(F.split("path", "/")) >= F.col("level")))
-    base = F.filter(F.concat(folders, F.array("module")), lambda part: part != "")
-    absolute = relative.withColumn("module", F.array_join(base, ".")).withColumn("level", F.lit(0))
+    absolute = (relative.withColumn("module", absolute_module(F.col("path"), F.col("level"), F.col("module")))
+                .withColumn("level", F.lit(0)))
     # At the top of a repository there is no module to name first.
     top = absolute.filter(F.col("module") == "").select("*", F.explode("names").alias("_name"))
     top = top.withColumn("module", F.col("_name")).withColumn("names", F.array().cast("array<string>")).drop("_name")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpusflow.operators import lint, pairing, rounds, testlogs, triage, updates
+from corpusflow.operators import compatibility, lint, pairing, rounds, testlogs, triage, updates
 from corpusflow.plans.corpus_jobs import sources_of
 from corpusflow.plans.lint_jobs import current_of
 from corpusflow.session import new_output_dir, stored
@@ -116,6 +116,12 @@ def accept_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
                                     read_table(spark, data_dir, "responses"))
 
 
+def check_model_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Functions that accepted model code drops, or whose signature or docstring it changes."""
+    return compatibility.check_model_edits(read_table(spark, data_dir, "repair_runs"), sources_of(spark, data_dir),
+                                           accept_candidates(spark, data_dir))
+
+
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "repair_runs")
     return rounds.build_prompts(runs, outcomes_of(spark, data_dir), sources_of(spark, data_dir),
