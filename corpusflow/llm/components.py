@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.session import checkpoint
+from corpusflow.llm.tasks import ship_code
+from corpusflow.session import checkpoint, stored
+
+LINKS_PER_TASK = 250_000
 
 
 def _larger_to_smallest(links: DataFrame) -> DataFrame:
@@ -43,3 +49,40 @@ def connected_components(links: DataFrame) -> DataFrame:
         current = checkpoint(_smaller_to_smallest(_larger_to_smallest(current).distinct()).distinct())
     found = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return found.unionByName(current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def smallest_reachable(links: Iterator[tuple[int, int]]) -> dict[int, int]:
+    """The smallest node that each node of ``links`` reaches."""
+    above: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (up := above.setdefault(node, node)) != node:
+            above[node] = above[up]
+            node = up
+        return node
+
+    for a, b in links:
+        low, high = sorted((root(a), root(b)))
+        above[high] = low
+    return {node: root(node) for node in above}
+
+
+def contracted_components(links: DataFrame) -> DataFrame:
+    """``connected_components`` of whole-number nodes with far fewer stages for small link tables.
+
+    Every task first ties the nodes of its own links, ``LINKS_PER_TASK`` or so, to the
+    smallest they reach.  If one task had all links, that is the result; else
+    the shorter table goes through the star contraction.
+    """
+    ship_code()
+    links = stored(links.select("a", "b"), "component-links")
+    tasks = 1 + links.count() // LINKS_PER_TASK
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = smallest_reachable(pair for batch in batches for pair in zip(*(c.to_pylist() for c in batch.columns)))
+        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())],
+                                         ["node", "component"])
+
+    spread = links.coalesce(1) if tasks == 1 else links.repartition(tasks)
+    tied = spread.mapInArrow(contract, "node bigint, component bigint")
+    return tied if tasks == 1 else connected_components(tied.toDF("a", "b"))

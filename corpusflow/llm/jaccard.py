@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusflow.llm.components import connected_components
+from corpusflow.llm.components import contracted_components
 from corpusflow.llm.tasks import map_text, ship_code, utf8_values
 from corpusflow.session import stored
 
@@ -111,9 +111,9 @@ def verified(pairs: DataFrame, docs: DataFrame, keys: DataFrame, key: str, text:
 
     ``keys`` names a document (``key``) for each ``set``; only those in pairs are read again.
     """
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(keys, "set")
+    asked = keys.join(pairs.select(F.explode(F.array("a", "b")).alias("set")), "set", "left_semi")
     texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"))
-    texts = texts.join(asked.select("key").distinct(), F.col("_key").eqNullSafe(F.col("key")), "left_semi")
+    texts = texts.join(asked.select("key"), F.col("_key").eqNullSafe(F.col("key")), "left_semi")
 
     def numbered(rows: pa.RecordBatch) -> list:
         found = [shingle_hashes(t) for t in utf8_values(rows.column(0))]
@@ -231,15 +231,15 @@ def close_pairs(members: DataFrame, nearest: bool = False) -> DataFrame:
 
 def led_pairs(members: DataFrame) -> DataFrame:
     """Every set with the leader it shares most cells with; a cell's leader is its first set."""
-    led = (members.withColumn("leader", F.first("set").over(Window.partitionBy("cell").orderBy("set")))
-           .filter("set != leader").groupBy("set", "leader").agg(F.count(F.lit(1)).alias("times"))
-           .groupBy("set").agg(F.max(F.struct("times", "leader"))["leader"].alias("leader")))
-    return led.select(F.least("set", "leader").alias("a"), F.greatest("set", "leader").alias("b")).distinct()
+    return (members.withColumn("leader", F.first("set").over(Window.partitionBy("cell").orderBy("set")))
+            .filter("set != leader").groupBy("set", "leader").agg(F.count(F.lit(1)).alias("times"))
+            .groupBy("set").agg(F.max(F.struct("times", "leader"))["leader"].alias("leader"))
+            .select(F.col("leader").alias("a"), F.col("set").alias("b")))  # a leader is smaller than those it leads
 
 
 def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
     """``set`` and ``component`` of every set, its own without links."""
-    groups = connected_components(links.filter("linked").select("a", "b")).withColumnRenamed("node", "set")
+    groups = contracted_components(links.filter("linked").select("a", "b")).withColumnRenamed("node", "set")
     return sets.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
 
 
@@ -261,20 +261,22 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     shared = stored(sets.select("set", F.explode("cells").alias("cell"))
                     .withColumn("_before", F.lag("set").over(in_cell)).withColumn("_after", F.lead("set").over(in_cell))
                     .filter("_before IS NOT NULL OR _after IS NOT NULL").select("set", "cell"), "shared-cells")
-    checked, parts = [], keys.select("set", F.col("set").alias("component"))
-    for number in range(ROUNDS + 2):
+    checked = [stored(verified(stored(led_pairs(shared), "pairs"), docs, keys, key, text), "links")]
+    parts = stored(_labelled(keys.select("set"), checked[0]), "components")
+    for number in range(1, ROUNDS + 2):
         members = shared.join(parts, "set")
         mixed = (members.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .filter("low != high").select("cell"))
         members = stored(members.join(mixed, "cell", "left_semi"), "open-cells")
-        if number == 0:
-            pairs = led_pairs(members)
-        else:
-            pairs = close_pairs(members.join(sets.select("set", "size", "point"), "set"), nearest=number <= ROUNDS)
-        if checked:
-            pairs = pairs.join(functools.reduce(DataFrame.unionByName, checked).select("a", "b"), ["a", "b"], "left_anti")
-        checked.append(stored(verified(stored(pairs, "pairs"), docs, keys, key, text), "links"))
-        parts = stored(_labelled(keys.select("set"), functools.reduce(DataFrame.unionByName, checked)), "components")
+        if members.isEmpty():  # documents that meet are all in one component
+            break
+        shared, known = members.select("set", "cell"), functools.reduce(DataFrame.unionByName, checked)
+        pairs = close_pairs(members.join(sets.select("set", "size", "point"), "set"), nearest=number <= ROUNDS)
+        pairs = stored(pairs.join(known.select("a", "b"), ["a", "b"], "left_anti"), "pairs")
+        if pairs.isEmpty():
+            continue
+        checked.append(stored(verified(pairs, docs, keys, key, text), "links"))
+        parts = stored(_labelled(keys.select("set"), known.unionByName(checked[-1])), "components")
 
     whole = parts.join(keys, "set")
     least = whole.groupBy("component").agg(F.min("key").alias("component_id"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from corpusflow.llm import fingerprints as fp
 from corpusflow.llm import simhash
-from corpusflow.llm.components import connected_components
+from corpusflow.llm import components
+from corpusflow.llm.components import connected_components, contracted_components
 
 SCHEMA = "doc_id bigint, text string, fingerprint string"  # the last clashes with a result column
 
@@ -91,6 +92,18 @@ def test_empty_table(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+@pytest.mark.parametrize("links_per_task", [250_000, 40])
+def test_components_tied_inside_tasks_first(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
+    chain = [(-i, -i - 1) for i in range(1, 60)]
+    links = [*chain, *((500, 500 + i) for i in range(1, 90)), (7, 8), (8, 9), (9, 7), (7, 8), (300, 300)]
+    got = contracted_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    want = {-i: -60 for i in range(1, 61)} | {500 + i: 500 for i in range(90)} | {7: 7, 8: 7, 9: 7}
+    assert {r["node"]: r["component"] for r in got if r["node"] != 300} == want
+    assert len(got) == len({r["node"] for r in got})
+    assert contracted_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 400)] + [(1, 2), (2, 3), (3, 1), (5, 5)]
     links += [(b, a) for a, b in links[:30]]
