@@ -100,6 +100,55 @@ def import_closure(edges: DataFrame) -> DataFrame:
     return reached.select("repo", "path", F.col("node").alias("depends_on"), "depth")
 
 
+def _within_cycles(edges: DataFrame) -> DataFrame:
+    """Edges (a, b) left when files that nothing leads to, or that lead nowhere, are taken off until none is left."""
+    edges, before = checkpoint(edges), -1
+    while (size := edges.count()) != before:
+        starts = edges.select("repo", F.col("a").alias("b")).distinct()
+        ends = edges.select("repo", F.col("b").alias("a")).distinct()
+        before, edges = size, checkpoint(edges.join(ends, ["repo", "a"], "left_semi").join(starts, ["repo", "b"], "left_semi"))
+    return edges
+
+
+def import_cycles(edges: DataFrame) -> DataFrame:
+    """Files that import each other in a circle, with the first file of their circle and its number of files.
+
+    Every file learns the first file that leads to it.  Those that lead back
+    to that file are in one circle with it.  They are set aside, and the search goes on with the
+    edges between the others; each step is a join over all repositories at once.
+    """
+    found, edges = None, edges.select("repo", F.col("from_path").alias("a"), F.col("to_path").alias("b")) \
+        .filter("a != b").distinct()
+    while not (edges := _within_cycles(edges)).isEmpty():
+        first = checkpoint(edges.select("repo", F.col("a").alias("path"), F.col("a").alias("cycle")).distinct())
+        moved = True
+        while moved:
+            sent = (edges.join(first.withColumnRenamed("path", "a"), ["repo", "a"])
+                    .groupBy("repo", F.col("b").alias("path")).agg(F.min("cycle").alias("_sent")))
+            new = checkpoint(first.join(sent, ["repo", "path"], "left")
+                             .select("repo", "path", F.least("cycle", "_sent").alias("cycle"),
+                                     F.coalesce(F.col("_sent") < F.col("cycle"), F.lit(False)).alias("_moved")))
+            first, moved = new.drop("_moved"), not new.filter("_moved").isEmpty()
+        back = checkpoint(edges.join(first.withColumnRenamed("path", "a"), ["repo", "a"])
+                          .join(first.withColumnRenamed("path", "b"), ["repo", "b", "cycle"])
+                          .select("repo", "cycle", F.col("b").alias("path"), F.col("a").alias("next")))
+        reached = frontier = checkpoint(first.filter("path = cycle").select("repo", "cycle", "path"))
+        while not frontier.isEmpty():
+            frontier = checkpoint(frontier.join(back, ["repo", "cycle", "path"])
+                                  .select("repo", "cycle", F.col("next").alias("path")).distinct()
+                                  .join(reached, ["repo", "cycle", "path"], "left_anti"))
+            reached = reached.unionByName(frontier)
+        found = reached if found is None else found.unionByName(reached)
+        done = reached.select("repo", "path")
+        edges = (edges.join(done.withColumnRenamed("path", "a"), ["repo", "a"], "left_anti")
+                 .join(done.withColumnRenamed("path", "b"), ["repo", "b"], "left_anti"))
+    if found is None:
+        found = edges.select("repo", F.col("a").alias("cycle"), F.col("b").alias("path"))
+    # A file on the way from one circle to another is in none.
+    sizes = found.groupBy("repo", "cycle").agg(F.count(F.lit(1)).alias("files")).filter("files > 1")
+    return found.join(sizes, ["repo", "cycle"]).select("repo", "path", "cycle", "files")
+
+
 def module_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                 check_every: int = 5, max_iter: int = 1000) -> DataFrame:
     """PageRank per repository; dangling files spread their rank over the repository.
