@@ -24,7 +24,7 @@ def module_interfaces(texts: DataFrame) -> DataFrame:
     ship_task_modules()
     parsed, offered, imported = pyapi.parsed, pyapi.offered_names, pyapi.imported_names
     texts = gathered(texts.filter(F.col("path").endswith(".py") & F.col("content").isNotNull())
-                     .select(*K, "before", "after", "content"), F.xxhash64("content"), F.col("content"))
+                     .select(*K, "before", "after", "content"), "content")
     asked = pa.list_(pa.struct([("level", pa.int32()), ("module", pa.string()), ("name", pa.string())]))
 
     def run(batches):

@@ -29,7 +29,7 @@ def parse_sources(sources: DataFrame, text_col: str = "content", parses: Accumul
     Rows with equal texts are therefore brought together, and each distinct text
     is parsed once.  ``parses`` counts the texts parsed.
     """
-    sources = gathered(sources, F.xxhash64(text_col), F.col(text_col))
+    sources = gathered(sources, text_col)
     ship_task_modules()
     repeated_facts = pyfacts.RepeatedFacts
     fact_schema = T._parse_datatype_string(pyfacts.FACT_DDL)
