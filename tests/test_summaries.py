@@ -72,3 +72,12 @@ def test_imported_modules_in_order(spark):
                                     "repo string, path string, content string")
     parsed = facts.parse_sources(sources).withColumn("parses", F.col("syntax_error").isNull())
     assert [(r["path"], r["modules"]) for r in rows(facts.imported_modules(parsed))] == [("a.py", ["b", "a.c", "d.e", "b"])]
+
+
+def test_current_reports_are_sorted_in_small_parts(spark):
+    raw = "[" + ", ".join(['{"type": "warning", "line": 1, "message": "m"}'] * 50) + "]"  # stored, it shrinks to little
+    reports = spark.createDataFrame([("r", f"{i}.py", datetime(2024, 1, 1), raw, 0, 1.0, None) for i in range(400)],
+                                    INPUTS["lint_reports"])
+    tasks = lint.current_reports(reports).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(t["count"] for t in tasks) == 400
