@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions import pynames, ship_task_modules
 from corpusflow.operators.rewrite import snake_case
-from corpusflow.tables import dealt
+from corpusflow.tables import gathered
 
 K = ["repo", "path"]
 
@@ -31,7 +31,7 @@ def names_of_files(sources: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *names_batch(batch.column(2))],
                                              names=["repo", "path", "named", "names", "quoted"])
 
-    return dealt(sources.select(*K, "content"), *K).mapInArrow(
+    return gathered(sources.select(*K, "content"), "content").mapInArrow(
         run, "repo string, path string, named array<string>, names array<string>, quoted array<string>")
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import ast
 
+from pyspark.sql import functions as F
+
 import brute
 from corpusflow.operators import renaming
 from corpusflow.plans import rewrite_jobs
+from corpusflow.session import PARSE_PARTITIONS
 
 HELPERS = """def loadData(path, *, asText=False):
     # loadData stays in comments
@@ -52,6 +55,19 @@ def test_callers_and_imports_follow(spark):
     assert (done["r", "callers.py"]["content"], done["r", "callers.py"]["replaced"]) == (want, 5)
 
 
+def test_names_are_found_in_many_tasks(spark):
+    """Also where the files come as one part and the session sets no number of tasks."""
+    parts = spark.conf.get(PARSE_PARTITIONS)
+    spark.conf.unset(PARSE_PARTITIONS)
+    try:
+        texts = spark.range(20000).select(F.lit("r").alias("repo"), F.concat("id", F.lit(".py")).alias("path"),
+                                          F.concat(F.lit("# "), F.sha2(F.col("id").cast("string"), 512)).alias("content"))
+        tasks = renaming.names_of_files(texts.coalesce(1)).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(PARSE_PARTITIONS, parts)
+    assert len(tasks) > 1 and sum(t["count"] for t in tasks) == 20000
+
+
 def test_corpus_parses_after_renaming_and_settles(spark, sf_mid):
     done = {(r["repo"], r["path"]): r["content"] for r in rewrite_jobs.rename_functions(spark, sf_mid).collect()}
     assert len(done) > 5 and all(ast.parse(text) for text in done.values())
