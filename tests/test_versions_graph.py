@@ -197,6 +197,16 @@ def test_near_duplicates_against_all_pairs(spark):
         assert j == pytest.approx(want[k])
 
 
+def test_near_duplicate_sets_are_compared_once(spark):
+    """Both orders of a pair read the stored comparison."""
+    text = "".join(f"line {i}\n" for i in range(20))
+    sources = spark.createDataFrame([("r", "a.py", ".py", text), ("r", "b.py", ".py", text + "one more\n")],
+                                    "repo string, path string, extension string, content string")
+    found = dedup.near_duplicate_sources(sources)
+    assert [(r["path_a"], r["path_b"]) for r in found.collect()] == [("a.py", "b.py")]
+    assert any("near-sets" in f for f in found.inputFiles())
+
+
 def test_exact_duplicates(spark):
     data = [("r1", "a.py", "x = 1\n", ".py"), ("r2", "b.py", "x = 1\n", ".py"), ("r1", "c.py", "x = 2\n", ".py"),
             ("r1", "d.py", "", ".py"), ("r2", "e.py", "", ".py"), ("r1", "f.txt", "x = 1\n", ".txt")]
