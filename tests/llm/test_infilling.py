@@ -60,3 +60,12 @@ def test_pieces_are_runs_of_whole_lines():
     text = b"aaaa\nbb\ncccccccccccc\n\nd"
     assert list(infilling.chunks(text, 8)) == [b"aaaa\nbb\n", b"cccccccc", b"cccc\n\nd"]
     assert list(infilling.chunks(b"")) == [b""]
+
+
+def test_python_returns_no_texts(spark, capsys):
+    """Texts going both ways between Spark and a worker can block each other for ever."""
+    docs = spark.createDataFrame([(1, "a\nb\n")], "doc_id bigint, text string")
+    infilling.digests(infilling.arranged_pieces(docs)).explain()
+    infilling.texts(infilling.restored_pieces(infilling.arranged_pieces(docs))).explain()
+    returned = re.findall(r"(?:MapInArrow|ArrowEvalPython) .*\[([^\[\]]*)\]", capsys.readouterr().out)
+    assert returned and not [r for r in returned if re.search(r"\b(piece|text)#", r)]
