op12_linked_documents: shuffle each text, point and cell only where it is needed

Symptom: Grouping documents by shared shingles shuffled over seven times its input.
Evidence: Over 0.10 GB it wrote 732 MB of shuffle. All texts were shuffled again to verify a few pairs, all points and cells to leave out copies, and near copies sent their points once for every cell they share.
Fix: Asked keys and copies are written first, so small lists are broadcast only if they are small. Cells with the same sets are compared once, and pairs whose shingle counts rule out a link are not verified. Groups are the same.
Effect: at 0.6 GB of input CPU 1498 -> 901 s, shuffle 2.77 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.86 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 10635 -> 5988 s, shuffle 67.41 -> 18.68 GB, spill 0.00 -> 0.00 GB, read 39.21 -> 38.88 GB, longest task 60 -> 49 s, peak JVM execution memory of a task 352 -> 453 MB; with hot keys, at 0.6 GB of input CPU 1534 -> 1554 s, shuffle 1.47 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.48 GB, longest task 51 -> 54 s, peak JVM execution memory of a task 143 -> 139 MB.

@@ -112,8 +112,10 @@ def verified(pairs: DataFrame, docs: DataFrame, keys: DataFrame, key: str, text:
     ``keys`` names a document (``key``) for each ``set``; only those in pairs are read again.
     """
     asked = keys.join(pairs.select(F.explode(F.array("a", "b")).alias("set")), "set", "left_semi")
+    # Written first, the asked keys have a known size: where they are few, no other text is shuffled.
+    asked = stored(asked.select("key"), "asked-keys")
     texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"))
-    texts = texts.join(asked.select("key"), F.col("_key").eqNullSafe(F.col("key")), "left_semi")
+    texts = texts.join(asked, F.col("_key").eqNullSafe(F.col("key")), "left_semi")
 
     def numbered(rows: pa.RecordBatch) -> list:
         found = [shingle_hashes(t) for t in utf8_values(rows.column(0))]
@@ -230,13 +232,41 @@ def close_pairs(members: DataFrame, nearest: bool = False) -> DataFrame:
 
 
 def led_pairs(members: DataFrame) -> DataFrame:
-    """Every set with the leader it shares most cells with; a cell's leader is its first set."""
-    return (members.withColumn("leader", F.first("set").over(Window.partitionBy("cell").orderBy("set")))
-            .filter("set != leader").groupBy("set", "leader").agg(F.count(F.lit(1)).alias("times"))
+    """Every set with the leader it shares most cells with; ``members`` names the leader of each cell, its first set."""
+    return (members.filter("set != leader").groupBy("set", "leader").agg(F.count(F.lit(1)).alias("times"))
             .groupBy("set").agg(F.max(F.struct("times", "leader"))["leader"].alias("leader"))
             .select(F.col("leader").alias("a"), F.col("set").alias("b")))  # a leader is smaller than those it leads
 
 
+def with_room(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set numbers whose points leave room for enough common shingles; others can't be linked."""
+    def compare(rows: pa.RecordBatch) -> list:
+        values = [column.to_pylist() for column in rows.columns]
+        enough = []
+        for size_a, size_b, *both in zip(*values[2:]):
+            common = ROUNDED[np.minimum(*(np.frombuffer(point, np.uint8) for point in both))].sum()
+            enough.append(bool((100 + MIN_SHARED) * common >= MIN_SHARED * (size_a + size_b)))
+        return [column.filter(pa.array(enough, pa.bool_())) for column in rows.columns[:2]]
+
+    first, second = (points.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"),
+                                   F.col("point").alias(f"point_{side}")) for side in "ab")
+    return map_text(pairs.join(first, "a").join(second, "b"), ["a", "b", "size_a", "size_b", "point_a", "point_b"],
+                    "a bigint, b bigint", compare).distinct()
+
+
+def open_cells(members: DataFrame) -> DataFrame:
+    """The cells whose sets are in several components, one for all that hold the same sets.
+
+    Near copies meet in very many cells, each of which would give the same pairs.
+    """
+    cells = members.groupBy("cell").agg(
+        F.count(F.lit(1)).alias("n"), F.min("set").alias("first"), F.max("set").alias("last"),
+        F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("digest"),
+        F.min("component").alias("low"), F.max("component").alias("high"))
+    return (cells.filter("low != high").groupBy("n", "first", "last", "digest").agg(F.min("cell").alias("cell"))
+            .select("cell"))
+
+
 def _labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
     """``set`` and ``component`` of every set, its own without links."""
     groups = contracted_components(links.filter("linked").select("a", "b")).withColumnRenamed("node", "set")
@@ -254,24 +284,29 @@ def linked_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     found = stored(shingle_sets(docs, key, text), "shingle-sets")
     keys = stored(found.filter("size > 0").groupBy("set").agg(F.min("key").alias("key")), "set-keys")
     # One document stands for all copies of a set; rows that repeat it meet in its own cells and change nothing.
-    ours = found["set"].eqNullSafe(keys["set"]) & found["key"].eqNullSafe(keys["key"])
-    sets = found.join(keys, ours, "left_semi")
+    # The others are listed, so that where copies are few no points and cells are shuffled to leave them out.
+    worded = found.filter("size > 0")
+    copies = stored(worded.select("set", "key").join(keys.withColumnRenamed("key", "least"), "set")
+                    .filter(~F.col("key").eqNullSafe(F.col("least"))).select("set", "key"), "copies")
+    theirs = worded["set"].eqNullSafe(copies["set"]) & worded["key"].eqNullSafe(copies["key"])
+    sets = worded.join(copies, theirs, "left_anti")
 
     in_cell = Window.partitionBy("cell").orderBy("set")
     shared = stored(sets.select("set", F.explode("cells").alias("cell"))
                     .withColumn("_before", F.lag("set").over(in_cell)).withColumn("_after", F.lead("set").over(in_cell))
-                    .filter("_before IS NOT NULL OR _after IS NOT NULL").select("set", "cell"), "shared-cells")
-    checked = [stored(verified(stored(led_pairs(shared), "pairs"), docs, keys, key, text), "links")]
+                    .withColumn("leader", F.first("set").over(in_cell))
+                    .filter("_before IS NOT NULL OR _after IS NOT NULL").select("set", "cell", "leader"), "shared-cells")
+    points = stored(sets.select("set", "size", "point"), "points")
+    led = stored(with_room(led_pairs(shared), points), "pairs")
+    checked = [stored(verified(led, docs, keys, key, text), "links")]
     parts = stored(_labelled(keys.select("set"), checked[0]), "components")
     for number in range(1, ROUNDS + 2):
-        members = shared.join(parts, "set")
-        mixed = (members.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .filter("low != high").select("cell"))
-        members = stored(members.join(mixed, "cell", "left_semi"), "open-cells")
+        members = shared.select("set", "cell").join(parts, "set")
+        members = stored(members.join(open_cells(members), "cell", "left_semi"), "open-cells")
         if members.isEmpty():  # documents that meet are all in one component
             break
-        shared, known = members.select("set", "cell"), functools.reduce(DataFrame.unionByName, checked)
-        pairs = close_pairs(members.join(sets.select("set", "size", "point"), "set"), nearest=number <= ROUNDS)
+        shared, known = members, functools.reduce(DataFrame.unionByName, checked)
+        pairs = close_pairs(members.join(points, "set"), nearest=number <= ROUNDS)
         pairs = stored(pairs.join(known.select("a", "b"), ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
             continue

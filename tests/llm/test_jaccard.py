@@ -84,3 +84,36 @@ def test_given_documents_match_all_pairs(spark, folder, request):
     texts = {r["doc_id"]: r["text"] for r in jobs.table(spark, data_dir, "documents").select("doc_id", "text").collect()}
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jobs.linked_documents(spark, data_dir).collect()}
     assert got == plain_groups(texts)
+
+
+def test_the_same_sets_are_compared_in_one_cell(spark, monkeypatch):
+    compared = []
+
+    def watched(members, nearest=False, close_pairs=jaccard.close_pairs):
+        sets = {}
+        for row in members.select("cell", "set").collect():
+            sets.setdefault(row["cell"], []).append(row["set"])
+        compared.append([tuple(sorted(found)) for found in sets.values()])
+        return close_pairs(members, nearest)
+
+    monkeypatch.setattr(jaccard, "close_pairs", watched)
+    rows = list(documents().items())
+    jaccard.linked_documents(spark.createDataFrame(rows + rows[:40], "doc_id bigint, text string"))
+    assert compared and all(len(cells) == len(set(cells)) for cells in compared)
+
+
+def test_open_cells_with_repeated_rows(spark):
+    cells = {1: [10, 10, 11, 11, 13, 13], 2: [10, 10, 12, 12, 13, 13], 3: [10, 10, 12, 12, 13, 13], 4: [10, 13], 5: [14, 15]}
+    rows = [(cell, number, min(number, 14)) for cell, sets in cells.items() for number in sets]
+    members = spark.createDataFrame(rows, "cell bigint, set bigint, component bigint")
+    assert sorted(r["cell"] for r in jaccard.open_cells(members).collect()) == [1, 2, 4]
+
+
+def test_only_pairs_with_room_are_verified(spark):
+    words = [f"w{i}" for i in range(300)]
+    texts = {1: " ".join(words), 2: " ".join(words[:295]), 3: " ".join(words[:30] + words[:29:-1]), 4: None, 5: ""}
+    found = jaccard.shingle_sets(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), "doc_id", "text")
+    number = {r["key"]: r["set"] for r in found.collect()}
+    pairs = spark.createDataFrame([(number[1], number[2]), (number[1], number[3])], "a bigint, b bigint")
+    kept = jaccard.with_room(pairs, found.filter("size > 0").unionByName(found.filter("size > 0")))
+    assert [tuple(r) for r in kept.collect()] == [(number[1], number[2])]
