extract_classes: walk syntax trees without queueing names and constants

Symptom: Listing classes took more CPU for each GB of source files than parsing them needs.
Evidence: Nearly all of the time goes to the Python parse stage. Beside parsing itself, it spent time queueing every name and constant of a tree and on repeated searches of its nodes for cyclic garbage, which trees never hold.
Fix: Names are noted and constants skipped where they are met, and the garbage search waits until a batch of files is done. All facts are the same, for every job that parses sources.
Effect: at 1 GB of input CPU 1735 -> 1308 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 93 -> 73 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 8830 -> 6410 s, shuffle 6.52 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.80 GB, longest task 99 -> 71 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1463 -> 1587 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 83 -> 82 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -9,6 +9,7 @@ Order follows ``ast.walk``, which is breadth-first.
 from __future__ import annotations
 
 import ast
+import gc
 from collections import deque
 
 import numpy as np
@@ -98,33 +99,36 @@ def _added_exports(call: ast.Call) -> list[str]:
     return _exported_strings(ast.List(elts=call.args)) if target.attr == "append" else []
 
 
-# Fields that hold only leaf markers (load/store context, operators): never facts, no children.
-_LEAF_FIELDS = frozenset({"ctx", "op", "ops"})
+# Fields that never hold facts or nodes with children: load/store context, operators, import aliases, plain values.
+_LEAF_FIELDS = frozenset({"ctx", "op", "ops", "names", "id", "attr", "arg", "module", "level", "asname", "kind",
+                          "type_comment", "simple", "is_async", "conversion"})
 _CHILD_FIELDS: dict[type, tuple[str, ...]] = {}
 
 
-def _walk(tree):
-    """The nodes of ``ast.walk`` in the same breadth-first order, minus leaf markers.
+def _walk(tree, used: set[str]):
+    """The nodes of ``ast.walk`` in the same breadth-first order, minus leaves; names that are read go to ``used``.
 
     Leaves have no children, so leaving them out keeps the order of every
-    other node; it saves a queue entry per name, attribute and operator.
+    other node.  Most nodes are names and constants; they are never queued.
     """
     todo = deque([tree])
     pop, push, node_type = todo.popleft, todo.append, ast.AST
+    name_type, constant, read = ast.Name, ast.Constant, ast.Load
     while todo:
         node = pop()
         kind = type(node)
         fields = _CHILD_FIELDS.get(kind)
         if fields is None:
             fields = _CHILD_FIELDS[kind] = tuple(f for f in kind._fields if f not in _LEAF_FIELDS)
-        for name in fields:
-            value = getattr(node, name, None)
-            if type(value) is list:
-                for item in value:
-                    if isinstance(item, node_type):
-                        push(item)
-            elif isinstance(value, node_type):
-                push(value)
+        for field in fields:
+            value = getattr(node, field, None)
+            for item in value if type(value) is list else (value,):
+                child = type(item)
+                if child is name_type:
+                    if type(item.ctx) is read:
+                        used.add(item.id)
+                elif child is not constant and isinstance(item, node_type):
+                    push(item)
         yield node
 
 
@@ -143,12 +147,9 @@ def file_facts(text: str | None) -> dict:
 
     functions, classes, imports, bindings = [], [], [], []
     used, exported = set(), []
-    for node in _walk(tree):
+    for node in _walk(tree, used):
         kind = type(node)
-        if kind is ast.Name:
-            if type(node.ctx) is ast.Load:
-                used.add(node.id)
-        elif kind is ast.FunctionDef or kind is ast.AsyncFunctionDef:
+        if kind is ast.FunctionDef or kind is ast.AsyncFunctionDef:
             functions.append({
                 "ord": len(functions), "name": node.name, "line_number": node.lineno,
                 "parameters": [a.arg for a in node.args.args],
@@ -189,8 +190,18 @@ def file_facts(text: str | None) -> dict:
 
 
 def facts_batch(texts: pa.Array) -> list[pa.Array]:
-    """Facts for a column of texts, as one Arrow array per fact field."""
-    rows = [file_facts(t) for t in texts.to_pylist()]
+    """Facts for a column of texts, as one Arrow array per fact field.
+
+    Syntax trees hold no cycles and go as soon as their file is done, so searching
+    their many nodes for cyclic garbage is put off until the batch is done.
+    """
+    collecting = gc.isenabled()
+    gc.disable()
+    try:
+        rows = [file_facts(t) for t in texts.to_pylist()]
+    finally:
+        if collecting:
+            gc.enable()
     return [pa.array([r[name] for r in rows], type=typ) for name, typ in FACT_FIELDS]
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import ast
+import gc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,6 +218,28 @@ def test_each_distinct_text_is_parsed_once(spark):
     assert all(r["path"] == "own.py" or texts[int(r["path"][:-3]) % 5] == r["content"] for r in got)
 
 
+def test_the_walk_queues_no_leaves():
+    tree = ast.parse("type A[T] = list[T]\n@d\ndef f(x: int = y, *, k=1):\n    global g\n    from m import n as o\n"
+                     "    del x\n    return f'{x!r:>{w}}' if -a < b else [c for c in e]\nmatch p:\n    case Q(r=1): t.u += v\n")
+    leaves = (ast.Name, ast.Constant, ast.alias, ast.expr_context, ast.operator, ast.unaryop, ast.cmpop)
+    used = set()
+    assert list(pyfacts._walk(tree, used)) == [n for n in ast.walk(tree) if not isinstance(n, leaves)]
+    assert used == {n.id for n in ast.walk(tree) if isinstance(n, ast.Name) and isinstance(n.ctx, ast.Load)}
+
+
+def test_no_search_for_cycles_while_parsing(monkeypatch):
+    searched, file_facts = [], pyfacts.file_facts
+
+    def watched(text):
+        searched.append(gc.isenabled())
+        return file_facts(text)
+
+    monkeypatch.setattr(pyfacts, "file_facts", watched)
+    found = pyfacts.facts_batch(pa.array(["x = 1", None, "def f(:"]))
+    assert searched == [False] * 3 and gc.isenabled()
+    assert [len(column) for column in found] == [3] * len(pyfacts.FACT_FIELDS)
+
+
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
 def test_approx_distinct_modules_against_exact_counts(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
