@@ -17,6 +17,7 @@ import brute
 from conftest import rows
 from corpusflow.functions.linediff import common_lines, line_diff
 from corpusflow.operators import dedup, facts, graph, snapshots, versions
+from corpusflow.plans import version_jobs
 from corpusflow.sources.corpus import ingest_corpus
 from corpusflow.tables import read_table
 
@@ -87,6 +88,33 @@ def test_versions_are_compared_and_backed_up(spark):
                        ("r", "spaces.py", "s1", "d", "write", 3)]
 
 
+def test_publishing_reads_the_base_twice(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    schema = "repo string, path string, content string"
+    data = [("r", "kept.py", "a"), ("r", "new.py", "b"), ("r", "new.py", "b"), ("r", "gone.py", "c"), (None, "x.py", "d")]
+    base = spark.createDataFrame(data, schema).mapInArrow(counted, schema)
+    at = dt.datetime(2026, 1, 5, 10)
+    requested = [(1, "r", "new.py", "delete", None, at, "x"), (2, "r", "new.py", "write", "B\n", at, "x"),
+                 (3, "r", "gone.py", "delete", None, at, "x"), (4, "r", "added.py", "write", "e", at, "x"),
+                 (5, "r", "unknown.py", "delete", None, at, "x"), (6, None, "x.py", "write", "f", at, "x")]
+    changes = spark.createDataFrame(requested + requested[1:3], "change_id bigint, repo string, path string, kind string, "
+                                                                "content string, changed_at timestamp, batch string")
+    version = version_jobs.publish(base, changes, str(tmp_path / "out"), str(tmp_path / "history"), at)
+    assert read.value <= 2 * len(data)
+    got = sorted(tuple(r)[1:] for r in spark.read.parquet(version).collect())
+    assert got == [("added.py", "e", "inserted", 1), ("kept.py", "a", "kept", 1), ("new.py", "B\n", "replaced", 2),
+                   ("new.py", "B\n", "replaced", 2), ("x.py", "d", "kept", 1), ("x.py", "f", "inserted", 1)]
+    history = sorted(tuple(r)[1:] for r in spark.read.parquet(str(tmp_path / "history")).collect())
+    assert history == [("gone.py", "20260105_100000", "c", "delete", 3), *[("new.py", "20260105_100000", "b", "write", 2)] * 2]
+    assert [r["path"] for r in spark.read.parquet(str(tmp_path / "out" / "errors")).collect()] == ["unknown.py"]
+
+
 def test_line_diff_of_unrelated_long_texts_is_quick_and_small():
     tracemalloc.start()
     started = time.process_time()
